@@ -250,10 +250,19 @@ def column_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approx_distinct_per_column(table: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """``column_name, approx_distinct`` of non-NULL texts per column (HyperLogLog++)."""
-    wide = table.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"d{i}")
-                       for i, c in enumerate(columns)])
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("long").alias("approx_distinct"))
-                     for i, c in enumerate(columns)])
-    return wide.select(F.explode(rows).alias("r")).select("r.*")
+    """``column_name, approx_distinct`` of non-NULL texts per column (HyperLogLog++).
 
+    Each row is turned into (column, text) pairs inside its task and one
+    sketch per column is kept, so the shuffle carries one partial sketch per
+    column and task. With ``rsd`` 0.01 an error of 5% is five standard
+    deviations away; small counts are exact.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("text"))
+                      for c in columns])
+    counted = (table.select(F.explode(pairs).alias("p"))
+               .groupBy(F.col("p.column_name").alias("column_name"))
+               .agg(F.approx_count_distinct("p.text", rsd).cast("long").alias("approx_distinct")))
+    names = table.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    return (names.join(counted, "column_name", "left")
+            .select("column_name", F.coalesce("approx_distinct", F.lit(0)).cast("long").alias("approx_distinct")))
