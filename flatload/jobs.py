@@ -221,6 +221,27 @@ def load_reviews(spark: SparkSession, tables_dir: str, folder: str | None = None
     return _load_one(spark, tables_dir, REVIEW, folder)
 
 
+# Check-in lines that can be loaded, as text columns, in SQL over the line
+# tables: valid JSON that is null or an object naming only declared columns.
+_GOOD_CHECKINS_SQL = """
+SELECT folder, regexp_replace(line, '\r$', '') AS line_key,
+       CASE json_type(line, '$.business_id') WHEN 'NULL' THEN 'None'
+            ELSE json_extract_string(line, '$.business_id') END AS business_id,
+       CASE json_type(line, '$.date') WHEN 'NULL' THEN 'None'
+            ELSE json_extract_string(line, '$.date') END AS date
+FROM checkin_lines
+WHERE file_name = 'checkin.json' AND json_valid(line)
+  AND (json_type(line) = 'NULL'
+       OR (json_type(line) = 'OBJECT'
+           AND list_has_all(['business_id', 'date'], json_keys(line))))
+"""
+
+LOAD_CHECKINS_SQL = f"""
+SELECT business_id, date FROM ({_GOOD_CHECKINS_SQL}) AS good
+WHERE folder = (SELECT min(folder) FROM checkin_lines WHERE file_name = 'checkin.json')
+"""
+
+
 def load_checkins(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Load one folder's check-in file into the check_in table; return its rows."""
     return _load_one(spark, tables_dir, CHECKIN, folder)
@@ -316,6 +337,13 @@ def merge_reviews_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _merged(spark, tables_dir, REVIEW)
 
 
+MERGE_CHECKINS_LATEST_SQL = f"""
+SELECT business_id, date FROM ({_GOOD_CHECKINS_SQL}) AS good
+WHERE business_id IS NOT NULL AND business_id <> 'None'
+QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY folder DESC, line_key DESC) = 1
+"""
+
+
 def merge_checkins_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert every folder's check-ins, in name order, into one table by business_id."""
     return _merged(spark, tables_dir, CHECKIN)
@@ -336,6 +364,17 @@ def typed_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.typed_reviews(_latest(spark, tables_dir, REVIEW))
 
 
+CHECKIN_VISITS_SQL = f"""
+SELECT business_id, CAST(strptime(item, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS visit
+FROM (
+    SELECT business_id, trim(unnest(string_split(date, ','))) AS item
+    FROM ({MERGE_CHECKINS_LATEST_SQL}) AS merged
+    WHERE date IS NOT NULL AND date <> 'None'
+) AS items
+WHERE regexp_full_match(item, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+"""
+
+
 def checkin_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per visit time of each business's latest check-in list."""
     return analytics.checkin_visits(_latest(spark, tables_dir, CHECKIN))

@@ -121,6 +121,19 @@ def embedded_dict_census(source: LineTables, dataset: Dataset, parent: str = "at
             .agg(F.count(F.lit(1)).alias("lines")))
 
 
+# The same result in SQL over the line tables registered as views.
+DUPLICATE_LINES_SQL = """
+SELECT dataset, folder, file_name, line, count(*) AS copies
+FROM (
+    SELECT 'review' AS dataset, folder, file_name, line FROM review_lines
+    UNION ALL SELECT 'checkin', folder, file_name, line FROM checkin_lines
+    UNION ALL SELECT 'business', folder, file_name, line FROM business_lines
+) AS all_lines
+GROUP BY dataset, folder, file_name, line
+HAVING count(*) > 1
+"""
+
+
 def duplicate_lines(source: LineTables, dataset_names: Sequence[str]) -> DataFrame:
     """``dataset, folder, file_name, line, copies`` for lines repeated in a file."""
     parts = [source.all_lines(n).select(F.lit(n).alias("dataset"), "folder", "file_name", "line")
@@ -130,6 +143,20 @@ def duplicate_lines(source: LineTables, dataset_names: Sequence[str]) -> DataFra
             .filter(F.col("copies") > 1))
 
 
+# The same result in SQL over the line tables registered as views.
+FOLDER_INVENTORY_SQL = """
+SELECT table_name, folder, file_name, max(arrived_at) AS arrived_at, count(*) AS lines,
+       sum(octet_length(encode(line)) + 1) AS bytes,
+       sum(CASE WHEN regexp_full_match(line, '[ \t\n\r\f\v]*') THEN 1 ELSE 0 END) AS blank_lines
+FROM (
+    SELECT 'review_lines' AS table_name, folder, file_name, arrived_at, line FROM review_lines
+    UNION ALL SELECT 'checkin_lines', folder, file_name, arrived_at, line FROM checkin_lines
+    UNION ALL SELECT 'business_lines', folder, file_name, arrived_at, line FROM business_lines
+) AS all_lines
+GROUP BY table_name, folder, file_name
+"""
+
+
 def folder_inventory(source: LineTables, table_names: Mapping[str, str]) -> DataFrame:
     """``table_name, folder, file_name, arrived_at, lines, bytes, blank_lines``.
 

@@ -68,11 +68,11 @@ class DeliveryFiles:
         except AnalysisException:
             return self.spark.createDataFrame([], "folder string, file_name string, line string")
         path = F.col("_metadata.file_path")
-        return raw.select(
+        return spread(raw.select(
             F.regexp_extract(path, r"([^/]+)/[^/]+$", 1).alias("folder"),
             F.lit(dataset.file_name).alias("file_name"),
             F.col("value").alias("line"),
-        )
+        ))
 
 
 class LineTables:
@@ -99,4 +99,19 @@ class LineTables:
         df = self.tables[dataset.name].filter(F.col("file_name") == dataset.file_name)
         if folders is not None:
             df = df.filter(F.col("folder").isin(sorted(set(folders))))
-        return df
+        return spread(df)
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Parsing is CPU-bound Python work per line, so a small input held in one
+    large row group would otherwise run on a single core. A big input is
+    already split into many partitions by the scan and is left alone. The
+    round-robin spread keeps duplicate lines apart, so a hot line cannot
+    pile up in one task.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
