@@ -20,6 +20,7 @@ splits the lines into partitions and does all grouping, joining and writing.
 from __future__ import annotations
 
 import ast
+import functools
 import json
 import re
 
@@ -68,10 +69,17 @@ def dict_literal(value) -> dict | None:
 
     Only strings whose very first character is ``{`` qualify, so a leading
     space, JSON ``true``/``null``, sets and the empty string stay text. Any
-    string that cannot be evaluated as a literal also stays text.
+    string that cannot be evaluated as a literal also stays text. The caller
+    must not modify the returned dict: results are shared through a cache,
+    since the same attribute literals recur on many lines.
     """
     if not isinstance(value, str) or not value or value[0] != "{":
         return None
+    return _evaluate_literal(value)
+
+
+@functools.lru_cache(maxsize=8192)
+def _evaluate_literal(value: str) -> dict | None:
     try:
         parsed = ast.literal_eval(value)
     except Exception:
@@ -97,24 +105,32 @@ def child_name(prefix, key) -> str:
 def flatten_into(out: dict, obj: dict, prefix: str = "", expand_literals: bool = True) -> dict:
     """Flatten ``obj`` into ``out`` under ``prefix``; later names win in place."""
     for key, value in obj.items():
-        name = child_name(prefix, key)
-        child = _child_object(value, expand_literals)
-        if child is not None:
-            flatten_into(out, child, name, expand_literals)
+        if prefix == "":
+            name = key if type(key) is str else f"{key}"
         else:
-            out[name] = value
+            name = f"{prefix}_{key}"
+        kind = type(value)
+        if kind is dict:
+            flatten_into(out, value, name, expand_literals)
+            continue
+        if expand_literals and kind is str and value[:1] == "{":
+            child = dict_literal(value)
+            if child is not None:
+                flatten_into(out, child, name, expand_literals)
+                continue
+        out[name] = value
     return out
 
 
 def render(value) -> str:
     """Render a leaf the way Python's ``str()`` does."""
-    return value if isinstance(value, str) else str(value)
+    return value if type(value) is str else str(value)
 
 
 def string_record(obj: dict, prefix: str = "", expand_literals: bool = True) -> list[tuple[str, str]]:
     """The ordered (name, text) entries of a record's flat string form."""
     flat = flatten_into({}, obj, prefix, expand_literals)
-    return [(name, render(value)) for name, value in flat.items()]
+    return [(name, value if type(value) is str else str(value)) for name, value in flat.items()]
 
 
 def member_record(obj: dict, key: str, prefix: str) -> list[tuple[str, str]]:

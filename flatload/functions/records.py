@@ -65,61 +65,92 @@ def _status_array(statuses: list[str]) -> pa.Array:
     return pa.array(statuses, type=pa.string())
 
 
+class _MapBuilder:
+    """Collects one ordered string map per row straight into Arrow buffers."""
+
+    def __init__(self):
+        self.offsets = [0]
+        self.nulls: list[bool] = []
+        self.keys: list[str] = []
+        self.values: list[str] = []
+
+    def add(self, pairs: list[tuple[str, str]] | None) -> None:
+        self.nulls.append(pairs is None)
+        for k, v in pairs or ():
+            self.keys.append(k)
+            self.values.append(v)
+        self.offsets.append(len(self.keys))
+
+    def finish(self) -> pa.Array:
+        return pa.MapArray.from_arrays(
+            pa.array(self.offsets, pa.int32()), pa.array(self.keys, pa.string()),
+            pa.array(self.values, pa.string()), mask=pa.array(self.nulls, pa.bool_()))
+
+
+def _lists(offsets: list[int], nulls: list[bool], values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values,
+                                    mask=pa.array(nulls, pa.bool_()))
+
+
 def _records(lines: pa.Array, expand_literals: bool) -> pa.Array:
-    statuses, records = [], []
+    statuses, maps = [], _MapBuilder()
     for line in lines.to_pylist():
         status, obj = pv.parse_line(line)
         statuses.append(status)
         if obj is None:
-            records.append(None)
+            maps.add(None)
             continue
         pairs = pv.string_record(obj, "", expand_literals)
-        records.append(_repair_pairs(pairs) if pv.needs_text_repair(line) else pairs)
-    return pa.StructArray.from_arrays(
-        [_status_array(statuses), pa.array(records, type=_PA_MAP)], names=["status", "record"]
-    )
+        maps.add(_repair_pairs(pairs) if pv.needs_text_repair(line) else pairs)
+    return pa.StructArray.from_arrays([_status_array(statuses), maps.finish()],
+                                      names=["status", "record"])
 
 
 def _member_records(lines: pa.Array, key: str, prefix: str) -> pa.Array:
-    statuses, records = [], []
+    statuses, maps = [], _MapBuilder()
     for line in lines.to_pylist():
         status, obj = pv.parse_line(line)
         statuses.append(status)
         if obj is None:
-            records.append(None)
+            maps.add(None)
             continue
         pairs = pv.member_record(obj, key, prefix)
-        records.append(_repair_pairs(pairs) if pv.needs_text_repair(line) else pairs)
-    return pa.StructArray.from_arrays(
-        [_status_array(statuses), pa.array(records, type=_PA_MAP)], names=["status", "record"]
-    )
+        maps.add(_repair_pairs(pairs) if pv.needs_text_repair(line) else pairs)
+    return pa.StructArray.from_arrays([_status_array(statuses), maps.finish()],
+                                      names=["status", "record"])
 
 
 def _entries(lines: pa.Array, paths: tuple[tuple[str, ...], ...]) -> pa.Array:
-    statuses, levels = [], []
+    statuses = []
+    columns: tuple[list, ...] = ([], [], [], [], [])
+    inner_offsets, inner_nulls = [0], []
+    outer_offsets, outer_nulls = [0], []
     for line in lines.to_pylist():
         status, obj = pv.parse_line(line)
         statuses.append(status)
-        if obj is None:
-            levels.append(None)
-            continue
-        repair = pv.needs_text_repair(line)
-        row = []
-        for path in paths:
-            node = pv.object_at(obj, path)
-            if node is None:
-                row.append(None)
-                continue
-            found = pv.entries(node)
-            if repair:
-                found = [(pv.repair_text(k), kind, pv.repair_text(t), lit, size)
-                         for k, kind, t, lit, size in found]
-            row.append([dict(zip(_PA_ENTRY.names, e)) for e in found])
-        levels.append(row)
-    return pa.StructArray.from_arrays(
-        [_status_array(statuses), pa.array(levels, type=pa.list_(pa.list_(_PA_ENTRY)))],
-        names=["status", "levels"],
-    )
+        outer_nulls.append(obj is None)
+        if obj is not None:
+            repair = pv.needs_text_repair(line)
+            for path in paths:
+                node = pv.object_at(obj, path)
+                inner_nulls.append(node is None)
+                for key, kind, text, lit, size in pv.entries(node) if node is not None else ():
+                    if repair:
+                        key, text = pv.repair_text(key), pv.repair_text(text)
+                    columns[0].append(key)
+                    columns[1].append(kind)
+                    columns[2].append(text)
+                    columns[3].append(lit)
+                    columns[4].append(size)
+                inner_offsets.append(len(columns[0]))
+        outer_offsets.append(len(inner_nulls))
+    values = pa.StructArray.from_arrays(
+        [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()),
+         pa.array(columns[2], pa.string()), pa.array(columns[3], pa.bool_()),
+         pa.array(columns[4], pa.int32())],
+        fields=list(_PA_ENTRY))
+    levels = _lists(outer_offsets, outer_nulls, _lists(inner_offsets, inner_nulls, values))
+    return pa.StructArray.from_arrays([_status_array(statuses), levels], names=["status", "levels"])
 
 
 def _depths(lines: pa.Array) -> pa.Array:
