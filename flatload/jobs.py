@@ -283,11 +283,11 @@ def load_folder_with_quarantine(spark: SparkSession, tables_dir: str,
 
 def replace_table(spark: SparkSession, tables_dir: str, first: str | None = None,
                   second: str | None = None) -> DataFrame:
-    """Replace check_in with one folder, then another; return the second's rows.
+    """Replace check_in with one folder's rows, then another's, then no rows.
 
-    A third replace with no rows follows on a separate table handle to show
-    that an empty input leaves an empty table with its columns; the rows
-    returned are those after the second step.
+    Returns the rows the table held after the second replace (that version
+    stays readable); after the third the table is empty but keeps its
+    columns. By default the folders are the first two with a clean file.
     """
     source, datasets = open_tables(spark, tables_dir)
     checkin = datasets[CHECKIN]
@@ -296,8 +296,9 @@ def replace_table(spark: SparkSession, tables_dir: str, first: str | None = None
         first, second = clean[0], clean[1] if len(clean) > 1 else clean[0]
     store = new_warehouse(spark)
     loads.load_table(store, source, checkin, [first])
-    commit = loads.load_table(store, source, checkin, [second])
-    return spark.read.schema(commit.schema).parquet(commit.path)
+    after_second = loads.load_table(store, source, checkin, [second])
+    loads.load_table(store, source, checkin, [])
+    return store.read_version(after_second)
 
 
 def replace_folder_partition(spark: SparkSession, tables_dir: str,

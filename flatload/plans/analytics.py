@@ -20,6 +20,7 @@ from flatload.operators import merge
 
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 PLAIN_INTEGER = r"^-?[0-9]+$"
+PLAIN_DIGITS = r"^[0-9]+$"
 WALL_CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 WALL_CLOCK_ZULU = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 HOURS_RANGE = r"^([0-9]+):([0-9]+)-([0-9]+):([0-9]+)$"
@@ -37,6 +38,11 @@ def integer_or_null(text: Column) -> Column:
     return F.when(text.rlike(PLAIN_INTEGER), text.try_cast("bigint"))
 
 
+def digits_or_null(text: Column) -> Column:
+    """Plain digits (no sign) as a bigint, else NULL."""
+    return F.when(text.rlike(PLAIN_DIGITS), text.try_cast("bigint"))
+
+
 def wall_clock(text: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` or ``YYYY-MM-DDTHH:MM:SSZ`` as written, without
     a time zone; any other text, or an impossible date, gives NULL."""
@@ -127,7 +133,7 @@ def business_categories(businesses: DataFrame) -> DataFrame:
 def review_count_drift(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Delivered ``review_count`` against merged reviews per business."""
     delivered = reviews.groupBy("business_id").agg(F.count(F.lit(1)).alias("delivered"))
-    declared = integer_or_null(F.col("review_count"))
+    declared = digits_or_null(F.col("review_count"))
     joined = (businesses.select("business_id", declared.alias("declared_count"))
               .join(delivered, "business_id", "left"))
     n = F.coalesce(F.col("delivered"), F.lit(0)).cast("long")

@@ -112,6 +112,10 @@ class TableStore:
         schema = commits[-1].schema
         return self.spark.read.format(self.fmt).schema(schema).load([c.path for c in commits])
 
+    def read_version(self, commit: Commit) -> DataFrame:
+        """The rows of one committed version, even after later replaces."""
+        return self.spark.read.format(self.fmt).schema(commit.schema).load(commit.path)
+
     def row_count(self, name: str) -> int:
         return self.read(name).count()
 

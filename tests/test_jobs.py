@@ -158,3 +158,17 @@ def test_orphans_and_changes_are_consistent(spark, sf_dir):
                 ids[b].add(rec["review_id"])
     expected = [(b, n, len(ids[b])) for b, n in lines.items()]
     assert norm(jobs.orphan_reviews(spark, sf_dir).collect()) == norm(expected)
+
+
+def test_replace_table_returns_second_step(spark, sf_dir):
+    lines = brute_lines(sf_dir, "checkin", "checkin.json")
+    bad = {f for f, _, r, _ in lines if r}
+    clean = sorted({f for f, *_ in lines} - bad)
+    expected = [(rec.get("business_id"), rec.get("date")) for f, _, r, rec in lines if f == clean[1]]
+    assert norm(jobs.replace_table(spark, sf_dir).collect()) == norm(expected)
+
+
+def test_review_count_drift_plain_digits(spark, sf_dir):
+    rows = jobs.review_count_drift(spark, sf_dir).collect()
+    assert rows and all(r["difference"] is None or
+                        r["difference"] == r["declared_count"] - r["delivered"] for r in rows)
