@@ -164,6 +164,16 @@ def _depths(lines: pa.Array) -> pa.Array:
     )
 
 
+def _udf(fn, return_type):
+    """An Arrow UDF that Catalyst keeps in place.
+
+    The UDFs are deterministic, but marking them otherwise stops the
+    optimizer from copying a UDF into filters that it pushes below a
+    repartition, which would parse every line twice.
+    """
+    return F.arrow_udf(fn, return_type).asNondeterministic()
+
+
 def string_record(line: Column | str, expand_literals: bool = True) -> Column:
     """``struct<status, record map<string,string>>`` of each raw line.
 
@@ -171,15 +181,15 @@ def string_record(line: Column | str, expand_literals: bool = True) -> Column:
     dict-literal strings stay leaves.
     """
     if expand_literals:
-        fn = F.arrow_udf(lambda a: _records(a, True), RECORD_STRUCT)
+        fn = _udf(lambda a: _records(a, True), RECORD_STRUCT)
     else:
-        fn = F.arrow_udf(lambda a: _records(a, False), RECORD_STRUCT)
+        fn = _udf(lambda a: _records(a, False), RECORD_STRUCT)
     return fn(_col(line))
 
 
 def member_record(line: Column | str, key: str, prefix: str) -> Column:
     """Record of only the top-level value under ``key``, named under ``prefix``."""
-    fn = F.arrow_udf(lambda a: _member_records(a, key, prefix), RECORD_STRUCT)
+    fn = _udf(lambda a: _member_records(a, key, prefix), RECORD_STRUCT)
     return fn(_col(line))
 
 
@@ -190,13 +200,13 @@ def object_entries(line: Column | str, paths: Sequence[Sequence[str]]) -> Column
     real JSON object at ``paths[i]``, or is NULL when that value is not one.
     """
     frozen = tuple(tuple(p) for p in paths)
-    fn = F.arrow_udf(lambda a: _entries(a, frozen), ENTRIES_STRUCT)
+    fn = _udf(lambda a: _entries(a, frozen), ENTRIES_STRUCT)
     return fn(_col(line))
 
 
 def nesting_depth(line: Column | str) -> Column:
     """``struct<status, depth>``: how deep each line nests, literals included."""
-    fn = F.arrow_udf(_depths, DEPTH_STRUCT)
+    fn = _udf(_depths, DEPTH_STRUCT)
     return fn(_col(line))
 
 
