@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flatload.functions import sql
+
 # A declaration is configuration, not data: refuse anything larger than this
 # many columns in total rather than pull an unbounded table to the driver.
 MAX_DECLARED_COLUMNS = 10_000
@@ -38,7 +40,7 @@ class Dataset:
 
     def declared_array(self):
         """The declared names as a literal array column, for membership tests."""
-        return F.array(*[F.lit(c) for c in self.columns])
+        return F.expr(sql.text_array(self.columns))
 
 
 def read_declared(declared: DataFrame) -> dict[str, Dataset]:

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatload.functions import sql
+
 FOLDER = "_folder"
 LINE = "_line"
 SOURCE = "_source"
@@ -30,13 +32,12 @@ def latest_per_key(versions: DataFrame, key: str, columns: Sequence[str]) -> Dat
     ``_source`` (1 for newly delivered rows, 0 for rows already in a table)
     and ``_line``.
     """
-    order = F.struct(F.col(FOLDER), F.col(SOURCE), F.col(LINE))
-    value = F.struct(*[F.col(c) for c in columns], F.col(FOLDER))
+    value = sql.struct_of([*columns, FOLDER])
+    order = sql.struct_of([FOLDER, SOURCE, LINE])
     return (versions.filter(F.col(key).isNotNull())
             .groupBy(F.col(key).alias("_key"))
-            .agg(F.max_by(value, order).alias("_v"))
-            .select(*[F.col("_v").getField(c).alias(c) for c in columns],
-                    F.col("_v").getField(FOLDER).alias(FOLDER)))
+            .agg(F.expr(f"max_by({value}, {order})").alias("_v"))
+            .selectExpr(*sql.fields("_v", [*columns, FOLDER])))
 
 
 def upsert(current: DataFrame | None, delivered: DataFrame, key: str,
@@ -48,11 +49,11 @@ def upsert(current: DataFrame | None, delivered: DataFrame, key: str,
     stored one when its folder is the same or later, so applying a folder
     twice, or an older folder after a newer one, changes nothing.
     """
-    fresh = delivered.select(*columns, FOLDER, F.lit(1).alias(SOURCE), LINE)
+    names = [sql.ident(c) for c in columns]
+    fresh = delivered.selectExpr(*names, sql.ident(FOLDER), f"1 AS {SOURCE}", sql.ident(LINE))
     if current is None:
         both = fresh
     else:
-        stored = current.select(*columns, FOLDER, F.lit(0).alias(SOURCE),
-                                F.lit("").alias(LINE))
+        stored = current.selectExpr(*names, sql.ident(FOLDER), f"0 AS {SOURCE}", f"'' AS {LINE}")
         both = stored.unionByName(fresh)
     return latest_per_key(both, key, columns)

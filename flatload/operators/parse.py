@@ -20,10 +20,10 @@ def with_string_record(lines: DataFrame, line_col: str = "line",
     ``record`` is NULL unless the line is an object or ``null``; ``null``
     gives an empty map.
     """
-    parsed = lines.withColumn("_parsed", string_record(F.col(line_col), expand_literals))
-    return (parsed.withColumn("status", F.col("_parsed.status"))
-            .withColumn("record", F.col("_parsed.record"))
-            .drop("_parsed"))
+    parsed = lines.select("*", string_record(F.col(line_col), expand_literals).alias("_parsed"))
+    return parsed.select(*[c for c in lines.columns],
+                         F.col("_parsed.status").alias("status"),
+                         F.col("_parsed.record").alias("record"))
 
 
 def fail_unless(condition: Column, message: Column) -> Column:

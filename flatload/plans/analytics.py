@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatload.functions import sql
 from flatload.operators import merge
 
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
@@ -173,15 +174,13 @@ def business_changes(versions: DataFrame, key: str, columns: Sequence[str]) -> D
     before comparing, so each key's window holds at most one row per folder.
     """
     per_folder = (versions.groupBy(F.col(key).alias("_k"), F.col(merge.FOLDER).alias("_f"))
-                  .agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in columns]),
-                                F.col(merge.LINE)).alias("v")))
+                  .agg(F.expr(f"max_by({sql.struct_of(columns)}, {sql.ident(merge.LINE)})").alias("v")))
     w = Window.partitionBy("_k").orderBy("_f")
     with_prev = per_folder.select("_k", "_f", "v", F.lag("v").over(w).alias("p"))
-    diffs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               F.col("p").getField(c).alias("old_value"),
-                               F.col("v").getField(c).alias("new_value"))
-                      for c in columns])
-    changed = F.filter(diffs, lambda d: ~d["old_value"].eqNullSafe(d["new_value"]))
+    diffs = "array(" + ", ".join(
+        f"named_struct('column_name', {sql.text(c)}, 'old_value', p.{sql.ident(c)}, "
+        f"'new_value', v.{sql.ident(c)})" for c in columns) + ")"
+    changed = F.expr(f"filter({diffs}, d -> NOT (d.old_value <=> d.new_value))")
     return (with_prev.filter(F.col("p").isNotNull())
             .select(F.col("_k").alias(key), F.col("_f").alias("folder"),
                     F.explode(changed).alias("d"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from flatload.datasets import Dataset
 from flatload.functions import pyvalues as pv
+from flatload.functions import sql
 from flatload.functions.records import is_blank, nesting_depth, object_entries
 from flatload.operators.parse import LOADABLE, with_string_record
 from flatload.operators.validate import bad_lines, with_reason
@@ -263,17 +264,14 @@ def column_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     aggs = []
     for i, c in enumerate(columns):
-        col = F.col(f"`{c}`")
-        aggs += [F.sum(col.isNull().cast("long")).alias(f"n{i}"),
-                 F.sum((col == "None").cast("long")).alias(f"o{i}"),
-                 F.sum((col.isNotNull() & (col != "None")).cast("long")).alias(f"v{i}")]
-    wide = table.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"),
-                              F.coalesce(F.col(f"n{i}"), F.lit(0)).alias("null_rows"),
-                              F.coalesce(F.col(f"o{i}"), F.lit(0)).alias("none_rows"),
-                              F.coalesce(F.col(f"v{i}"), F.lit(0)).alias("value_rows"))
-                     for i, c in enumerate(columns)])
-    return wide.select(F.explode(rows).alias("r")).select("r.*")
+        col = sql.ident(c)
+        aggs += [f"count_if({col} IS NULL) AS n{i}", f"count_if({col} = 'None') AS o{i}",
+                 f"count_if({col} IS NOT NULL AND {col} <> 'None') AS v{i}"]
+    wide = table.selectExpr(*aggs)
+    rows = "array(" + ", ".join(
+        f"named_struct('column_name', {sql.text(c)}, 'position', {i + 1}, 'null_rows', n{i}, "
+        f"'none_rows', o{i}, 'value_rows', v{i})" for i, c in enumerate(columns)) + ")"
+    return wide.selectExpr(f"inline({rows})")
 
 
 def approx_distinct_per_column(table: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
@@ -284,12 +282,11 @@ def approx_distinct_per_column(table: DataFrame, columns: Sequence[str], rsd: fl
     column and task. With ``rsd`` 0.01 an error of 5% is five standard
     deviations away; small counts are exact.
     """
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("text"))
-                      for c in columns])
-    counted = (table.select(F.explode(pairs).alias("p"))
-               .groupBy(F.col("p.column_name").alias("column_name"))
-               .agg(F.approx_count_distinct("p.text", rsd).cast("long").alias("approx_distinct")))
-    names = table.sparkSession.range(1).select(
-        F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+    pairs = "array(" + ", ".join(
+        f"named_struct('column_name', {sql.text(c)}, 'text', {sql.ident(c)})" for c in columns) + ")"
+    counted = (table.selectExpr(f"inline({pairs})")
+               .groupBy("column_name")
+               .agg(F.approx_count_distinct("text", rsd).cast("long").alias("approx_distinct")))
+    names = table.sparkSession.range(1).selectExpr(f"explode({sql.text_array(columns)}) AS column_name")
     return (names.join(counted, "column_name", "left")
             .select("column_name", F.coalesce("approx_distinct", F.lit(0)).cast("long").alias("approx_distinct")))

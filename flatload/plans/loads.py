@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from flatload.datasets import Dataset
 from flatload.functions.records import strip_cr
 from flatload.operators import merge
-from flatload.operators.conform import declared_columns
+from flatload.functions import sql
+from flatload.operators.conform import project_declared
 from flatload.operators.validate import require_good, with_reason
 from flatload.sources.tables import Commit, TableNotFound, TableStore, row_counts
 
@@ -27,8 +28,11 @@ REJECTED = "rejected"
 
 def checked_rows(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """``folder, line, reason`` plus the declared columns of every line."""
-    return with_reason(lines, dataset).select(
-        "folder", "line", "reason", *declared_columns(F.col("record"), dataset))
+    return project_declared(with_reason(lines, dataset), dataset, ("folder", "line", "reason"))
+
+
+def _declared(df: DataFrame, dataset: Dataset, keep=()) -> DataFrame:
+    return df.selectExpr(*[sql.ident(c) for c in (*keep, *dataset.columns)])
 
 
 def load_table(store: TableStore, source, dataset: Dataset,
@@ -39,7 +43,7 @@ def load_table(store: TableStore, source, dataset: Dataset,
     line fails the run and the table keeps its previous rows.
     """
     rows = require_good(checked_rows(source.lines(dataset, list(folders)), dataset), dataset)
-    return store.replace(table_name or dataset.table_name, rows.select(*dataset.columns))
+    return store.replace(table_name or dataset.table_name, _declared(rows, dataset))
 
 
 def load_folder(store: TableStore, source, datasets: Mapping[str, Dataset],
@@ -74,7 +78,7 @@ def load_folder_with_quarantine(store: TableStore, source, datasets: Mapping[str
                for name, d in datasets.items()}
     try:
         for name, dataset in datasets.items():
-            good = checked[name].filter(F.col("reason").isNull()).select(*dataset.columns)
+            good = _declared(checked[name].filter(F.col("reason").isNull()), dataset)
             store.replace(dataset.table_name, good)
         rejected = None
         for name, rows in checked.items():
@@ -96,7 +100,7 @@ def load_folder_partition(store: TableStore, source, dataset: Dataset, folder: s
     ``folder`` column. A bad line fails the step and no partition changes.
     """
     rows = require_good(checked_rows(source.lines(dataset, [folder]), dataset), dataset)
-    return store.replace_partition(table_name, rows.select("folder", *dataset.columns), folder)
+    return store.replace_partition(table_name, _declared(rows, dataset, ("folder",)), folder)
 
 
 def load_partitions(store: TableStore, source, dataset: Dataset, folders: Iterable[str],
@@ -123,8 +127,9 @@ def delivered_versions(lines: DataFrame, dataset: Dataset, key: str) -> DataFram
     """
     rows = checked_rows(lines, dataset).filter(F.col("reason").isNull())
     return (rows.filter(F.col(key).isNotNull() & (F.col(key) != "None"))
-            .select(*dataset.columns, F.col("folder").alias(merge.FOLDER),
-                    strip_cr("line").alias(merge.LINE)))
+            .withColumn(merge.LINE, strip_cr("line"))
+            .selectExpr(*[sql.ident(c) for c in dataset.columns],
+                        f"folder AS {merge.FOLDER}", sql.ident(merge.LINE)))
 
 
 def merge_folder(store: TableStore, source, dataset: Dataset, folder: str, key: str,
@@ -145,7 +150,7 @@ def merge_folder(store: TableStore, source, dataset: Dataset, folder: str, key:
 
 def merged_view(store: TableStore, table_name: str, dataset: Dataset) -> DataFrame:
     """A merged table's declared columns, without the bookkeeping column."""
-    return store.read(table_name).select(*dataset.columns)
+    return _declared(store.read(table_name), dataset)
 
 
 def merge_all(source, dataset: Dataset, key: str, folders: Iterable[str] | None = None) -> DataFrame:
@@ -154,4 +159,4 @@ def merge_all(source, dataset: Dataset, key: str, folders: Iterable[str] | None
     Equals applying :func:`merge_folder` to each folder in name order.
     """
     delivered = delivered_versions(source.lines(dataset, folders), dataset, key)
-    return merge.upsert(None, delivered, key, dataset.columns).select(*dataset.columns)
+    return _declared(merge.upsert(None, delivered, key, dataset.columns), dataset)
