@@ -137,7 +137,8 @@ def merge_folder(store: TableStore, source, dataset: Dataset, folder: str, key:
     """Upsert one folder's versions into a table keyed by ``key``.
 
     The table keeps each row's source folder, so applying a folder twice,
-    or an older folder after a newer one, leaves it unchanged.
+    or an older folder after a newer one, leaves it unchanged. It is stored
+    bucketed by ``key``: each step shuffles only the folder's own rows.
     """
     try:
         current = store.read(table_name)
@@ -145,7 +146,13 @@ def merge_folder(store: TableStore, source, dataset: Dataset, folder: str, key:
         current = None
     delivered = delivered_versions(source.lines(dataset, [folder]), dataset, key)
     merged = merge.upsert(current, delivered, key, dataset.columns)
-    return store.replace(table_name, merged)
+    return store.replace(table_name, merged, merged_layout(store, table_name, key))
+
+
+def merged_layout(store: TableStore, table_name: str, key: str) -> tuple[str, int]:
+    """Buckets by ``key`` for a merged table: the table's own count once it
+    exists, so each upsert reads the stored rows without a shuffle."""
+    return store.bucketing(table_name) or (key, merge.bucket_count(store.spark))
 
 
 def merged_view(store: TableStore, table_name: str, dataset: Dataset) -> DataFrame:

@@ -12,6 +12,14 @@ partition for partitioned tables). Hence:
   written through Spark's output committer and is visible only when whole;
 * an empty input still commits a version that carries the table's columns.
 
+A keyed table can be stored *bucketed*: its files are split by a hash of the
+key into a fixed number of buckets, as Spark's bucketed tables are. Reading
+it back reports that layout to the planner, so a join on the key shuffles
+only the other side. Spark keeps bucket layouts in its catalog, so the
+store names a short-lived catalog entry around each bucketed write and
+read; the entry is external (dropping it leaves the files) and removed
+right away, and the layout itself lives in the commit record.
+
 Old versions are kept, like time travel in table formats; removing them is
 an operator's decision, not something a load does on its own.
 """
@@ -28,7 +36,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-_COMMIT_SCHEMA = "version string, partition_value string, path string, schema string"
+from flatload.functions import sql
+
+_COMMIT_SCHEMA = ("version string, partition_value string, path string, schema string, "
+                  "bucket_column string, bucket_count int")
 
 
 class TableNotFound(LookupError):
@@ -41,12 +52,25 @@ class Commit:
     partition_value: str | None
     path: str
     schema: T.StructType
+    bucket_column: str | None = None
+    bucket_count: int | None = None
+
+    @property
+    def bucketing(self) -> tuple[str, int] | None:
+        """``(key column, bucket count)`` of a bucketed version, else None."""
+        if self.bucket_column is None or not self.bucket_count:
+            return None
+        return self.bucket_column, self.bucket_count
 
 
 def _new_version() -> str:
     return f"{time.time_ns() // 1_000_000:013d}-{uuid.uuid4().hex[:12]}"
 
 
+def _entry_name(purpose: str) -> str:
+    return f"flatload_{purpose}_{uuid.uuid4().hex}"
+
+
 class TableStore:
     """Atomically replaced tables under one root URI (any Hadoop file system)."""
 
@@ -57,21 +81,37 @@ class TableStore:
 
     # -- writing -----------------------------------------------------------
 
-    def replace(self, name: str, df: DataFrame) -> Commit:
-        """Replace all rows of ``name`` with ``df``; create the table if missing."""
-        return self._write(name, df, None)
+    def replace(self, name: str, df: DataFrame,
+                bucket_by: tuple[str, int] | None = None) -> Commit:
+        """Replace all rows of ``name`` with ``df``; create the table if missing.
+
+        With ``bucket_by=(column, count)`` the new version is stored in
+        ``count`` buckets by a hash of ``column``.
+        """
+        return self._write(name, df, None, bucket_by)
 
     def replace_partition(self, name: str, df: DataFrame, partition_value: str) -> Commit:
         """Replace only the rows of one partition, leaving the others as they are."""
         return self._write(name, df, partition_value)
 
-    def _write(self, name: str, df: DataFrame, partition_value: str | None) -> Commit:
+    def _write(self, name: str, df: DataFrame, partition_value: str | None,
+               bucket_by: tuple[str, int] | None = None) -> Commit:
         version = _new_version()
         path = f"{self.root}/{name}/versions/{version}"
-        df.write.format(self.fmt).mode("errorifexists").save(path)
-        commit = Commit(version, partition_value, path, df.schema)
+        writer = df.write.format(self.fmt).mode("errorifexists")
+        if bucket_by is None:
+            writer.save(path)
+        else:
+            column, count = bucket_by
+            entry = _entry_name("write")
+            try:
+                writer.bucketBy(count, column).option("path", path).saveAsTable(entry)
+            finally:
+                self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+        column, count = bucket_by or (None, None)
+        commit = Commit(version, partition_value, path, df.schema, column, count)
         record = self.spark.createDataFrame(
-            [(version, partition_value, path, df.schema.json())], _COMMIT_SCHEMA)
+            [(version, partition_value, path, df.schema.json(), column, count)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{name}/commits/{version}")
         return commit
 
@@ -84,7 +124,8 @@ class TableStore:
         except AnalysisException:
             return []
         return [Commit(r["version"], r["partition_value"], r["path"],
-                       T.StructType.fromJson(json.loads(r["schema"])))
+                       T.StructType.fromJson(json.loads(r["schema"])),
+                       r["bucket_column"], r["bucket_count"])
                 for r in rows]
 
     def current(self, name: str) -> list[Commit]:
@@ -104,17 +145,38 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.current(name))
 
+    def bucketing(self, name: str) -> tuple[str, int] | None:
+        """The bucket layout of the table's current version, if it has one."""
+        commits = self.current(name)
+        return commits[0].bucketing if len(commits) == 1 else None
+
     def read(self, name: str) -> DataFrame:
         """The table's rows as of its newest commit."""
         commits = self.current(name)
         if not commits:
             raise TableNotFound(name)
+        if len(commits) == 1:
+            return self.read_version(commits[0])
         schema = commits[-1].schema
         return self.spark.read.format(self.fmt).schema(schema).load([c.path for c in commits])
 
     def read_version(self, commit: Commit) -> DataFrame:
         """The rows of one committed version, even after later replaces."""
-        return self.spark.read.format(self.fmt).schema(commit.schema).load(commit.path)
+        if commit.bucketing is None:
+            return self.spark.read.format(self.fmt).schema(commit.schema).load(commit.path)
+        column, count = commit.bucketing
+        columns = ", ".join(f"{sql.ident(f.name)} {f.dataType.simpleString()}"
+                            for f in commit.schema.fields)
+        entry = _entry_name("read")
+        self.spark.sql(
+            f"CREATE TABLE {entry} ({columns}) USING {self.fmt} "
+            f"CLUSTERED BY ({sql.ident(column)}) INTO {count} BUCKETS "
+            f"LOCATION {sql.text(commit.path)}")
+        try:
+            # the DataFrame keeps the resolved files and layout after the drop
+            return self.spark.table(entry)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
 
     def row_count(self, name: str) -> int:
         return self.read(name).count()

@@ -31,6 +31,7 @@ from flatload.operators import merge
 from flatload.operators.conform import declared_columns
 from flatload.operators.parse import LOADABLE, with_string_record
 from flatload.operators.validate import with_reason
+from flatload.plans.loads import merged_layout
 from flatload.sources.tables import TableNotFound, TableStore
 
 LOADED = "loaded"
@@ -109,7 +110,8 @@ def start_merge(spark: SparkSession, landing: str, dataset: Dataset, key: str,
                 current = store.read(table_name)
             except TableNotFound:
                 current = None
-            store.replace(table_name, merge.upsert(current, versions, key, dataset.columns))
+            store.replace(table_name, merge.upsert(current, versions, key, dataset.columns),
+                          merged_layout(store, table_name, key))
             rejects = (checked.filter(F.col("reason").isNotNull())
                        .select(F.lit(dataset.name).alias("dataset"), "folder", "line", "reason"))
             store.replace_partition(f"{table_name}_rejected", rejects, f"batch-{batch_id:012d}")

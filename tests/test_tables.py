@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatload.datasets import Dataset
+from flatload.operators import merge
 from flatload.plans import loads
 from flatload.sources.lines import LineTables
 from flatload.sources.tables import TableNotFound, TableStore
@@ -77,3 +78,43 @@ def test_merge_folder_upserts_in_any_order(spark, scratch):
             loads.merge_folder(store, src, CHECKIN, folder, "business_id", "latest")
         assert sorted(tuple(r) for r in loads.merged_view(store, "latest", CHECKIN).collect()) == expected
     assert sorted(tuple(r) for r in loads.merge_all(src, CHECKIN, "business_id").collect()) == expected
+
+
+
+def catalog_tables(spark):
+    return {t.name for t in spark.catalog.listTables() if not t.isTemporary}
+
+
+def plan_tree(spark, df, view):
+    df.createOrReplaceTempView(view)
+    text = spark.sql(f"EXPLAIN FORMATTED SELECT * FROM {view}").collect()[0][0]
+    return text, text.split("\n\n")[0].splitlines()
+
+
+def test_merged_table_is_bucketed_and_upsert_reads_it_in_place(spark, scratch):
+    rows = [("2026-01", "checkin.json", f'{{"business_id":"b{i}","date":"d{i}"}}') for i in range(20)]
+    rows += [("2026-02", "checkin.json", '{"business_id":"b3","date":"later"}')]
+    src = source_of(spark, rows)
+    store = TableStore(spark, f"file://{scratch}/wh-bucketed")
+    loads.merge_folder(store, src, CHECKIN, "2026-01", "business_id", "latest")
+    layout = store.bucketing("latest")
+    assert layout is not None and layout[0] == "business_id"
+    tables_before = catalog_tables(spark)
+
+    current = store.read("latest")
+    delivered = loads.delivered_versions(src.lines(CHECKIN, ["2026-02"]), CHECKIN, "business_id")
+    text, tree = plan_tree(spark, merge.upsert(current, delivered, "business_id", CHECKIN.columns),
+                           "upsert_plan")
+    # the stored side (the join's left input) is a bucketed scan with no
+    # exchange between it and the join
+    join = next(i for i, line in enumerate(tree) if "Join" in line)
+    scan = next(i for i, line in enumerate(tree) if "Scan parquet spark_catalog" in line)
+    assert join < scan and not any("Exchange" in line for line in tree[join:scan])
+    assert "Bucketed: true" in text
+
+    loads.merge_folder(store, src, CHECKIN, "2026-02", "business_id", "latest")
+    assert store.bucketing("latest") == layout
+    got = dict(tuple(r) for r in loads.merged_view(store, "latest", CHECKIN).collect())
+    assert len(got) == 20 and got["b3"] == "later" and got["b4"] == "d4"
+    # the short-lived catalog entries are gone
+    assert catalog_tables(spark) == tables_before
