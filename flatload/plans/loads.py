@@ -10,6 +10,7 @@ killed run leaves an uncommitted folder that a rerun simply ignores.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -58,12 +59,21 @@ def load_folder(store: TableStore, source, datasets: Mapping[str, Dataset],
 
 def load_folders(store: TableStore, source, datasets: Mapping[str, Dataset],
                  folders: Iterable[str]) -> DataFrame:
-    """Rebuild every dataset's table from the files of several folders together."""
+    """Rebuild every dataset's table from the files of several folders together.
+
+    The tables are independent, so their loads run as concurrent Spark jobs:
+    the small files' tasks fill cores the largest file leaves idle. Every
+    load runs to its end; then the first failure, if any, is raised. A
+    failed table keeps its previous rows, the others are replaced.
+    """
     folders = sorted(set(folders))
     if not folders:
         raise ValueError("at least one folder is needed")
-    for dataset in datasets.values():
-        load_table(store, source, dataset, folders)
+    with ThreadPoolExecutor(max_workers=max(1, len(datasets))) as pool:
+        pending = [pool.submit(load_table, store, source, d, folders) for d in datasets.values()]
+    errors = [f.exception() for f in pending if f.exception() is not None]
+    if errors:
+        raise errors[0]
     return row_counts(store, [d.table_name for d in datasets.values()])
 
 
