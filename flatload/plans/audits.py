@@ -3,7 +3,7 @@
 All of these are one pass over the line tables plus aggregations that Spark
 combines map-side before the shuffle, so a hot key (one business holding a
 large share of the reviews, or a line copied many times) costs one partial
-row per task. Nothing is collected to the driver.
+row per task. Nothing but counts is collected to the driver.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from flatload.functions import sql
 from flatload.functions.records import is_blank, nesting_depth, object_entries
 from flatload.operators.parse import LOADABLE, with_string_record
 from flatload.operators.validate import bad_lines, with_reason
+from flatload.session import shared_dir
 from flatload.sources.lines import LineTables
 
 
@@ -135,11 +136,37 @@ HAVING count(*) > 1
 """
 
 
-def duplicate_lines(source: LineTables, dataset_names: Sequence[str]) -> DataFrame:
-    """``dataset, folder, file_name, line, copies`` for lines repeated in a file."""
+# Most fingerprints of repeated lines that are broadcast to filter the lines
+# (8 bytes each, so at most 128 MB); beyond it the lines are grouped directly.
+MAX_BROADCAST_FINGERPRINTS = 16_000_000
+
+
+def duplicate_lines(source: LineTables, dataset_names: Sequence[str],
+                    max_broadcast: int = MAX_BROADCAST_FINGERPRINTS) -> DataFrame:
+    """``dataset, folder, file_name, line, copies`` for lines repeated in a file.
+
+    Grouping on the full text would shuffle every line. Instead a first
+    aggregation counts a 64-bit fingerprint of ``dataset, folder, file_name,
+    line``, so only fingerprints cross the network; the fingerprints seen
+    more than once are written to the shared checkpoint folder, and, when
+    their number is within ``max_broadcast``, broadcast to keep just the
+    lines that may repeat. Those are grouped on their exact text, so a
+    fingerprint collision can only add candidates, never change a count.
+    """
+    key = ["dataset", "folder", "file_name", "line"]
     parts = [source.all_lines(n).select(F.lit(n).alias("dataset"), "folder", "file_name", "line")
              for n in dataset_names]
-    return (_union(parts).groupBy("dataset", "folder", "file_name", "line")
+    lines = _union(parts)
+    fingerprint = F.xxhash64(*key).alias("_fp")
+    candidates = lines
+    if max_broadcast > 0:
+        shared_dir(lines.sparkSession)
+        repeated = (lines.select(fingerprint).groupBy("_fp").count()
+                    .filter(F.col("count") > 1).select("_fp").checkpoint(eager=True))
+        if repeated.count() <= max_broadcast:
+            candidates = (lines.select(*key, fingerprint)
+                          .join(F.broadcast(repeated), "_fp", "left_semi").select(*key))
+    return (candidates.groupBy(*key)
             .agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1))
 

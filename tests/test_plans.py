@@ -64,3 +64,24 @@ def test_top_reviewed_counts_map_side(spark):
     rows = ranked.collect()
     assert rows[0]["business_id"] == "hot" and rows[0]["reviews"] == 1000
     assert [r["rank"] for r in rows] == [1, 2, 3]
+
+
+def test_duplicate_lines_filters_by_fingerprint_and_stays_exact(spark):
+    from collections import Counter
+
+    from flatload.plans import audits
+
+    # made-up lines: copies that differ only by a trailing CR or a space are distinct
+    raw = [("2026-01", "review.json", '{"a":1}'), ("2026-01", "review.json", '{"a":1}'),
+           ("2026-01", "review.json", '{"a":1}\r'), ("2026-01", "review.json", '{"a":1} '),
+           ("2026-02", "review.json", '{"a":1}'), ("2026-01", "review.json.tmp", '{"a":1}'),
+           ("2026-01", "review.json", ""), ("2026-01", "review.json", ""),
+           ("2026-01", "review.json", "x")] + [("2026-03", "review.json", "hot")] * 50
+    df = spark.createDataFrame(raw, "folder string, file_name string, line string")
+    source = LineTables({"review": df})
+    expected = sorted(("review", f, n, line, c) for (f, n, line), c in Counter(raw).items() if c > 1)
+    filtered = audits.duplicate_lines(source, ["review"])
+    direct = audits.duplicate_lines(source, ["review"], max_broadcast=0)
+    assert sorted(tuple(r) for r in filtered.collect()) == expected
+    assert sorted(tuple(r) for r in direct.collect()) == expected
+    assert "BroadcastHashJoin LeftSemi" in explain(spark, filtered, "dup_plan")
