@@ -69,12 +69,21 @@ def load_folders(store: TableStore, source, datasets: Mapping[str, Dataset],
     folders = sorted(set(folders))
     if not folders:
         raise ValueError("at least one folder is needed")
-    with ThreadPoolExecutor(max_workers=max(1, len(datasets))) as pool:
-        pending = [pool.submit(load_table, store, source, d, folders) for d in datasets.values()]
+    run_together([lambda d=d: load_table(store, source, d, folders) for d in datasets.values()])
+    return row_counts(store, [d.table_name for d in datasets.values()])
+
+
+def run_together(steps: list) -> list:
+    """Run independent steps as concurrent Spark jobs from driver threads.
+
+    Every step runs to its end; then the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        pending = [pool.submit(step) for step in steps]
     errors = [f.exception() for f in pending if f.exception() is not None]
     if errors:
         raise errors[0]
-    return row_counts(store, [d.table_name for d in datasets.values()])
+    return [f.result() for f in pending]
 
 
 def load_folder_with_quarantine(store: TableStore, source, datasets: Mapping[str, Dataset],
@@ -82,14 +91,16 @@ def load_folder_with_quarantine(store: TableStore, source, datasets: Mapping[str
     """Load the good lines of one folder and replace ``rejected`` with the bad ones.
 
     Each file is parsed once: its checked rows are persisted (spilling to
-    disk as needed) and split into the table rows and the reject rows.
+    disk as needed) and split into the table rows and the reject rows. The
+    three tables are written by concurrent jobs.
     """
     checked = {name: checked_rows(source.lines(d, [folder]), d).persist(StorageLevel.MEMORY_AND_DISK)
                for name, d in datasets.items()}
     try:
-        for name, dataset in datasets.items():
-            good = _declared(checked[name].filter(F.col("reason").isNull()), dataset)
-            store.replace(dataset.table_name, good)
+        run_together([
+            lambda name=name, dataset=dataset: store.replace(
+                dataset.table_name, _declared(checked[name].filter(F.col("reason").isNull()), dataset))
+            for name, dataset in datasets.items()])
         rejected = None
         for name, rows in checked.items():
             part = (rows.filter(F.col("reason").isNotNull())

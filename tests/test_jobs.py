@@ -172,3 +172,29 @@ def test_review_count_drift_plain_digits(spark, sf_dir):
     rows = jobs.review_count_drift(spark, sf_dir).collect()
     assert rows and all(r["difference"] is None or
                         r["difference"] == r["declared_count"] - r["delivered"] for r in rows)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_load_folder_with_quarantine(spark, data_root, folder):
+    from flatload.plans import loads
+
+    d = os.path.join(data_root, folder)
+    files = (("review", "review.json", "review"), ("checkin", "checkin.json", "check_in"),
+             ("business", "business.json", "business"))
+    per = {ds: brute_lines(d, ds, fn) for ds, fn, _ in files}
+    bad = collections.Counter(f for ds in per for f, _, r, _ in per[ds] if r)
+    target = sorted(bad.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
+    source, datasets = jobs.open_tables(spark, d)
+    store = jobs.new_warehouse(spark)
+    counts = loads.load_folder_with_quarantine(store, source, datasets, target)
+    expected = {t: sum(1 for f, _, r, _ in per[ds] if f == target and r is None) for ds, _, t in files}
+    expected["rejected"] = sum(1 for ds in per for f, _, r, _ in per[ds] if f == target and r)
+    assert {r["table_name"]: r["row_count"] for r in counts.collect()} == expected
+    rejected = [(ds, f, line, r) for ds in per for f, line, r, _ in per[ds] if f == target and r]
+    assert norm(store.read("rejected").collect()) == norm(rejected)
+    cols = declared(d)["checkin"]
+    good = [tuple(rec.get(c) for c in cols) for f, _, r, rec in per["checkin"] if f == target and r is None]
+    assert norm(store.read("check_in").collect()) == norm(good)
+    # the default job picks the same folder: the one with most bad lines
+    assert {r["table_name"]: r["row_count"]
+            for r in jobs.load_folder_with_quarantine(spark, d).collect()} == expected
