@@ -198,3 +198,73 @@ def test_load_folder_with_quarantine(spark, data_root, folder):
     # the default job picks the same folder: the one with most bad lines
     assert {r["table_name"]: r["row_count"]
             for r in jobs.load_folder_with_quarantine(spark, d).collect()} == expected
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_late_reviews(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    per = collections.defaultdict(lambda: [0, 0, 0])
+    for f, _, reason, record in brute_lines(d, "review", "review.json"):
+        if reason is not None:
+            continue
+        date = record.get("date")
+        undated = date is None or date == "None" or len(date) < 7
+        per[f][0] += 1
+        per[f][1] += (not undated) and date[:7] < f
+        per[f][2] += undated
+    expected = [(f, *v) for f, v in per.items()]
+    assert norm(jobs.late_reviews(spark, d).collect()) == norm(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_repeated_review_ids(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    lines, versions, folders = collections.Counter(), collections.defaultdict(set), collections.defaultdict(set)
+    for f, _, reason, record in brute_lines(d, "review", "review.json"):
+        if reason is not None or record.get("review_id") is None:
+            continue
+        rid = record["review_id"]
+        lines[rid] += 1
+        versions[rid].add(frozenset(record.items()))
+        folders[rid].add(f)
+    expected = [(r, n, len(versions[r]), len(folders[r])) for r, n in lines.items() if n > 1]
+    assert norm(jobs.repeated_review_ids(spark, d).collect()) == norm(expected)
+
+
+def merged_businesses(d):
+    cols = declared(d)["business"]
+    return [dict(zip(cols, row)) for row in latest(brute_lines(d, "business", "business.json"),
+                                                   "business_id", cols)]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_business_categories(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    expected = set()
+    for b in merged_businesses(d):
+        text = b.get("categories")
+        if text is None or text == "None":
+            continue
+        for item in text.split(","):
+            item = item.strip(" \t\n\r\f\v")
+            if item:
+                expected.add((b["business_id"], item))
+    assert norm(jobs.business_categories(spark, d).collect()) == norm(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_business_hours(spark, data_root, folder):
+    import re
+
+    d = os.path.join(data_root, folder)
+    form = re.compile(r"([0-9]+):([0-9]+)-([0-9]+):([0-9]+)")
+    expected = []
+    for b in merged_businesses(d):
+        for day in ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"):
+            m = form.fullmatch(b.get(f"hours_{day}") or "")
+            if not m:
+                continue
+            h1, m1, h2, m2 = (int(x) for x in m.groups())
+            if 0 <= h1 <= 24 and 0 <= h2 <= 24 and 0 <= m1 <= 59 and 0 <= m2 <= 59:
+                expected.append((b["business_id"], day, 60 * h1 + m1, 60 * h2 + m2))
+    assert norm(jobs.business_hours(spark, d).collect()) == norm(expected)
