@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from flatload.functions import sql
 from flatload.operators import merge
 
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-PLAIN_INTEGER = r"^-?[0-9]+$"
-PLAIN_DIGITS = r"^[0-9]+$"
-WALL_CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-WALL_CLOCK_ZULU = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-HOURS_RANGE = r"^([0-9]+):([0-9]+)-([0-9]+):([0-9]+)$"
+# Whole-text patterns (Java regex). They end in \z, not $, because $ also
+# matches before a final line break and "4\n" must not count as a number.
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+PLAIN_INTEGER = r"^-?[0-9]+\z"
+PLAIN_DIGITS = r"^[0-9]+\z"
+WALL_CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+WALL_CLOCK_ZULU = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+HOURS_RANGE = r"^([0-9]+):([0-9]+)-([0-9]+):([0-9]+)\z"
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 

@@ -268,3 +268,42 @@ def test_business_hours(spark, data_root, folder):
             if 0 <= h1 <= 24 and 0 <= h2 <= 24 and 0 <= m1 <= 59 and 0 <= m2 <= 59:
                 expected.append((b["business_id"], day, 60 * h1 + m1, 60 * h2 + m2))
     assert norm(jobs.business_hours(spark, d).collect()) == norm(expected)
+
+
+def plain_number(text, pattern, convert):
+    import re
+
+    if text is None or not re.fullmatch(pattern, text):
+        return None
+    value = convert(text)
+    return value if convert is float or -2**63 <= value < 2**63 else None
+
+
+def wall_clock(text):
+    import datetime
+    import re
+
+    if text is None:
+        return None
+    m = (re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})", text)
+         or re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})Z", text))
+    if not m:
+        return None
+    try:
+        return datetime.datetime(*(int(x) for x in m.groups()))
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_typed_reviews(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    cols = declared(d)["review"]
+    expected = []
+    for row in latest(brute_lines(d, "review", "review.json"), "review_id", cols):
+        r = dict(zip(cols, row))
+        expected.append((r["review_id"], r["business_id"], r["user_id"],
+                         plain_number(r["stars"], r"-?[0-9]+(\.[0-9]+)?", float),
+                         *(plain_number(r[c], r"-?[0-9]+", int) for c in ("useful", "funny", "cool")),
+                         wall_clock(r["date"])))
+    assert norm(jobs.typed_reviews(spark, d).collect()) == norm(expected)

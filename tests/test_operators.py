@@ -146,3 +146,24 @@ def test_hours_and_categories(spark):
     assert hours == {"Monday": (510, 1020), "Tuesday": (0, 0), "Sunday": (425, 360)}
     cats = sorted(r["category"] for r in analytics.business_categories(df).collect())
     assert cats == ["Bars & Pubs", "Food", "food"]
+
+
+def test_typed_texts_must_match_whole_text(spark):
+    # made-up texts: a trailing line break or space makes a value unconvertible
+    texts = ["4", "4.0", "4\n", " 4", "-3", "12.0", "2020-01-02 03:04:05", "2020-01-02 03:04:05\n",
+             "2020-02-30 00:00:00", "10:00-18:30", "10:00-18:30\n"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select("t", analytics.decimal_or_null(F.col("t")).alias("d"),
+                     analytics.integer_or_null(F.col("t")).alias("i"),
+                     analytics.wall_clock(F.col("t")).alias("w")).collect()
+    got = {r["t"]: (r["d"], r["i"], r["w"] is not None) for r in rows}
+    assert got["4"] == (4.0, 4, False) and got["4.0"] == (4.0, None, False)
+    assert got["4\n"] == (None, None, False) and got[" 4"] == (None, None, False)
+    assert got["-3"] == (-3.0, -3, False) and got["12.0"] == (12.0, None, False)
+    assert got["2020-01-02 03:04:05"][2] and not got["2020-01-02 03:04:05\n"][2]
+    assert not got["2020-02-30 00:00:00"][2]
+    hours = spark.createDataFrame([("b1", "10:00-18:30", "10:00-18:30\n")],
+                                  "business_id string, hours_Monday string, hours_Tuesday string")
+    for day in ("Wednesday", "Thursday", "Friday", "Saturday", "Sunday"):
+        hours = hours.withColumn(f"hours_{day}", F.lit(None).cast("string"))
+    assert [tuple(r) for r in analytics.business_hours(hours).collect()] == [("b1", "Monday", 600, 1110)]
