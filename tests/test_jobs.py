@@ -307,3 +307,119 @@ def test_typed_reviews(spark, data_root, folder):
                          *(plain_number(r[c], r"-?[0-9]+", int) for c in ("useful", "funny", "cool")),
                          wall_clock(r["date"])))
     assert norm(jobs.typed_reviews(spark, d).collect()) == norm(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_business_rating_check(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    cols = declared(d)["review"]
+    stars = collections.defaultdict(list)
+    for row in latest(brute_lines(d, "review", "review.json"), "review_id", cols):
+        r = dict(zip(cols, row))
+        s = plain_number(r["stars"], r"-?[0-9]+(\.[0-9]+)?", float)
+        if s is not None:
+            stars[r["business_id"]].append(s)
+    expected = []
+    for b in merged_businesses(d):
+        listed = plain_number(b.get("stars"), r"-?[0-9]+(\.[0-9]+)?", float)
+        got = stars.get(b["business_id"], [])
+        mean = sum(got) / len(got) if got else None
+        gap = mean - listed if mean is not None and listed is not None else None
+        expected.append((b["business_id"], listed, len(got), mean, gap))
+    rows = jobs.business_rating_check(spark, d).collect()
+    assert len(rows) == len(expected)
+    by_id = {r["business_id"]: r for r in rows}
+    for bid, listed, n, mean, gap in expected:
+        r = by_id[bid]
+        assert (r["listed_stars"], r["reviews"]) == (listed, n)
+        for a, b in ((r["mean_stars"], mean), (r["gap"], gap)):
+            assert (a is None and b is None) or abs(a - b) < 1e-9
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_undeclared_keys(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    cols = declared(d)
+    lines, folders = collections.Counter(), collections.defaultdict(set)
+    for ds, fn in (("review", "review.json"), ("checkin", "checkin.json"), ("business", "business.json")):
+        for f, _, reason, record in brute_lines(d, ds, fn):
+            if record is None:
+                continue
+            for name in record:
+                if name not in cols[ds]:
+                    lines[(ds, name)] += 1
+                    folders[(ds, name)].add(f)
+    expected = [(ds, n, c, len(folders[(ds, n)])) for (ds, n), c in lines.items()]
+    assert norm(jobs.undeclared_keys(spark, d).collect()) == norm(expected)
+
+
+def json_kind(value):
+    if value is None:
+        return "null"
+    if isinstance(value, bool):
+        return "boolean"
+    if isinstance(value, int):
+        return "integer"
+    if isinstance(value, float):
+        return "float"
+    if isinstance(value, dict):
+        return "object"
+    if isinstance(value, list):
+        return "array"
+    return "dict_literal" if pv.dict_literal(value) is not None else "string"
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_value_kind_profile(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    counts = collections.Counter()
+    for ds, fn in (("review", "review.json"), ("checkin", "checkin.json"), ("business", "business.json")):
+        df = table(d, f"{ds}_lines")
+        for fname, line in zip(df["file_name"], df["line"]):
+            status, obj = pv.parse_line(line)
+            if fname != fn or status != pv.OBJECT:
+                continue
+            for key, value in obj.items():
+                counts[(ds, key, json_kind(value))] += 1
+    expected = [(*k, n) for k, n in counts.items()]
+    assert norm(jobs.value_kind_profile(spark, d).collect()) == norm(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_column_fill_profile(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    cols = declared(d)["business"]
+    lines = brute_lines(d, "business", "business.json")
+    bad = {f for f, _, r, _ in lines if r}
+    chosen = min({f for f, *_ in lines} - bad)
+    records = [rec for f, _, _, rec in lines if f == chosen]
+    expected = []
+    for i, c in enumerate(cols):
+        values = [rec.get(c) for rec in records]
+        nulls = sum(v is None for v in values)
+        nones = sum(v == "None" for v in values)
+        expected.append((c, i + 1, nulls, nones, len(values) - nulls - nones))
+    assert norm(jobs.column_fill_profile(spark, d).collect()) == norm(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_business_changes(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    cols = declared(d)["business"]
+    best = {}
+    for f, line, reason, record in brute_lines(d, "business", "business.json"):
+        if reason is not None or record.get("business_id") in (None, "None"):
+            continue
+        key = (record["business_id"], f)
+        text = line[:-1] if line.endswith("\r") else line
+        if key not in best or text > best[key][0]:
+            best[key] = (text, [record.get(c) for c in cols])
+    per_business = collections.defaultdict(list)
+    for (bid, f), (_, values) in best.items():
+        per_business[bid].append((f, values))
+    expected = []
+    for bid, versions in per_business.items():
+        versions.sort()
+        for (_, old), (f, new) in zip(versions, versions[1:]):
+            expected += [(bid, f, c, o, n) for c, o, n in zip(cols, old, new) if o != n]
+    assert norm(jobs.business_changes(spark, d).collect()) == norm(expected)
