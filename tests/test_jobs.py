@@ -423,3 +423,115 @@ def test_business_changes(spark, data_root, folder):
         for (_, old), (f, new) in zip(versions, versions[1:]):
             expected += [(bid, f, c, o, n) for c, o, n in zip(cols, old, new) if o != n]
     assert norm(jobs.business_changes(spark, d).collect()) == norm(expected)
+
+
+# A second, independent statement of the value rules, kept short on purpose.
+
+def literal_dict(value):
+    import ast
+
+    if not isinstance(value, str) or value[:1] != "{":
+        return None
+    try:
+        parsed = ast.literal_eval(value)
+    except Exception:
+        return None
+    return parsed if isinstance(parsed, dict) else None
+
+
+def flat_record(obj, prefix="", expand=True, out=None):
+    out = {} if out is None else out
+    for key, value in obj.items():
+        name = f"{key}" if prefix == "" else f"{prefix}_{key}"
+        child = value if isinstance(value, dict) else (literal_dict(value) if expand else None)
+        if child is not None:
+            flat_record(child, name, expand, out)
+        else:
+            out[name] = value if isinstance(value, str) else str(value)
+    return out
+
+
+def depth(value):
+    child = value if isinstance(value, dict) else literal_dict(value)
+    if child is None:
+        return 1
+    deepest = max((depth(v) for v in child.values()), default=0)
+    return deepest + 1 if deepest else 0
+
+
+def parsed_lines(d, dataset, file_name):
+    """(folder, line, value) of each canonical line that is valid JSON."""
+    import json
+
+    df = table(d, f"{dataset}_lines")
+    for folder, fname, line in zip(df["folder"], df["file_name"], df["line"]):
+        if fname != file_name or not line.strip():
+            continue
+        try:
+            yield folder, line, json.loads(line)
+        except ValueError:
+            continue
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_stringify_and_flatten_views(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    records, flat, expanded = [], [], []
+    for f, line, value in parsed_lines(d, "business", "business.json"):
+        if value is None:
+            records.append((f, line, ()))
+        if not isinstance(value, dict):
+            continue
+        full = flat_record(value)
+        records.append((f, line, tuple(sorted(full.items()))))
+        flat += [(f, line, n, v) for n, v in flat_record(value, expand=False).items()]
+        expanded += [(f, full.get("business_id"), n, v) for n, v in full.items()
+                     if n.startswith("attributes")]
+    got = [(r["folder"], r["line"], tuple(sorted(r["record"].items())))
+           for r in jobs.stringify_values(spark, d).collect()]
+    assert sorted(got, key=str) == sorted(records, key=str)
+    assert norm(jobs.flatten_nested(spark, d).collect()) == norm(flat)
+    assert norm(jobs.expand_embedded_dicts(spark, d).collect()) == norm(expanded)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_detect_and_census_of_embedded_dicts(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    detected, census = [], collections.Counter()
+    for f, line, value in parsed_lines(d, "business", "business.json"):
+        if not isinstance(value, dict) or not isinstance(value.get("attributes"), dict):
+            continue
+        bid = flat_record(value).get("business_id")
+        for key, v in value["attributes"].items():
+            if isinstance(v, str):
+                detected.append((f, bid, key, literal_dict(v) is not None))
+            if v == "{}" or v == {}:
+                form = "empty"
+            elif isinstance(v, dict):
+                form = "object"
+            elif literal_dict(v) is not None:
+                form = "dict_literal"
+            elif v == "None":
+                form = "none_text"
+            elif v is None:
+                form = "null"
+            elif isinstance(v, str):
+                form = "text"
+            else:
+                form = "other"
+            census[(key, form)] += 1
+    assert norm(jobs.detect_embedded_dicts(spark, d).collect()) == norm(detected)
+    assert norm(jobs.embedded_dict_census(spark, d).collect()) == norm([(*k, n) for k, n in census.items()])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_nesting_depth_profile(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    counts = collections.Counter()
+    for ds, fn in (("review", "review.json"), ("checkin", "checkin.json"), ("business", "business.json")):
+        for _, _, value in parsed_lines(d, ds, fn):
+            if value is None:
+                counts[(ds, 0)] += 1
+            elif isinstance(value, dict):
+                counts[(ds, max((depth(v) for v in value.values()), default=0))] += 1
+    assert norm(jobs.nesting_depth_profile(spark, d).collect()) == norm([(*k, n) for k, n in counts.items()])
