@@ -535,3 +535,81 @@ def test_nesting_depth_profile(spark, data_root, folder):
             elif isinstance(value, dict):
                 counts[(ds, max((depth(v) for v in value.values()), default=0))] += 1
     assert norm(jobs.nesting_depth_profile(spark, d).collect()) == norm([(*k, n) for k, n in counts.items()])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_orphans(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    known = {rec.get("business_id") for _, _, r, rec in brute_lines(d, "business", "business.json")
+             if r is None} - {None}
+    lines, reviews = collections.Counter(), collections.defaultdict(set)
+    for _, _, r, rec in brute_lines(d, "review", "review.json"):
+        bid = None if r else rec.get("business_id")
+        if bid is not None and bid not in known:
+            lines[bid] += 1
+            reviews[bid] |= {rec["review_id"]} if rec.get("review_id") is not None else set()
+    expected = [(b, n, len(reviews[b])) for b, n in lines.items()]
+    assert norm(jobs.orphan_reviews(spark, d).collect()) == norm(expected)
+    checkins = collections.Counter(
+        rec.get("business_id") for _, _, r, rec in brute_lines(d, "checkin", "checkin.json")
+        if r is None and rec.get("business_id") is not None and rec.get("business_id") not in known)
+    assert norm(jobs.orphan_checkins(spark, d).collect()) == norm(checkins.items())
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_parse_json_records_earliest_folder(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    rows = list(parsed_lines(d, "business", "business.json"))
+    first = min(f for f, _, _ in rows)
+    expected = []
+    for f, line, value in rows:
+        if f != first or value is None:
+            continue
+        for key, v in value.items():
+            kind = "string" if isinstance(v, str) else json_kind(v)
+            text = None if isinstance(v, (dict, list)) else (v if isinstance(v, str) else str(v))
+            expected.append((line, key, kind, text))
+    assert norm(jobs.parse_json_records(spark, d).collect()) == norm(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_flatten_with_prefix(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    days = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+    expected = []
+    for f, _, value in parsed_lines(d, "business", "business.json"):
+        if not isinstance(value, dict):
+            continue
+        hours = value.get("hours")
+        child = hours if isinstance(hours, dict) else literal_dict(hours)
+        record = flat_record(child, "hours") if child else {}
+        expected.append((f, flat_record(value).get("business_id"),
+                         *(record.get(f"hours_{day}") for day in days)))
+    assert norm(jobs.flatten_with_prefix(spark, d).collect()) == norm(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_merge_businesses_and_checkin_list_quality(spark, data_root, folder):
+    import datetime
+    import re
+
+    d = os.path.join(data_root, folder)
+    cols = declared(d)["business"]
+    expected = latest(brute_lines(d, "business", "business.json"), "business_id", cols)
+    assert norm(jobs.merge_businesses_latest(spark, d).collect()) == norm(expected)
+
+    quality = []
+    for bid, date in latest(brute_lines(d, "checkin", "checkin.json"), "business_id", declared(d)["checkin"]):
+        listed = date is not None and date != "None"
+        visits = []
+        for item in (date.split(",") if listed else []):
+            item = item.strip(" ")
+            if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", item):
+                try:
+                    visits.append(datetime.datetime.strptime(item, "%Y-%m-%d %H:%M:%S"))
+                except ValueError:
+                    pass
+        ascending = None if not listed else all(a <= b for a, b in zip(visits, visits[1:]))
+        quality.append((bid, len(visits), len(set(visits)), ascending,
+                        min(visits) if visits else None, max(visits) if visits else None))
+    assert norm(jobs.checkin_list_quality(spark, d).collect()) == norm(quality)
