@@ -22,7 +22,7 @@ from flatload.operators import merge
 from flatload.functions import sql
 from flatload.operators.conform import project_declared
 from flatload.operators.validate import require_good, with_reason
-from flatload.sources.tables import Commit, TableNotFound, TableStore, row_counts
+from flatload.sources.tables import Commit, TableStore, row_counts
 
 REJECTED = "rejected"
 
@@ -161,19 +161,20 @@ def merge_folder(store: TableStore, source, dataset: Dataset, folder: str, key:
     or an older folder after a newer one, leaves it unchanged. It is stored
     bucketed by ``key``: each step shuffles only the folder's own rows.
     """
-    try:
-        current = store.read(table_name)
-    except TableNotFound:
-        current = None
+    current, layout = merge_target(store, table_name, key)
     delivered = delivered_versions(source.lines(dataset, [folder]), dataset, key)
     merged = merge.upsert(current, delivered, key, dataset.columns)
-    return store.replace(table_name, merged, merged_layout(store, table_name, key))
+    return store.replace(table_name, merged, layout)
 
 
-def merged_layout(store: TableStore, table_name: str, key: str) -> tuple[str, int]:
-    """Buckets by ``key`` for a merged table: the table's own count once it
-    exists, so each upsert reads the stored rows without a shuffle."""
-    return store.bucketing(table_name) or (key, merge.bucket_count(store.spark))
+def merge_target(store: TableStore, table_name: str, key: str) -> tuple[DataFrame | None, tuple[str, int]]:
+    """A merged table's current rows (None before its first version) and its
+    bucket layout by ``key``: the table's own once it exists, so each upsert
+    reads the stored rows without a shuffle."""
+    commits = store.current(table_name)
+    current = store.read_commits(commits) if commits else None
+    layout = commits[0].bucketing if len(commits) == 1 else None
+    return current, layout or (key, merge.bucket_count(store.spark))
 
 
 def merged_view(store: TableStore, table_name: str, dataset: Dataset) -> DataFrame:

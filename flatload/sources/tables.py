@@ -110,11 +110,23 @@ class TableStore:
                 self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
         column, count = bucket_by or (None, None)
         commit = Commit(version, partition_value, path, df.schema, column, count)
-        record = self.spark.createDataFrame(
-            [(version, partition_value, path, df.schema.json(), column, count)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{name}/commits/{version}")
+        self._record(name, commit)
         return commit
 
+    def _record(self, name: str, commit: Commit) -> None:
+        """Write the one-row commit record, in one task and one file."""
+        def text(value):
+            return "CAST(NULL AS STRING)" if value is None else sql.text(value)
+
+        record = self.spark.range(0, 1, 1, 1).selectExpr(
+            f"{text(commit.version)} AS version",
+            f"{text(commit.partition_value)} AS partition_value",
+            f"{text(commit.path)} AS path",
+            f"{text(commit.schema.json())} AS schema",
+            f"{text(commit.bucket_column)} AS bucket_column",
+            f"CAST({commit.bucket_count if commit.bucket_count else 'NULL'} AS INT) AS bucket_count")
+        record.write.mode("errorifexists").json(f"{self.root}/{name}/commits/{commit.version}")
+
     # -- reading -----------------------------------------------------------
 
     def _commits(self, name: str) -> list[Commit]:
@@ -155,6 +167,10 @@ class TableStore:
         commits = self.current(name)
         if not commits:
             raise TableNotFound(name)
+        return self.read_commits(commits)
+
+    def read_commits(self, commits: list[Commit]) -> DataFrame:
+        """The rows of the given current commits (see :meth:`current`)."""
         if len(commits) == 1:
             return self.read_version(commits[0])
         schema = commits[-1].schema

@@ -31,8 +31,8 @@ from flatload.operators import merge
 from flatload.operators.conform import declared_columns
 from flatload.operators.parse import LOADABLE, with_string_record
 from flatload.operators.validate import with_reason
-from flatload.plans.loads import merged_layout
-from flatload.sources.tables import TableNotFound, TableStore
+from flatload.plans.loads import merge_target
+from flatload.sources.tables import TableStore
 
 LOADED = "loaded"
 REJECTED = "rejected"
@@ -106,12 +106,8 @@ def start_merge(spark: SparkSession, landing: str, dataset: Dataset, key: str,
                                     F.col("folder").alias(merge.FOLDER),
                                     strip_cr("line").alias(merge.LINE))
                         .filter(F.col(key).isNotNull() & (F.col(key) != "None")))
-            try:
-                current = store.read(table_name)
-            except TableNotFound:
-                current = None
-            store.replace(table_name, merge.upsert(current, versions, key, dataset.columns),
-                          merged_layout(store, table_name, key))
+            current, layout = merge_target(store, table_name, key)
+            store.replace(table_name, merge.upsert(current, versions, key, dataset.columns), layout)
             rejects = (checked.filter(F.col("reason").isNotNull())
                        .select(F.lit(dataset.name).alias("dataset"), "folder", "line", "reason"))
             store.replace_partition(f"{table_name}_rejected", rejects, f"batch-{batch_id:012d}")
