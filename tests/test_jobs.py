@@ -613,3 +613,34 @@ def test_merge_businesses_and_checkin_list_quality(spark, data_root, folder):
         quality.append((bid, len(visits), len(set(visits)), ascending,
                         min(visits) if visits else None, max(visits) if visits else None))
     assert norm(jobs.checkin_list_quality(spark, d).collect()) == norm(quality)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_approx_distinct_within_five_percent(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    merged = merged_businesses(d)
+    got = {r["column_name"]: r["approx_distinct"] for r in jobs.approx_distinct_per_column(spark, d).collect()}
+    cols = declared(d)["business"]
+    assert sorted(got) == sorted(cols)
+    for c in cols:
+        exact = len({b[c] for b in merged if b[c] is not None})
+        assert abs(got[c] - exact) <= 0.05 * exact, (c, got[c], exact)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_length_quantiles_within_rank_error(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    lengths = collections.defaultdict(list)
+    for f, _, reason, record in brute_lines(d, "review", "review.json"):
+        if reason is None and record.get("text") is not None:
+            lengths[f].append(len(record["text"]))
+    rows = {r["folder"]: r for r in jobs.approx_value_length_quantiles(spark, d).collect()}
+    assert sorted(rows) == sorted(lengths)
+    for f, values in lengths.items():
+        values.sort()
+        n = len(values)
+        r = rows[f]
+        assert (r["n"], r["max_len"]) == (n, values[-1])
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            first, last = values.index(v) + 1, n - values[::-1].index(v)
+            assert first <= q * n + 0.01 * n and last >= q * n - 0.01 * n, (f, q, v)
