@@ -644,3 +644,48 @@ def test_length_quantiles_within_rank_error(spark, data_root, folder):
         for q, v in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
             first, last = values.index(v) + 1, n - values[::-1].index(v)
             assert first <= q * n + 0.01 * n and last >= q * n - 0.01 * n, (f, q, v)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_load_folders_and_folder_partitions(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    files = (("review", "review.json", "review"), ("checkin", "checkin.json", "check_in"),
+             ("business", "business.json", "business"))
+    per = {ds: brute_lines(d, ds, fn) for ds, fn, _ in files}
+    bad = {f for ds in per for f, _, r, _ in per[ds] if r}
+    present = set.intersection(*({f for f, *_ in per[ds]} for ds in per))
+    clean = present - bad
+    expected = {t: sum(1 for f, *_ in per[ds] if f in clean) for ds, _, t in files}
+    got = {r["table_name"]: r["row_count"] for r in jobs.load_folders(spark, d).collect()}
+    assert got == expected
+
+    # every review folder in name order, then the first again; bad folders change nothing
+    cols = declared(d)["review"]
+    review_bad = {f for f, _, r, _ in per["review"] if r}
+    expected_rows = [(f, *(rec.get(c) for c in cols)) for f, _, _, rec in per["review"]
+                     if f not in review_bad]
+    table = jobs.replace_folder_partition(spark, d)
+    assert table.columns == ["folder", *cols]
+    assert norm(table.collect()) == norm(expected_rows)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_conform_to_schema(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    cols = declared(d)["checkin"]
+    rows = []
+    for f, _, value in parsed_lines(d, "checkin", "checkin.json"):
+        if value is None:
+            rows.append((f, *(None for _ in cols)))
+        elif isinstance(value, dict):
+            record = flat_record(value)
+            rows.append((f, *(record.get(c) for c in cols)))
+    undeclared = any(set(flat_record(v)) - set(cols)
+                     for _, _, v in parsed_lines(d, "checkin", "checkin.json") if isinstance(v, dict))
+    if undeclared:
+        with pytest.raises(Exception):
+            jobs.conform_to_schema(spark, d).collect()
+    else:
+        got = jobs.conform_to_schema(spark, d)
+        assert got.columns == ["folder", *cols]
+        assert norm(got.collect()) == norm(rows)
