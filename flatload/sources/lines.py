@@ -102,6 +102,13 @@ class LineTables:
         return spread(df)
 
 
+# Most pieces one scan partition is cut into when spreading a small input.
+# A scan partition holds at most spark.sql.files.maxPartitionBytes (128 MB by
+# default), so pieces stay around 4 MB or more and a huge cluster does not
+# get thousands of tiny tasks for a small file.
+MAX_PIECES_PER_SCAN_PARTITION = 32
+
+
 def spread(lines: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores.
 
@@ -112,6 +119,7 @@ def spread(lines: DataFrame) -> DataFrame:
     pile up in one task.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
+    scanned = lines.rdd.getNumPartitions()
+    if scanned >= cores:
         return lines
-    return lines.repartition(cores)
+    return lines.repartition(min(cores, max(1, scanned) * MAX_PIECES_PER_SCAN_PARTITION))
