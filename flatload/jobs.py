@@ -84,6 +84,12 @@ def validate_folder(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.validate_folder(source, datasets)
 
 
+def load_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per folder and dataset: lines, bad lines by reason, and whether it loads."""
+    source, datasets = open_tables(spark, tables_dir)
+    return audits.load_readiness(source, datasets)
+
+
 def undeclared_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flattened names in the data that no declared column matches."""
     source, datasets = open_tables(spark, tables_dir)

@@ -17,8 +17,8 @@ from flatload.datasets import Dataset
 from flatload.functions import pyvalues as pv
 from flatload.functions import sql
 from flatload.functions.records import is_blank, nesting_depth, object_entries
-from flatload.operators.parse import LOADABLE, with_string_record
-from flatload.operators.validate import bad_lines, with_reason
+from flatload.operators.parse import LOADABLE, SYNTAX_REASONS, with_string_record
+from flatload.operators.validate import UNDECLARED, bad_lines, with_reason
 from flatload.session import shared_dir
 from flatload.sources.lines import LineTables
 
@@ -36,6 +36,29 @@ def validate_folder(source: LineTables, datasets: Mapping[str, Dataset],
     return _union([bad_lines(source.lines(d, folders), d) for d in datasets.values()])
 
 
+def load_readiness(source: LineTables, datasets: Mapping[str, Dataset]) -> DataFrame:
+    """Per folder and dataset: lines, bad lines by reason, and whether it loads.
+
+    ``dataset, folder, lines, blank, malformed, not_object, undeclared_name,
+    loadable`` for every delivered canonical file; ``loadable`` is true when
+    the file has no bad line. Counting is combined map-side, so the result
+    is one small row per file however many lines are bad, where
+    :func:`validate_folder` lists each bad line.
+    """
+    reasons = (*SYNTAX_REASONS, UNDECLARED)
+    parts = []
+    for d in datasets.values():
+        checked = with_reason(source.lines(d), d)
+        parts.append(checked.groupBy("folder").agg(
+            F.count(F.lit(1)).alias("lines"),
+            *[F.sum((F.col("reason") == r).cast("long")).alias(r) for r in reasons])
+            .select(F.lit(d.name).alias("dataset"), "folder", "lines",
+                    *[F.coalesce(F.col(r), F.lit(0)).cast("long").alias(r) for r in reasons]))
+    out = _union(parts)
+    bad = sum((F.col(r) for r in reasons[1:]), F.col(reasons[0]))
+    return out.withColumn("loadable", bad == 0)
+
+
 def good_records(source: LineTables, dataset: Dataset) -> DataFrame:
     """``folder, line, record`` of the lines of a dataset's file that can be loaded."""
     checked = with_reason(source.lines(dataset), dataset)

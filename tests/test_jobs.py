@@ -656,3 +656,19 @@ def test_conform_to_schema(spark, data_root, folder):
         got = jobs.conform_to_schema(spark, d)
         assert got.columns == ["folder", *cols]
         assert norm(got.collect()) == norm(rows)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_load_readiness(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    reasons = ("blank", "malformed", "not_object", "undeclared_name")
+    per = collections.defaultdict(collections.Counter)
+    for ds, fn in (("review", "review.json"), ("checkin", "checkin.json"), ("business", "business.json")):
+        for f, _, reason, _ in brute_lines(d, ds, fn):
+            per[(ds, f)]["lines"] += 1
+            per[(ds, f)][reason] += 1
+    expected = [(ds, f, c["lines"], *(c[r] for r in reasons), sum(c[r] for r in reasons) == 0)
+                for (ds, f), c in per.items()]
+    got = jobs.load_readiness(spark, d)
+    assert got.columns == ["dataset", "folder", "lines", *reasons, "loadable"]
+    assert norm(got.collect()) == norm(expected)
