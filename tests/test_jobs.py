@@ -672,3 +672,17 @@ def test_load_readiness(spark, data_root, folder):
     got = jobs.load_readiness(spark, d)
     assert got.columns == ["dataset", "folder", "lines", *reasons, "loadable"]
     assert norm(got.collect()) == norm(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_load_businesses_earliest_folder(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    cols = declared(d)["business"]
+    lines = brute_lines(d, "business", "business.json")
+    first = min(f for f, *_ in lines)
+    assert not any(r for f, _, r, _ in lines if f == first)
+    expected = [tuple(rec.get(c) for c in cols) for f, _, _, rec in lines if f == first]
+    got = jobs.load_businesses(spark, d)
+    assert got.columns == cols and len(cols) == 109
+    assert all(t == "string" for _, t in got.dtypes)
+    assert norm(got.collect()) == norm(expected)
