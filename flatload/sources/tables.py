@@ -115,16 +115,12 @@ class TableStore:
 
     def _record(self, name: str, commit: Commit) -> None:
         """Write the one-row commit record, in one task and one file."""
-        def text(value):
-            return "CAST(NULL AS STRING)" if value is None else sql.text(value)
-
-        record = self.spark.range(0, 1, 1, 1).selectExpr(
-            f"{text(commit.version)} AS version",
-            f"{text(commit.partition_value)} AS partition_value",
-            f"{text(commit.path)} AS path",
-            f"{text(commit.schema.json())} AS schema",
-            f"{text(commit.bucket_column)} AS bucket_column",
-            f"CAST({commit.bucket_count if commit.bucket_count else 'NULL'} AS INT) AS bucket_count")
+        values = {"version": commit.version, "partition_value": commit.partition_value,
+                  "path": commit.path, "schema": commit.schema.json(),
+                  "bucket_column": commit.bucket_column}
+        record = self.spark.range(0, 1, 1, 1).select(
+            *[F.lit(v).cast("string").alias(k) for k, v in values.items()],
+            F.lit(commit.bucket_count).cast("int").alias("bucket_count"))
         record.write.mode("errorifexists").json(f"{self.root}/{name}/commits/{commit.version}")
 
     # -- reading -----------------------------------------------------------

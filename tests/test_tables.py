@@ -118,3 +118,13 @@ def test_merged_table_is_bucketed_and_upsert_reads_it_in_place(spark, scratch):
     assert len(got) == 20 and got["b3"] == "later" and got["b4"] == "d4"
     # the short-lived catalog entries are gone
     assert catalog_tables(spark) == tables_before
+
+
+def test_commit_record_keeps_unusual_column_names(spark, scratch):
+    store = TableStore(spark, f"file://{scratch}/wh-names")
+    name = "it's a\\b-c"
+    store.replace("t", spark.range(2).select(F.col("id").cast("string").alias(name)))
+    store.replace("u", spark.range(2).select(F.col("id").cast("string").alias(name)), (name, 4))
+    assert store.read("t").columns == [name]
+    assert store.read("u").columns == [name] and store.bucketing("u") == (name, 4)
+    assert sorted(r[0] for r in store.read("u").collect()) == ["0", "1"]
