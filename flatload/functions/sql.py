@@ -37,7 +37,3 @@ def struct_of(names: Sequence[str]) -> str:
     """``named_struct('a', a, 'b', b, ...)`` over the named columns."""
     return "named_struct(" + ", ".join(f"{text(n)}, {ident(n)}" for n in names) + ")"
 
-
-def fields(struct_column: str, names: Sequence[str]) -> list[str]:
-    """``s.name AS name`` for each name."""
-    return [f"{ident(struct_column)}.{ident(n)} AS {ident(n)}" for n in names]
