@@ -58,3 +58,36 @@ def test_one_row_per_line_whatever_the_partitioning(spark, objs):
         if status in (pv.OBJECT, pv.NULL):
             expected[(ln, tuple(sorted(flat_record(parsed).items())))] += 1
     assert one == expected
+
+
+FOLDERS = ["2026-01", "2026-02", "2026-03"]
+VERSION_LINES = st.lists(
+    st.tuples(st.sampled_from(FOLDERS), st.sampled_from(["a", "b", "c"]), st.sampled_from(["x", "y", "z"])),
+    min_size=1, max_size=12)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(VERSION_LINES, st.lists(st.sampled_from(FOLDERS), min_size=1, max_size=4))
+def test_upserts_in_any_order_equal_the_one_pass_merge(spark, tmp_path_factory, rows, order):
+    from flatload.datasets import Dataset
+    from flatload.plans import loads
+    from flatload.sources.lines import LineTables
+    from flatload.sources.tables import TableStore
+
+    checkin = Dataset("checkin", "checkin.json", "check_in", ("business_id", "date"))
+    lines = [(f, "checkin.json", json.dumps({"business_id": b, "date": d})) for f, b, d in rows]
+    source = LineTables({"checkin": spark.createDataFrame(
+        lines, "folder string, file_name string, line string")})
+    store = TableStore(spark, f"file://{tmp_path_factory.mktemp('upserts')}")
+    for folder in order:
+        loads.merge_folder(store, source, checkin, folder, "business_id", "latest")
+    got = sorted(tuple(r) for r in loads.merged_view(store, "latest", checkin).collect())
+    best = {}
+    for f, _, line in lines:
+        if f in order:
+            key = json.loads(line)["business_id"]
+            if key not in best or (f, line) > best[key][0]:
+                best[key] = ((f, line), json.loads(line)["date"])
+    assert got == sorted((k, v[1]) for k, v in best.items())
+    one_pass = loads.merge_all(source, checkin, "business_id", sorted(set(order)))
+    assert sorted(tuple(r) for r in one_pass.collect()) == got
