@@ -118,8 +118,13 @@ def spread(lines: DataFrame) -> DataFrame:
     round-robin spread keeps duplicate lines apart, so a hot line cannot
     pile up in one task.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    scanned = lines.rdd.getNumPartitions()
+    target = spread_target(lines.rdd.getNumPartitions(),
+                           lines.sparkSession.sparkContext.defaultParallelism)
+    return lines if target is None else lines.repartition(target)
+
+
+def spread_target(scanned: int, cores: int) -> int | None:
+    """Partitions to spread ``scanned`` scan partitions over, or None to keep them."""
     if scanned >= cores:
-        return lines
-    return lines.repartition(min(cores, max(1, scanned) * MAX_PIECES_PER_SCAN_PARTITION))
+        return None
+    return min(cores, max(1, scanned) * MAX_PIECES_PER_SCAN_PARTITION)

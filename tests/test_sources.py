@@ -55,3 +55,14 @@ def test_load_from_delivery_files(spark, scratch):
     store = TableStore(spark, f"file://{scratch}/wh")
     loads.load_table(store, DeliveryFiles(spark, base), REVIEW, ["2026-02"])
     assert [tuple(r) for r in store.read("review").collect()] == [("r3", "1e-05")]
+
+
+def test_spread_target_fills_cores_without_tiny_tasks():
+    from flatload.sources.lines import spread_target
+
+    assert spread_target(1, 8) == 8
+    assert spread_target(0, 8) == 8
+    assert spread_target(8, 8) is None and spread_target(500, 8) is None
+    # a 1000-executor cluster: a small file is cut into at most 32 pieces per scan split
+    assert spread_target(3, 8000) == 96
+    assert spread_target(300, 8000) == 8000
