@@ -160,19 +160,19 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     matches = settle(family.matches(), "long-matches")
 
     found = suffixes.join(matches, ["common", "stretch"])
-    whole = found.where("n > 1").select("doc", "first", "last")
+    whole = settle(found.where("n > 1").select("doc", "first", "last"), "whole-stretches")
     # of a stretch that occurs once, the windows it shares with other stretches of its group
     unlike = found.where("kinds > 1").groupBy("common", "stretch", "n").agg(F.min(F.struct("doc", "first", "last")).alias("at"))
     unlike = settle(unlike.select("common", "stretch", "n", "at.*"), "unlike-stretches")
     wanted = unlike.groupBy("doc").agg(F.collect_list(F.struct("stretch", "common", "first", "last")).alias("wanted"))
     windows = settle(texts.join(wanted, "doc").select("text", "wanted").mapInArrow(_windows(length), "stretch long, place short, window long"), "windows")
-    twice = windows.groupBy("window").count().where("count > 1").select("window")
+    twice = settle(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
     shared = windows.join(twice, "window").select("stretch", "place")
     some = unlike.where("n = 1").join(shared, "stretch").groupBy("doc", "first").agg(F.sort_array(F.collect_list("place")).alias("places"))
     # runs of neighbouring places are one span
     ends = lambda step: F.filter("places", lambda p, i: F.coalesce(F.get("places", i + step) != p + step, F.lit(True)))
     some = some.select("doc", "first", F.explode(F.arrays_zip(ends(-1).alias("a"), ends(1).alias("b"))).alias("run"))
-    return whole.unionAll(some.selectExpr("doc", "first + run.a", "first + run.b"))
+    return whole.unionAll(settle(some.selectExpr("doc", "first + run.a", "first + run.b"), "shared-windows"))
 
 
 def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400, batches: int = BATCHES) -> DataFrame:
