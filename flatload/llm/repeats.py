@@ -162,7 +162,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = suffixes.join(matches, ["common", "stretch"])
     whole = settle(found.where("n > 1").select("doc", "first", "last"), "whole-stretches")
     # of a stretch that occurs once, the windows it shares with other stretches of its group
-    unlike = found.where("kinds > 1").groupBy("common", "stretch", "n").agg(F.min(F.struct("doc", "first", "last")).alias("at"))
+    places = suffixes.groupBy("common", "stretch").agg(F.min(F.struct("doc", "first", "last")).alias("at"))
+    unlike = places.join(matches.where("kinds > 1"), ["common", "stretch"])
     unlike = settle(unlike.select("common", "stretch", "n", "at.*"), "unlike-stretches")
     wanted = unlike.groupBy("doc").agg(F.collect_list(F.struct("stretch", "common", "first", "last")).alias("wanted"))
     windows = settle(texts.join(wanted, "doc").select("text", "wanted").mapInArrow(_windows(length), "stretch long, place short, window long"), "windows")
