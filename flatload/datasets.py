@@ -16,10 +16,6 @@ from pyspark.sql import types as T
 
 from flatload.functions import sql
 
-# A declaration is configuration, not data: refuse anything larger than this
-# many columns in total rather than pull an unbounded table to the driver.
-MAX_DECLARED_COLUMNS = 10_000
-
 REVIEW = "review"
 CHECKIN = "checkin"
 BUSINESS = "business"
@@ -45,11 +41,7 @@ class Dataset:
 
 def read_declared(declared: DataFrame) -> dict[str, Dataset]:
     """Build the dataset map from a declared-columns table, in declared order."""
-    rows = (declared.select("dataset", "file_name", "table_name", "position", "column_name")
-            .limit(MAX_DECLARED_COLUMNS + 1)
-            .collect())
-    if len(rows) > MAX_DECLARED_COLUMNS:
-        raise ValueError(f"more than {MAX_DECLARED_COLUMNS} declared columns")
+    rows = declared.select("dataset", "file_name", "table_name", "position", "column_name").collect()
     grouped: dict[str, list] = {}
     for row in rows:
         grouped.setdefault(row["dataset"], []).append(row)

@@ -22,7 +22,7 @@ from __future__ import annotations
 import ast
 import functools
 import json
-import re
+import sys
 
 # Line statuses. The first three are the reasons a line cannot be loaded.
 BLANK = "blank"
@@ -40,8 +40,10 @@ KIND_FLOAT = "float"
 KIND_BOOLEAN = "boolean"
 KIND_NULL = "null"
 
-# A JSON escape in the surrogate range, \uD800 to \uDFFF.
-_SURROGATE_ESCAPE = re.compile(r"\\u[dD][89abcdefABCDEF]")
+# Data decides how long numbers are and how deeply objects nest: lift the
+# interpreter's guards, which would turn such lines into errors.
+sys.set_int_max_str_digits(0)
+sys.setrecursionlimit(max(sys.getrecursionlimit(), 100_000))
 
 
 def parse_line(text: str | None) -> tuple[str, dict | None]:
@@ -95,13 +97,6 @@ def _child_object(value, expand_literals: bool) -> dict | None:
     return None
 
 
-def child_name(prefix, key) -> str:
-    """Name of a child: ``prefix_key``, or the key alone under an empty prefix."""
-    if prefix == "":
-        return key if isinstance(key, str) else f"{key}"
-    return f"{prefix}_{key}"
-
-
 def flatten_into(out: dict, obj: dict, prefix: str = "", expand_literals: bool = True) -> dict:
     """Flatten ``obj`` into ``out`` under ``prefix``; later names win in place."""
     for key, value in obj.items():
@@ -208,11 +203,6 @@ def entries(obj: dict) -> list[tuple]:
     return out
 
 
-def needs_text_repair(line: str) -> bool:
-    """Whether a line may decode to lone surrogates, which UTF-8 cannot hold."""
-    return _SURROGATE_ESCAPE.search(line) is not None
-
-
 def repair_text(text: str | None) -> str | None:
     """Replace lone surrogates by U+FFFD so the text can be stored as UTF-8."""
     if text is None:

@@ -57,8 +57,12 @@ _PA_ENTRY = pa.struct([
 _BLANK_PATTERN = r"(?U)^[\s\x1c-\x1f]*$"
 
 
-def _repair_pairs(pairs: list[tuple[str, str]]) -> list[tuple[str, str]]:
-    return [(pv.repair_text(k), pv.repair_text(v)) for k, v in pairs]
+def _texts(values: list[str | None]) -> pa.Array:
+    """Strings as Arrow text; only if some can't be stored as UTF-8 are they repaired."""
+    try:
+        return pa.array(values, pa.string())
+    except UnicodeEncodeError:
+        return pa.array([pv.repair_text(v) for v in values], pa.string())
 
 
 def _status_array(statuses: list[str]) -> pa.Array:
@@ -82,9 +86,20 @@ class _MapBuilder:
         self.offsets.append(len(self.keys))
 
     def finish(self) -> pa.Array:
-        return pa.MapArray.from_arrays(
-            pa.array(self.offsets, pa.int32()), pa.array(self.keys, pa.string()),
-            pa.array(self.values, pa.string()), mask=pa.array(self.nulls, pa.bool_()))
+        try:
+            keys = pa.array(self.keys, pa.string())
+        except UnicodeEncodeError:
+            return self._repaired().finish()
+        return pa.MapArray.from_arrays(pa.array(self.offsets, pa.int32()), keys,
+                                       _texts(self.values), mask=pa.array(self.nulls, pa.bool_()))
+
+    def _repaired(self) -> "_MapBuilder":
+        """The same maps with storable names; of names that become equal the later value stays."""
+        out = _MapBuilder()
+        for null, start, end in zip(self.nulls, self.offsets, self.offsets[1:]):
+            pairs = {pv.repair_text(k): v for k, v in zip(self.keys[start:end], self.values[start:end])}
+            out.add(None if null else list(pairs.items()))
+        return out
 
 
 def _lists(offsets: list[int], nulls: list[bool], values: pa.Array) -> pa.Array:
@@ -100,8 +115,7 @@ def _records(lines: pa.Array, expand_literals: bool) -> pa.Array:
         if obj is None:
             maps.add(None)
             continue
-        pairs = pv.string_record(obj, "", expand_literals)
-        maps.add(_repair_pairs(pairs) if pv.needs_text_repair(line) else pairs)
+        maps.add(pv.string_record(obj, "", expand_literals))
     return pa.StructArray.from_arrays([_status_array(statuses), maps.finish()],
                                       names=["status", "record"])
 
@@ -114,8 +128,7 @@ def _member_records(lines: pa.Array, key: str, prefix: str) -> pa.Array:
         if obj is None:
             maps.add(None)
             continue
-        pairs = pv.member_record(obj, key, prefix)
-        maps.add(_repair_pairs(pairs) if pv.needs_text_repair(line) else pairs)
+        maps.add(pv.member_record(obj, key, prefix))
     return pa.StructArray.from_arrays([_status_array(statuses), maps.finish()],
                                       names=["status", "record"])
 
@@ -130,13 +143,10 @@ def _entries(lines: pa.Array, paths: tuple[tuple[str, ...], ...]) -> pa.Array:
         statuses.append(status)
         outer_nulls.append(obj is None)
         if obj is not None:
-            repair = pv.needs_text_repair(line)
             for path in paths:
                 node = pv.object_at(obj, path)
                 inner_nulls.append(node is None)
                 for key, kind, text, lit, size in pv.entries(node) if node is not None else ():
-                    if repair:
-                        key, text = pv.repair_text(key), pv.repair_text(text)
                     columns[0].append(key)
                     columns[1].append(kind)
                     columns[2].append(text)
@@ -145,8 +155,8 @@ def _entries(lines: pa.Array, paths: tuple[tuple[str, ...], ...]) -> pa.Array:
                 inner_offsets.append(len(columns[0]))
         outer_offsets.append(len(inner_nulls))
     values = pa.StructArray.from_arrays(
-        [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()),
-         pa.array(columns[2], pa.string()), pa.array(columns[3], pa.bool_()),
+        [_texts(columns[0]), pa.array(columns[1], pa.string()),
+         _texts(columns[2]), pa.array(columns[3], pa.bool_()),
          pa.array(columns[4], pa.int32())],
         fields=list(_PA_ENTRY))
     levels = _lists(outer_offsets, outer_nulls, _lists(inner_offsets, inner_nulls, values))

@@ -29,10 +29,6 @@ from flatload.sources.tables import TableStore
 LINE_TABLES = {REVIEW: "review_lines", CHECKIN: "checkin_lines", BUSINESS: "business_lines"}
 KEYS = {REVIEW: "review_id", CHECKIN: "business_id", BUSINESS: "business_id"}
 
-# Delivery folders are few (one per month); refuse to list absurdly many.
-MAX_FOLDERS = 100_000
-
-
 def open_tables(spark: SparkSession, tables_dir: str) -> tuple[LineTables, dict[str, Dataset]]:
     """The line tables and the dataset declarations of ``tables_dir``."""
     ensure_importable(spark)
@@ -49,10 +45,7 @@ def new_warehouse(spark: SparkSession) -> TableStore:
 
 def delivered_folders(source: LineTables, dataset: Dataset) -> list[str]:
     """Names of the folders that hold ``dataset``'s file, in name order."""
-    rows = (source.lines(dataset).select("folder").distinct()
-            .orderBy("folder").limit(MAX_FOLDERS + 1).collect())
-    if len(rows) > MAX_FOLDERS:
-        raise ValueError("too many delivery folders")
+    rows = source.lines(dataset).select("folder").distinct().orderBy("folder").collect()
     return [r["folder"] for r in rows]
 
 
@@ -64,8 +57,7 @@ def clean_folders(source: LineTables, datasets: dict[str, Dataset], names: Seque
         folders = source.lines(d).select("folder").distinct()
         present = folders if present is None else present.join(folders, "folder")
     bad = audits.validate_folder(source, chosen).select("folder").distinct()
-    rows = (present.join(bad, "folder", "left_anti").orderBy("folder")
-            .limit(MAX_FOLDERS + 1).collect())
+    rows = present.join(bad, "folder", "left_anti").orderBy("folder").collect()
     return [r["folder"] for r in rows]
 
 

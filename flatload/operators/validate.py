@@ -18,6 +18,10 @@ from flatload.operators.parse import SYNTAX_REASONS, fail_unless, with_string_re
 UNDECLARED = "undeclared_name"
 
 
+# How the message of a run that met a bad line begins.
+BAD_LINE = "bad line in"
+
+
 def undeclared_names(record: Column, dataset: Dataset) -> Column:
     """The record's names that the dataset does not declare, in record order."""
     return F.array_except(F.map_keys(record), dataset.declared_array())
@@ -43,7 +47,7 @@ def require_good(checked: DataFrame, dataset: Dataset) -> DataFrame:
     Used inside a write, so a bad line stops the job before anything is
     committed and the target keeps its previous rows.
     """
-    message = F.concat(F.lit(f"bad line in {dataset.file_name} of folder "),
+    message = F.concat(F.lit(f"{BAD_LINE} {dataset.file_name} of folder "),
                        F.coalesce(F.col("folder"), F.lit("?")), F.lit(": "),
                        F.col("reason"))
     return checked.filter(fail_unless(F.col("reason").isNull(), message))

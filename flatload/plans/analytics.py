@@ -24,8 +24,8 @@ from flatload.operators import merge
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 PLAIN_INTEGER = r"^-?[0-9]+\z"
 PLAIN_DIGITS = r"^[0-9]+\z"
-WALL_CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-WALL_CLOCK_ZULU = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
+WALL_CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+WALL_CLOCK_ZULU = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]Z\z"
 HOURS_RANGE = r"^([0-9]+):([0-9]+)-([0-9]+):([0-9]+)\z"
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
@@ -127,7 +127,7 @@ def business_hours(businesses: DataFrame, days: Sequence[str] = WEEKDAYS) -> Dat
 def business_categories(businesses: DataFrame) -> DataFrame:
     """``business_id, category``: distinct trimmed items of each category list."""
     items = F.transform(F.split(F.col("categories"), ","),
-                        lambda s: F.regexp_replace(s, r"^\s+|\s+$", ""))
+                        lambda s: F.regexp_replace(s, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", ""))
     kept = F.array_distinct(F.filter(items, lambda s: s != ""))
     return (businesses.filter(F.col("categories").isNotNull() & (F.col("categories") != "None"))
             .select("business_id", F.explode(kept).alias("category")))

@@ -19,7 +19,6 @@ from flatload.functions import sql
 from flatload.functions.records import is_blank, nesting_depth, object_entries
 from flatload.operators.parse import LOADABLE, SYNTAX_REASONS, with_string_record
 from flatload.operators.validate import UNDECLARED, bad_lines, with_reason
-from flatload.session import shared_dir
 from flatload.sources.lines import LineTables
 
 
@@ -159,39 +158,16 @@ HAVING count(*) > 1
 """
 
 
-# Most fingerprints of repeated lines that are broadcast to filter the lines
-# (8 bytes each, so at most 128 MB); beyond it the lines are grouped directly.
-MAX_BROADCAST_FINGERPRINTS = 16_000_000
-
-
-def duplicate_lines(source: LineTables, dataset_names: Sequence[str],
-                    max_broadcast: int = MAX_BROADCAST_FINGERPRINTS) -> DataFrame:
+def duplicate_lines(source: LineTables, dataset_names: Sequence[str]) -> DataFrame:
     """``dataset, folder, file_name, line, copies`` for lines repeated in a file.
 
-    Grouping on the full text would shuffle every line. Instead a first
-    aggregation counts a 64-bit fingerprint of ``dataset, folder, file_name,
-    line``, so only fingerprints cross the network; the fingerprints seen
-    more than once are written to the shared checkpoint folder, and, when
-    their number is within ``max_broadcast``, broadcast to keep just the
-    lines that may repeat. Those are grouped on their exact text, so a
-    fingerprint collision can only add candidates, never change a count.
+    One aggregation on the exact text; each task adds up its own copies before
+    the shuffle, so a line repeated very often stays one row per task.
     """
     key = ["dataset", "folder", "file_name", "line"]
-    parts = [source.all_lines(n).select(F.lit(n).alias("dataset"), "folder", "file_name", "line")
-             for n in dataset_names]
-    lines = _union(parts)
-    fingerprint = F.xxhash64(*key).alias("_fp")
-    candidates = lines
-    if max_broadcast > 0:
-        shared_dir(lines.sparkSession)
-        repeated = (lines.select(fingerprint).groupBy("_fp").count()
-                    .filter(F.col("count") > 1).select("_fp").checkpoint(eager=True))
-        if repeated.count() <= max_broadcast:
-            candidates = (lines.select(*key, fingerprint)
-                          .join(F.broadcast(repeated), "_fp", "left_semi").select(*key))
-    return (candidates.groupBy(*key)
-            .agg(F.count(F.lit(1)).alias("copies"))
-            .filter(F.col("copies") > 1))
+    lines = _union([source.all_lines(n).select(F.lit(n).alias("dataset"), "folder", "file_name", "line")
+                    for n in dataset_names])
+    return lines.groupBy(*key).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 
 # The same result in SQL over the line tables registered as views.
@@ -234,8 +210,11 @@ def repeated_review_ids(source: LineTables, dataset: Dataset, key: str = "review
             .select("folder", F.col("record").getItem(key).alias(key),
                     _record_version(F.col("record")).alias("version"))
             .filter(F.col(key).isNotNull()))
-    return (rows.groupBy(key)
-            .agg(F.count(F.lit(1)).alias("lines"),
+    # one row per id, folder and version digest first: texts never cross the network
+    counted = (rows.withColumn("version", F.sha2("version", 256))
+               .groupBy(key, "folder", "version").agg(F.count(F.lit(1)).alias("n")))
+    return (counted.groupBy(key)
+            .agg(F.sum("n").alias("lines"),
                  F.count_distinct("version").alias("versions"),
                  F.count_distinct("folder").alias("folders"))
             .filter(F.col("lines") > 1))

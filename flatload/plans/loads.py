@@ -21,7 +21,7 @@ from flatload.functions.records import strip_cr
 from flatload.operators import merge
 from flatload.functions import sql
 from flatload.operators.conform import project_declared
-from flatload.operators.validate import require_good, with_reason
+from flatload.operators.validate import BAD_LINE, require_good, with_reason
 from flatload.sources.tables import Commit, TableStore, row_counts
 
 REJECTED = "rejected"
@@ -53,7 +53,12 @@ def load_folder(store: TableStore, source, datasets: Mapping[str, Dataset],
 
     Returns ``table_name, row_count`` read back from the tables. A bad line
     in any file fails the run; that file's table keeps its previous rows.
+    A folder that lacks a file, or has no line in it, fails before any
+    table changes: a mistyped name must not empty them.
     """
+    missing = [d.file_name for d in datasets.values() if source.lines(d, [folder]).isEmpty()]
+    if missing:
+        raise FileNotFoundError(f"folder {folder!r} lacks {', '.join(missing)}")
     return load_folders(store, source, datasets, [folder])
 
 
@@ -136,7 +141,9 @@ def load_partitions(store: TableStore, source, dataset: Dataset, folders: Iterab
         try:
             load_folder_partition(store, source, dataset, folder, table_name)
             outcome.append((folder, None))
-        except Exception as exc:  # a bad file fails only its own step
+        except Exception as exc:
+            if BAD_LINE not in str(exc):
+                raise  # only a bad line is a fault of the folder alone
             outcome.append((folder, str(exc).splitlines()[0][:200]))
     return outcome
 
@@ -161,10 +168,11 @@ def merge_folder(store: TableStore, source, dataset: Dataset, folder: str, key:
     or an older folder after a newer one, leaves it unchanged. It is stored
     bucketed by ``key``: each step shuffles only the folder's own rows.
     """
+    before = store.latest_version(table_name)
     current, layout = merge_target(store, table_name, key)
     delivered = delivered_versions(source.lines(dataset, [folder]), dataset, key)
     merged = merge.upsert(current, delivered, key, dataset.columns)
-    return store.replace(table_name, merged, layout)
+    return store.replace(table_name, merged, layout, based_on=before)
 
 
 def merge_target(store: TableStore, table_name: str, key: str) -> tuple[DataFrame | None, tuple[str, int]]:

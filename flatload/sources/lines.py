@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -48,6 +48,15 @@ def _folder_glob(folders: Iterable[str] | None) -> str:
     return names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
 
 
+def file_folder() -> Column:
+    """The name of the folder that holds the file being read.
+
+    Spark gives the path as a URI; a plus sign in it is a plus sign.
+    """
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1)
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 class DeliveryFiles:
     """Delivery folders under one base URI, each holding one file per dataset."""
 
@@ -67,9 +76,8 @@ class DeliveryFiles:
             raw = self.spark.read.option("lineSep", "\n").text(pattern)
         except AnalysisException:
             return self.spark.createDataFrame([], "folder string, file_name string, line string")
-        path = F.col("_metadata.file_path")
         return spread(raw.select(
-            F.regexp_extract(path, r"([^/]+)/[^/]+$", 1).alias("folder"),
+            file_folder().alias("folder"),
             F.lit(dataset.file_name).alias("file_name"),
             F.col("value").alias("line"),
         ))
@@ -102,29 +110,13 @@ class LineTables:
         return spread(df)
 
 
-# Most pieces one scan partition is cut into when spreading a small input.
-# A scan partition holds at most spark.sql.files.maxPartitionBytes (128 MB by
-# default), so pieces stay around 4 MB or more and a huge cluster does not
-# get thousands of tiny tasks for a small file.
-MAX_PIECES_PER_SCAN_PARTITION = 32
+# Setting: round-robin the scanned lines over this many partitions before
+# parsing. Useful when a small input comes as one large row group and would be
+# parsed on a single core; unset, lines are parsed where they are read.
+SPREAD_SETTING = "flatload.scan.partitions"
 
 
 def spread(lines: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parsing is CPU-bound Python work per line, so a small input held in one
-    large row group would otherwise run on a single core. A big input is
-    already split into many partitions by the scan and is left alone. The
-    round-robin spread keeps duplicate lines apart, so a hot line cannot
-    pile up in one task.
-    """
-    target = spread_target(lines.rdd.getNumPartitions(),
-                           lines.sparkSession.sparkContext.defaultParallelism)
-    return lines if target is None else lines.repartition(target)
-
-
-def spread_target(scanned: int, cores: int) -> int | None:
-    """Partitions to spread ``scanned`` scan partitions over, or None to keep them."""
-    if scanned >= cores:
-        return None
-    return min(cores, max(1, scanned) * MAX_PIECES_PER_SCAN_PARTITION)
+    """The lines over as many partitions as the setting asks for, if it is set."""
+    wanted = lines.sparkSession.conf.get(SPREAD_SETTING, None)
+    return lines.repartition(int(wanted)) if wanted else lines

@@ -27,7 +27,6 @@ an operator's decision, not something a load does on its own.
 from __future__ import annotations
 
 import json
-import time
 import uuid
 from dataclasses import dataclass
 
@@ -46,6 +45,10 @@ class TableNotFound(LookupError):
     """Raised when a table has no committed version yet."""
 
 
+class TableChanged(RuntimeError):
+    """Raised when a table changed after a write had read it."""
+
+
 @dataclass(frozen=True)
 class Commit:
     version: str
@@ -63,10 +66,6 @@ class Commit:
         return self.bucket_column, self.bucket_count
 
 
-def _new_version() -> str:
-    return f"{time.time_ns() // 1_000_000:013d}-{uuid.uuid4().hex[:12]}"
-
-
 def _entry_name(purpose: str) -> str:
     return f"flatload_{purpose}_{uuid.uuid4().hex}"
 
@@ -82,22 +81,28 @@ class TableStore:
     # -- writing -----------------------------------------------------------
 
     def replace(self, name: str, df: DataFrame,
-                bucket_by: tuple[str, int] | None = None) -> Commit:
+                bucket_by: tuple[str, int] | None = None, based_on: str | None = None) -> Commit:
         """Replace all rows of ``name`` with ``df``; create the table if missing.
 
+        ``based_on`` is the ``latest_version`` that ``df`` was computed from: if
+        another write has ended since, this one fails instead of undoing it.
+
         With ``bucket_by=(column, count)`` the new version is stored in
         ``count`` buckets by a hash of ``column``.
         """
-        return self._write(name, df, None, bucket_by)
+        return self._write(name, df, None, bucket_by, based_on)
 
     def replace_partition(self, name: str, df: DataFrame, partition_value: str) -> Commit:
         """Replace only the rows of one partition, leaving the others as they are."""
         return self._write(name, df, partition_value)
 
+    def latest_version(self, name: str) -> str:
+        """The newest version of any part of the table; empty before the first."""
+        return max((c.version for c in self._commits(name)), default="")
+
     def _write(self, name: str, df: DataFrame, partition_value: str | None,
-               bucket_by: tuple[str, int] | None = None) -> Commit:
-        version = _new_version()
-        path = f"{self.root}/{name}/versions/{version}"
+               bucket_by: tuple[str, int] | None = None, based_on: str | None = None) -> Commit:
+        path = f"{self.root}/{name}/versions/{uuid.uuid4().hex}"
         writer = df.write.format(self.fmt).mode("errorifexists")
         if bucket_by is None:
             writer.save(path)
@@ -109,6 +114,11 @@ class TableStore:
             finally:
                 self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
         column, count = bucket_by or (None, None)
+        # numbered once the rows are written: the write that ends last is the newest
+        latest = self.latest_version(name)
+        if based_on is not None and latest != based_on:
+            raise TableChanged(f"{name} changed while a version based on {based_on!r} was written")
+        version = f"{int(latest.split('-')[0] or 0) + 1:013d}-{uuid.uuid4().hex[:12]}"
         commit = Commit(version, partition_value, path, df.schema, column, count)
         self._record(name, commit)
         return commit
@@ -126,9 +136,12 @@ class TableStore:
     # -- reading -----------------------------------------------------------
 
     def _commits(self, name: str) -> list[Commit]:
+        """The newest commit of every partition and of the table as a whole."""
         pattern = f"{self.root}/{name}/commits/*"
         try:
-            rows = self.spark.read.schema(_COMMIT_SCHEMA).json(pattern).collect()
+            records = self.spark.read.schema(_COMMIT_SCHEMA).json(pattern)
+            newest = F.max_by(F.struct(*records.columns), "version").alias("newest")
+            rows = records.groupBy("partition_value").agg(newest).select("newest.*").collect()
         except AnalysisException:
             return []
         return [Commit(r["version"], r["partition_value"], r["path"],
@@ -200,11 +213,6 @@ class TableStore:
         return df
 
 
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """An empty DataFrame with the given columns."""
-    return spark.createDataFrame([], schema)
-
-
 def row_counts(store: TableStore, names: list[str]) -> DataFrame:
     """``table_name, row_count`` of each table, read back after a run."""
     parts = [store.read(n).select(F.lit(n).alias("table_name")).groupBy("table_name")

@@ -32,6 +32,7 @@ from flatload.operators.conform import declared_columns
 from flatload.operators.parse import LOADABLE, with_string_record
 from flatload.operators.validate import with_reason
 from flatload.plans.loads import merge_target
+from flatload.sources.lines import file_folder
 from flatload.sources.tables import TableStore
 
 LOADED = "loaded"
@@ -41,12 +42,13 @@ REJECTED = "rejected"
 def stream_lines(spark: SparkSession, landing: str, dataset: Dataset,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming lines DataFrame (``folder, file_name, line``) of arriving files."""
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+    # by default the source ignores files dated a week before the newest one
+    reader = (spark.readStream.format("text").option("lineSep", "\n")
+              .option("maxFileAge", "36500d"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.load(f"{landing.rstrip('/')}/*/{dataset.file_name}")
-    path = F.col("_metadata.file_path")
-    return raw.select(F.regexp_extract(path, r"([^/]+)/[^/]+$", 1).alias("folder"),
+    return raw.select(file_folder().alias("folder"),
                       F.lit(dataset.file_name).alias("file_name"),
                       F.col("value").alias("line"))
 
@@ -106,8 +108,9 @@ def start_merge(spark: SparkSession, landing: str, dataset: Dataset, key: str,
                                     F.col("folder").alias(merge.FOLDER),
                                     strip_cr("line").alias(merge.LINE))
                         .filter(F.col(key).isNotNull() & (F.col(key) != "None")))
+            before = store.latest_version(table_name)
             current, layout = merge_target(store, table_name, key)
-            store.replace(table_name, merge.upsert(current, versions, key, dataset.columns), layout)
+            store.replace(table_name, merge.upsert(current, versions, key, dataset.columns), layout, based_on=before)
             rejects = (checked.filter(F.col("reason").isNotNull())
                        .select(F.lit(dataset.name).alias("dataset"), "folder", "line", "reason"))
             store.replace_partition(f"{table_name}_rejected", rejects, f"batch-{batch_id:012d}")

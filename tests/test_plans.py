@@ -66,7 +66,7 @@ def test_top_reviewed_counts_map_side(spark):
     assert [r["rank"] for r in rows] == [1, 2, 3]
 
 
-def test_duplicate_lines_filters_by_fingerprint_and_stays_exact(spark):
+def test_duplicate_lines_combines_copies_before_the_shuffle(spark):
     from collections import Counter
 
     from flatload.plans import audits
@@ -80,8 +80,6 @@ def test_duplicate_lines_filters_by_fingerprint_and_stays_exact(spark):
     df = spark.createDataFrame(raw, "folder string, file_name string, line string")
     source = LineTables({"review": df})
     expected = sorted(("review", f, n, line, c) for (f, n, line), c in Counter(raw).items() if c > 1)
-    filtered = audits.duplicate_lines(source, ["review"])
-    direct = audits.duplicate_lines(source, ["review"], max_broadcast=0)
-    assert sorted(tuple(r) for r in filtered.collect()) == expected
-    assert sorted(tuple(r) for r in direct.collect()) == expected
-    assert "BroadcastHashJoin LeftSemi" in explain(spark, filtered, "dup_plan")
+    found = audits.duplicate_lines(source, ["review"])
+    assert sorted(tuple(r) for r in found.collect()) == expected
+    assert "partial_count" in explain(spark, found, "dup_plan")

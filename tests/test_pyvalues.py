@@ -103,6 +103,5 @@ def test_entries_kinds():
 
 def test_lone_surrogate_is_repaired():
     line = '{"a":"x\\ud800y"}'
-    assert pv.needs_text_repair(line)
     _, obj = pv.parse_line(line)
     assert pv.repair_text(obj["a"]) == "x\ufffdy"

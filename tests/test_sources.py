@@ -57,12 +57,22 @@ def test_load_from_delivery_files(spark, scratch):
     assert [tuple(r) for r in store.read("review").collect()] == [("r3", "1e-05")]
 
 
-def test_spread_target_fills_cores_without_tiny_tasks():
-    from flatload.sources.lines import spread_target
-
-    assert spread_target(1, 8) == 8
-    assert spread_target(0, 8) == 8
-    assert spread_target(8, 8) is None and spread_target(500, 8) is None
-    # a 1000-executor cluster: a small file is cut into at most 32 pieces per scan split
-    assert spread_target(3, 8000) == 96
-    assert spread_target(300, 8000) == 8000
+def test_lines_are_spread_only_on_request(spark):
+    from flatload.sources.lines import SPREAD_SETTING, spread
+
+    lines = spark.range(10, numPartitions=1)
+    assert spread(lines).rdd.getNumPartitions() == 1
+    spark.conf.set(SPREAD_SETTING, "5")
+    try:
+        assert spread(lines).rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset(SPREAD_SETTING)
+
+
+def test_folder_names_come_back_as_written(spark, scratch):
+    for name in ("2026 02", "a+b", "50%"):
+        os.makedirs(f"{scratch}/in/{name}")
+        with open(f"{scratch}/in/{name}/review.json", "w") as f:
+            f.write("{}\n")
+    rows = DeliveryFiles(spark, f"{scratch}/in").lines(REVIEW).collect()
+    assert sorted(r["folder"] for r in rows) == ["2026 02", "50%", "a+b"]

@@ -9,7 +9,7 @@ from flatload.datasets import Dataset
 from flatload.operators import merge
 from flatload.plans import loads
 from flatload.sources.lines import LineTables
-from flatload.sources.tables import TableNotFound, TableStore
+from flatload.sources.tables import TableChanged, TableNotFound, TableStore
 
 CHECKIN = Dataset("checkin", "checkin.json", "check_in", ("business_id", "date"))
 
@@ -40,7 +40,7 @@ def test_replace_create_rerun_empty_and_failed(spark, scratch):
     with pytest.raises(Exception):
         loads.load_table(store, src, CHECKIN, ["C"])
     assert table_rows(store, "check_in") == [("b1", None), ("b1", None)]
-    loads.load_table(store, src, CHECKIN, ["D"])
+    loads.load_table(store, src, CHECKIN, [])
     empty = store.read("check_in")
     assert empty.count() == 0 and empty.columns == ["business_id", "date"]
 
@@ -128,3 +128,49 @@ def test_commit_record_keeps_unusual_column_names(spark, scratch):
     assert store.read("t").columns == [name]
     assert store.read("u").columns == [name] and store.bucketing("u") == (name, 4)
     assert sorted(r[0] for r in store.read("u").collect()) == ["0", "1"]
+
+
+def test_write_that_ends_last_is_the_newest_and_stale_merges_fail(spark, scratch):
+    store = TableStore(spark, f"file://{scratch}/wh")
+    one, two = (spark.createDataFrame([(v,)], "x string") for v in ("one", "two"))
+    store.replace("t", one)
+    before = store.latest_version("t")
+    TableStore(spark, store.root).replace("t", two)
+    with pytest.raises(TableChanged):
+        store.replace("t", one, based_on=before)
+    assert table_rows(store, "t") == [("two",)]
+    store.replace("t", one, based_on=store.latest_version("t"))
+    assert table_rows(store, "t") == [("one",)]
+
+
+def test_unknown_folder_keeps_the_tables(spark, scratch):
+    store = TableStore(spark, f"file://{scratch}/wh")
+    src = source_of(spark, [("A", "checkin.json", '{"business_id":"a1"}')])
+    loads.load_folder(store, src, {"checkin": CHECKIN}, "A")
+    with pytest.raises(FileNotFoundError):
+        loads.load_folder(store, src, {"checkin": CHECKIN}, "B")
+    assert table_rows(store, "check_in") == [("a1", None)]
+
+
+def test_only_a_bad_line_skips_a_folder(spark, scratch):
+    store = TableStore(spark, f"file://{scratch}/wh")
+    src = source_of(spark, [("A", "checkin.json", '{"business_id":"a1"}')])
+
+    def full_disk(*args):
+        raise OSError("no space left")
+
+    store.replace_partition = full_disk
+    with pytest.raises(OSError):
+        loads.load_partitions(store, src, CHECKIN, ["A"], "t")
+
+
+def test_unusual_lines_pass_or_are_set_aside(spark, scratch):
+    # made-up lines: a huge number, deep objects, and literals with text that UTF-8 can't hold
+    deep = '{"a":' * 3000 + "1" + "}" * 3000
+    lines = ['{"business_id":%s}' % ("9" * 5000), '{"business_id":"{\'a\': \'\\\\U0000D800\'}"}',
+             '{"business_id":"{\'a\': 0x%s}"}' % ("f" * 5000), deep, '{"business_id":"b"}']
+    src = source_of(spark, [("A", "checkin.json", x) for x in lines])
+    rows = {r["line"]: r for r in loads.checked_rows(src.lines(CHECKIN, ["A"]), CHECKIN).collect()}
+    assert rows[lines[0]]["reason"] is None and rows[lines[0]]["business_id"] == "9" * 5000
+    assert all(rows[x]["reason"] == "undeclared_name" for x in lines[1:4])
+    assert rows[lines[4]]["business_id"] == "b"
