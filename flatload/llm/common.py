@@ -44,11 +44,12 @@ def settle(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def map_arrow(df: DataFrame, rows: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType) -> DataFrame:
-    """Apply ``rows`` to every Arrow batch; one batch in memory at a time."""
+    """Apply ``rows`` to every Arrow batch, a few hundred rows at a time to bound what Python holds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield rows(batch)
+            for at in range(0, batch.num_rows, 512):
+                yield rows(batch.slice(at, 512))
 
     return df.mapInArrow(run, schema)
 

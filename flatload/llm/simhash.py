@@ -53,12 +53,12 @@ def _walk(a: np.ndarray, b: np.ndarray, level: int, budget: int, max_bits: int)
     todo = [(level, first, np.zeros(1, np.int8))]
     while todo:
         level, nodes, spent = todo.pop()
-        if len(nodes) > 1 << 18:
+        if len(nodes) > 1 << 16:
             half = len(nodes) // 2
             todo += [(level, nodes[:half], spent[:half]), (level, nodes[half:], spent[half:])]
             continue
         small = (nodes[:, 1] - nodes[:, 0]) * (nodes[:, 3] - nodes[:, 2]) <= 16 if level < 64 else np.ones(len(nodes), bool)
-        for part in np.array_split(nodes[small], max(1, int(small.sum()) >> 17)):
+        for part in np.array_split(nodes[small], max(1, int(small.sum()) >> 14)):
             if len(part):
                 yield _compare(a, b, part, max_bits)
         nodes, spent = nodes[~small], spent[~small]
