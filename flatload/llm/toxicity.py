@@ -36,6 +36,9 @@ MIN_SHARE, MIN_TEXTS = 0.003, 3
 PRIOR_TEXTS, MIN_WEIGHT = 5.0, 2.2
 #: Clean texts that may hold a pattern for each toxic one.
 CLEAN_PER_TOXIC = 0.15
+#: Labelled rows that the patterns are learned from, picked by a hash of their id.
+LABELLED_ROWS = 30_000
+
 CLAUSE = re.compile(r"[.!?;\n]+")
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
@@ -128,9 +131,11 @@ def score_texts(docs: DataFrame, patterns: dict[str, float], text_col: str = "te
 
 
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Score of every document; a quarter of the ids never takes part in learning."""
+    """Score of every document; at most ``LABELLED_ROWS`` labels are learned from, a quarter of the ids never."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     labels = read_table(spark, folder, "labels").where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    # so few ids and labels fit every task: no text is shuffled to meet its label
+    labels = F.broadcast(labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS))
     scored = score_texts(docs, learn_patterns(docs.join(labels, "doc_id")))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
