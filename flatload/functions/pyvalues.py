@@ -30,6 +30,8 @@ MALFORMED = "malformed"
 NOT_OBJECT = "not_object"
 OBJECT = "object"
 NULL = "null"
+# Why a line that parses to an object may still not be loaded.
+UNDECLARED = "undeclared_name"
 
 # JSON kinds of a value, as reported by the profiling jobs.
 KIND_OBJECT = "object"

@@ -34,8 +34,15 @@ ENTRY_STRUCT = T.StructType([
     T.StructField("size", T.IntegerType()),
 ])
 
+MEMBER_STRUCT = T.StructType([
+    T.StructField("status", T.StringType()),
+    T.StructField("id", T.StringType()),
+    T.StructField("record", RECORD_MAP),
+])
+
 ENTRIES_STRUCT = T.StructType([
     T.StructField("status", T.StringType()),
+    T.StructField("id", T.StringType()),
     T.StructField("levels", T.ArrayType(T.ArrayType(ENTRY_STRUCT))),
 ])
 
@@ -120,27 +127,45 @@ def _records(lines: pa.Array, expand_literals: bool) -> pa.Array:
                                       names=["status", "record"])
 
 
-def _member_records(lines: pa.Array, key: str, prefix: str) -> pa.Array:
-    statuses, maps = [], _MapBuilder()
+def _declared_values(lines: pa.Array, declared: frozenset[str], wanted: tuple[str, ...]) -> pa.Array:
+    reasons, columns = [], [[] for _ in wanted]
     for line in lines.to_pylist():
         status, obj = pv.parse_line(line)
-        statuses.append(status)
+        record = {} if obj is None else dict(pv.string_record(obj))
         if obj is None:
-            maps.add(None)
-            continue
-        maps.add(pv.member_record(obj, key, prefix))
-    return pa.StructArray.from_arrays([_status_array(statuses), maps.finish()],
-                                      names=["status", "record"])
+            reasons.append(status)
+        else:
+            reasons.append(None if declared.issuperset(record) else pv.UNDECLARED)
+        for name, values in zip(wanted, columns):
+            values.append(record.get(name))
+    return pa.StructArray.from_arrays([_status_array(reasons), *[_texts(c) for c in columns]],
+                                      names=["reason", *[f"c{i}" for i in range(len(wanted))]])
+
+
+def _id_text(obj: dict | None, id_name: str | None) -> str | None:
+    return dict(pv.string_record(obj)).get(id_name) if obj and id_name else None
 
 
-def _entries(lines: pa.Array, paths: tuple[tuple[str, ...], ...]) -> pa.Array:
-    statuses = []
+def _member_records(lines: pa.Array, key: str, prefix: str, id_name: str) -> pa.Array:
+    statuses, ids, maps = [], [], _MapBuilder()
+    for line in lines.to_pylist():
+        status, obj = pv.parse_line(line)
+        statuses.append(status)
+        ids.append(_id_text(obj, id_name))
+        maps.add(None if obj is None else pv.member_record(obj, key, prefix))
+    return pa.StructArray.from_arrays([_status_array(statuses), _texts(ids), maps.finish()],
+                                      names=["status", "id", "record"])
+
+
+def _entries(lines: pa.Array, paths: tuple[tuple[str, ...], ...], id_name: str | None) -> pa.Array:
+    statuses, ids = [], []
     columns: tuple[list, ...] = ([], [], [], [], [])
     inner_offsets, inner_nulls = [0], []
     outer_offsets, outer_nulls = [0], []
     for line in lines.to_pylist():
         status, obj = pv.parse_line(line)
         statuses.append(status)
+        ids.append(_id_text(obj, id_name))
         outer_nulls.append(obj is None)
         if obj is not None:
             for path in paths:
@@ -160,7 +185,8 @@ def _entries(lines: pa.Array, paths: tuple[tuple[str, ...], ...]) -> pa.Array:
          pa.array(columns[4], pa.int32())],
         fields=list(_PA_ENTRY))
     levels = _lists(outer_offsets, outer_nulls, _lists(inner_offsets, inner_nulls, values))
-    return pa.StructArray.from_arrays([_status_array(statuses), levels], names=["status", "levels"])
+    return pa.StructArray.from_arrays([_status_array(statuses), _texts(ids), levels],
+                                      names=["status", "id", "levels"])
 
 
 def _depths(lines: pa.Array) -> pa.Array:
@@ -197,20 +223,35 @@ def string_record(line: Column | str, expand_literals: bool = True) -> Column:
     return fn(_col(line))
 
 
-def member_record(line: Column | str, key: str, prefix: str) -> Column:
-    """Record of only the top-level value under ``key``, named under ``prefix``."""
-    fn = _udf(lambda a: _member_records(a, key, prefix), RECORD_STRUCT)
+def declared_values(line: Column | str, declared: Sequence[str], wanted: Sequence[str]) -> Column:
+    """``struct<reason, c0, c1, ...>``: why a line is bad, and its texts of the ``wanted`` names.
+
+    Names outside ``declared`` make a line bad. Only what is wanted leaves the Python worker.
+    """
+    names, columns = frozenset(declared), tuple(wanted)
+    result = T.StructType([T.StructField(n, T.StringType())
+                           for n in ("reason", *[f"c{i}" for i in range(len(columns))])])
+    return _udf(lambda a: _declared_values(a, names, columns), result)(_col(line))
+
+
+def member_record(line: Column | str, key: str, prefix: str, id_name: str) -> Column:
+    """Record of only the top-level value under ``key``, named under ``prefix``.
+
+    ``id`` is the text that the whole line's record has under ``id_name``.
+    """
+    fn = _udf(lambda a: _member_records(a, key, prefix, id_name), MEMBER_STRUCT)
     return fn(_col(line))
 
 
-def object_entries(line: Column | str, paths: Sequence[Sequence[str]]) -> Column:
+def object_entries(line: Column | str, paths: Sequence[Sequence[str]], id_name: str | None = None) -> Column:
     """Entries of the objects at each key path (``()`` is the top level).
 
     ``levels[i]`` lists ``(key, kind, text, is_dict_literal, size)`` for the
     real JSON object at ``paths[i]``, or is NULL when that value is not one.
+    ``id`` is the text that the line's record has under ``id_name``.
     """
     frozen = tuple(tuple(p) for p in paths)
-    fn = _udf(lambda a: _entries(a, frozen), ENTRIES_STRUCT)
+    fn = _udf(lambda a: _entries(a, frozen, id_name), ENTRIES_STRUCT)
     return fn(_col(line))
 
 

@@ -12,6 +12,7 @@ from the data by Spark, such as the earliest delivery folder.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -257,6 +258,26 @@ def load_folder(spark: SparkSession, tables_dir: str, folder: str | None = None)
     return loads.load_folder(new_warehouse(spark), source, datasets, folder)
 
 
+def publish_folder(spark: SparkSession, tables_dir: str, folder: str | None = None,
+                   database: str = "review_site") -> DataFrame:
+    """Load one folder into tables that every session sharing the catalog can query by name.
+
+    If the folder lacks a file, the run fails and no table changes. Returns
+    each published column with the table's rows and how many fill it.
+    """
+    source, datasets = open_tables(spark, tables_dir)
+    store = new_warehouse(spark)
+    loads.load_folder(store, source, datasets, folder or _earliest(source, datasets[REVIEW]))
+    profiles = []
+    for d in datasets.values():
+        published = spark.table(store.publish(d.table_name, database))
+        profiles.append(audits.column_profile(published, d.columns).select(
+            F.lit(d.table_name).alias("table_name"), "position", "column_name",
+            F.expr("null_rows + none_rows + value_rows").alias("row_count"),
+            F.expr("none_rows + value_rows").alias("filled_rows")))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 def load_folders(spark: SparkSession, tables_dir: str, folders: Sequence[str] | None = None) -> DataFrame:
     """Rebuild the three tables from several folders; by default every clean one."""
     source, datasets = open_tables(spark, tables_dir)
@@ -318,17 +339,14 @@ def replace_folder_partition(spark: SparkSession, tables_dir: str,
 
 # -- merges and analysis ------------------------------------------------------
 
-def _merged(spark: SparkSession, tables_dir: str, name: str,
-            incremental: bool = True) -> DataFrame:
+def _merged(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     source, datasets = open_tables(spark, tables_dir)
     dataset = datasets[name]
-    if not incremental:
-        return loads.merge_all(source, dataset, KEYS[name])
     store = new_warehouse(spark)
     table = f"{dataset.table_name}_latest"
     for folder in delivered_folders(source, dataset):
         loads.merge_folder(store, source, dataset, folder, KEYS[name], table)
-    return loads.merged_view(store, table, dataset)
+    return loads.merged_view(store, table, dataset, KEYS[name])
 
 
 def merge_reviews_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -353,14 +371,19 @@ def merge_businesses_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _merged(spark, tables_dir, BUSINESS)
 
 
-def _latest(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def _latest(spark: SparkSession, tables_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The merged rows of a dataset: its key and the given columns, or all of them."""
     source, datasets = open_tables(spark, tables_dir)
-    return loads.merge_all(source, datasets[name], KEYS[name])
+    return loads.merge_all(source, datasets[name], KEYS[name], columns=columns)
+
+
+def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.typed_reviews(_latest(spark, tables_dir, REVIEW, analytics.TYPED_REVIEW_COLUMNS))
 
 
 def typed_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The merged reviews with typed numbers, stars and review time."""
-    return analytics.typed_reviews(_latest(spark, tables_dir, REVIEW))
+    return _typed(spark, tables_dir)
 
 
 CHECKIN_VISITS_SQL = f"""
@@ -386,29 +409,42 @@ def checkin_list_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def business_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opening and closing minutes per weekday of each business."""
-    return analytics.business_hours(_latest(spark, tables_dir, BUSINESS))
+    return analytics.business_hours(_latest(spark, tables_dir, BUSINESS, [f"hours_{d}" for d in analytics.WEEKDAYS]))
 
 
 def business_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per business and distinct category."""
-    return analytics.business_categories(_latest(spark, tables_dir, BUSINESS))
+    return analytics.business_categories(_latest(spark, tables_dir, BUSINESS, ["categories"]))
 
 
 def review_count_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered review_count against the merged reviews per business."""
-    return analytics.review_count_drift(_latest(spark, tables_dir, BUSINESS),
-                                        _latest(spark, tables_dir, REVIEW))
+    return analytics.review_count_drift(_latest(spark, tables_dir, BUSINESS, ["review_count"]),
+                                        _latest(spark, tables_dir, REVIEW, ["business_id"]))
 
 
 def business_rating_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed stars against the mean stars of merged reviews per business."""
-    typed = analytics.typed_reviews(_latest(spark, tables_dir, REVIEW))
-    return analytics.business_rating_check(_latest(spark, tables_dir, BUSINESS), typed)
+    return analytics.business_rating_check(_latest(spark, tables_dir, BUSINESS, ["stars"]),
+                                           _typed(spark, tables_dir))
+
+
+def best_in_city(spark: SparkSession, tables_dir: str, k: int = 10, m: int = 5) -> DataFrame:
+    """The k best-rated businesses of every city and category, of those with m rated reviews."""
+    businesses = _latest(spark, tables_dir, BUSINESS, ["name", "state", "city", "categories"])
+    return analytics.best_in_city(businesses, _typed(spark, tables_dir), k, m)
+
+
+def business_month_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each business's reviews, stars and visits month by month."""
+    visits = analytics.checkin_visits(_latest(spark, tables_dir, CHECKIN))
+    return analytics.business_month_report(_latest(spark, tables_dir, BUSINESS, ["name"]),
+                                           _typed(spark, tables_dir), visits)
 
 
 def top_reviewed_businesses(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The k businesses with the most merged reviews, ranked."""
-    return analytics.top_reviewed(_latest(spark, tables_dir, REVIEW), k)
+    return analytics.top_reviewed(_latest(spark, tables_dir, REVIEW, ["business_id"]), k)
 
 
 def approx_distinct_per_column(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,3 +471,11 @@ def business_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     business = datasets[BUSINESS]
     versions = loads.delivered_versions(source.lines(business), business, "business_id")
     return analytics.business_changes(versions, "business_id", business.columns)
+
+
+def business_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each business record with the folders between which it held."""
+    source, datasets = open_tables(spark, tables_dir)
+    business = datasets[BUSINESS]
+    versions = loads.delivered_versions(source.lines(business), business, "business_id")
+    return analytics.history(versions, "business_id", business.columns)

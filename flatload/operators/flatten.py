@@ -41,11 +41,10 @@ def flatten_with_prefix(lines: DataFrame, key: str, prefix: str, names: Sequence
     result has ``folder``, ``id_name`` (from the line's string record) and
     one column per entry of ``names``; other children are ignored.
     """
-    parsed = with_string_record(lines).withColumn(
-        "_member", member_record(F.col("line"), key, prefix).getField("record"))
-    cols = [F.col("_member").getItem(f"{prefix}_{n}").alias(f"{prefix}_{n}") for n in names]
-    return (parsed.filter(F.col("status") == pv.OBJECT)
-            .select("folder", F.col("record").getItem(id_name).alias(id_name), *cols))
+    parsed = lines.select("folder", member_record(F.col("line"), key, prefix, id_name).alias("_m"))
+    cols = [F.col("_m.record").getItem(f"{prefix}_{n}").alias(f"{prefix}_{n}") for n in names]
+    return (parsed.filter(F.col("_m.status") == pv.OBJECT)
+            .select("folder", F.col("_m.id").alias(id_name), *cols))
 
 
 def detect_embedded_dicts(lines: DataFrame, parent: str, id_name: str) -> DataFrame:
@@ -54,10 +53,9 @@ def detect_embedded_dicts(lines: DataFrame, parent: str, id_name: str) -> DataFr
     Returns ``folder, id_name, attribute, is_dict``. Parents that are null,
     absent or not an object give no rows.
     """
-    parsed = (with_string_record(lines)
-              .withColumn("_e", object_entries(F.col("line"), [(parent,)])))
-    return (parsed.filter(F.col("status") == pv.OBJECT)
-            .select("folder", F.col("record").getItem(id_name).alias(id_name),
+    parsed = lines.select("folder", object_entries(F.col("line"), [(parent,)], id_name).alias("_e"))
+    return (parsed.filter(F.col("_e.status") == pv.OBJECT)
+            .select("folder", F.col("_e.id").alias(id_name),
                     F.explode(F.col("_e.levels")[0]).alias("e"))
             .filter(F.col("e.kind") == pv.KIND_STRING)
             .select("folder", id_name, F.col("e.key").alias("attribute"),

@@ -6,78 +6,37 @@ wins; arrival time is ignored and a late file never overrides a later
 folder. Within one folder the greatest raw line (trailing CR removed, code
 point order) wins.
 
-Choosing among delivered versions is an aggregation with ``max_by`` over a
-struct, so each task combines its own rows before the shuffle: a key
-delivered many times costs one row per task, not one row per delivery,
-after the map side. Applying the result to a stored table is a full outer
-join on the key; when the table is stored bucketed by the key, the join
-reads it in place and only the delivered rows are shuffled.
+A merged table holds, per merge step, the latest version of each key that
+the step delivered. A step writes only its own rows; readers choose among
+the steps. Both choices are an aggregation with ``max_by`` over a struct, so
+each task combines its own rows before the shuffle: a key delivered many
+times costs one row per task, not one row per delivery.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatload.functions import sql
 
 FOLDER = "_folder"
 LINE = "_line"
-SOURCE = "_source"
+STEP = "_step"
 
-# Setting for the bucket count of a newly created merged table; without it
-# the count is ``spark.sql.shuffle.partitions``. A table keeps its count.
-BUCKETS_SETTING = "flatload.merge.buckets"
 
+def latest_per_key(versions: DataFrame, key: str, columns: Sequence[str], within: str = LINE) -> DataFrame:
+    """One row per non-NULL ``key``: ``columns`` and ``_folder`` of its greatest version.
 
-def bucket_count(spark: SparkSession) -> int:
-    """Buckets for a new merged table, from the session's settings."""
-    return int(spark.conf.get(BUCKETS_SETTING, None)
-               or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def latest_per_key(versions: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """One row per non-NULL ``key``: the columns of its greatest version.
-
-    ``versions`` carries ``columns`` plus the ordering columns ``_folder``,
-    ``_source`` (1 for newly delivered rows, 0 for rows already in a table)
-    and ``_line``.
+    The greatest folder wins, then the greatest text in ``within``: the raw
+    line of delivered versions, the step of rows stored in a merged table.
     """
     out = [*columns, FOLDER]
     value = sql.struct_of([c for c in out if c != key])
-    order = sql.struct_of([FOLDER, SOURCE, LINE])
-    # the key comes from the grouping itself, so the result stays known to
-    # be partitioned by it and a following join on the key adds no shuffle
     return (versions.filter(F.col(key).isNotNull())
             .groupBy(key)
-            .agg(F.expr(f"max_by({value}, {order})").alias("_v"))
+            .agg(F.expr(f"max_by({value}, {sql.struct_of([FOLDER, within])})").alias("_v"))
             .selectExpr(*[sql.ident(c) if c == key else f"_v.{sql.ident(c)} AS {sql.ident(c)}"
                           for c in out]))
-
-
-def upsert(current: DataFrame | None, delivered: DataFrame, key: str,
-           columns: Sequence[str]) -> DataFrame:
-    """Merge newly delivered versions into a table's rows, keyed by ``key``.
-
-    ``current`` holds ``columns`` plus ``_folder``; ``delivered`` holds
-    ``columns``, ``_folder`` and ``_line``. A delivered row replaces the
-    stored one when its folder is the same or later, so applying a folder
-    twice, or an older folder after a newer one, changes nothing.
-
-    The delivered versions are reduced to one per key first; the stored
-    rows, already one per key, are then joined with them, never grouped.
-    """
-    names = [sql.ident(c) for c in columns]
-    fresh = latest_per_key(
-        delivered.selectExpr(*names, sql.ident(FOLDER), f"1 AS {SOURCE}", sql.ident(LINE)),
-        key, columns)
-    if current is None:
-        return fresh
-    k, f = sql.ident(key), sql.ident(FOLDER)
-    joined = current.alias("s").join(fresh.alias("d"), F.expr(f"s.{k} = d.{k}"), "full_outer")
-    take_delivered = f"d.{k} IS NOT NULL AND (s.{k} IS NULL OR d.{f} >= s.{f})"
-    return joined.selectExpr(*[
-        f"CASE WHEN {take_delivered} THEN d.{sql.ident(c)} ELSE s.{sql.ident(c)} END AS {sql.ident(c)}"
-        for c in [*columns, FOLDER]])

@@ -9,14 +9,16 @@ column of the dataset, compared exactly). Good lines get NULL.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatload.datasets import Dataset
-from flatload.operators.parse import SYNTAX_REASONS, fail_unless, with_string_record
-
-UNDECLARED = "undeclared_name"
-
+from flatload.functions import sql
+from flatload.functions.pyvalues import UNDECLARED
+from flatload.functions.records import declared_values
+from flatload.operators.parse import fail_unless
 
 # How the message of a run that met a bad line begins.
 BAD_LINE = "bad line in"
@@ -27,18 +29,16 @@ def undeclared_names(record: Column, dataset: Dataset) -> Column:
     return F.array_except(F.map_keys(record), dataset.declared_array())
 
 
-def reason(status: Column, record: Column, dataset: Dataset) -> Column:
-    """The reason a parsed line is bad, or NULL for a good line."""
-    declared = dataset.declared_array()
-    has_undeclared = F.exists(F.map_keys(record), lambda k: ~F.array_contains(declared, k))
-    return (F.when(status.isin(*SYNTAX_REASONS), status)
-            .when(has_undeclared, F.lit(UNDECLARED)))
+def checked_rows(lines: DataFrame, dataset: Dataset, columns: Sequence[str] | None = None,
+                 keep: Sequence[str] = ("folder", "line")) -> DataFrame:
+    """``keep`` and ``reason`` of every line, plus its texts under the given declared columns.
 
-
-def with_reason(lines: DataFrame, dataset: Dataset, line_col: str = "line") -> DataFrame:
-    """Parse ``lines`` and add ``status``, ``record`` and ``reason``."""
-    parsed = with_string_record(lines, line_col)
-    return parsed.withColumn("reason", reason(F.col("status"), F.col("record"), dataset))
+    Without ``columns`` all declared ones are returned. ``reason`` is NULL for a good line.
+    """
+    columns = dataset.columns if columns is None else columns
+    parsed = lines.select(*keep, declared_values("line", dataset.columns, columns).alias("_parsed"))
+    return parsed.selectExpr(*[sql.ident(c) for c in keep], "_parsed.reason AS reason",
+                             *[f"_parsed.c{i} AS {sql.ident(c)}" for i, c in enumerate(columns)])
 
 
 def require_good(checked: DataFrame, dataset: Dataset) -> DataFrame:
@@ -55,6 +55,6 @@ def require_good(checked: DataFrame, dataset: Dataset) -> DataFrame:
 
 def bad_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """``dataset, folder, line, reason`` for every bad line, repeats kept."""
-    return (with_reason(lines, dataset)
+    return (checked_rows(lines, dataset, ())
             .filter(F.col("reason").isNotNull())
             .select(F.lit(dataset.name).alias("dataset"), "folder", "line", "reason"))

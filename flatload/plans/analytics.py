@@ -28,6 +28,9 @@ WALL_CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
 WALL_CLOCK_ZULU = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]Z\z"
 HOURS_RANGE = r"^([0-9]+):([0-9]+)-([0-9]+):([0-9]+)\z"
 
+# What typed_reviews reads besides the key.
+TYPED_REVIEW_COLUMNS = ("business_id", "user_id", "stars", "useful", "funny", "cool", "date")
+
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
@@ -124,10 +127,14 @@ def business_hours(businesses: DataFrame, days: Sequence[str] = WEEKDAYS) -> Dat
                     _minutes(parts[2], parts[3]).alias("close_minute")))
 
 
+def trim_space(text: Column) -> Column:
+    """The text without white space at its ends, by the Unicode rule that blank lines follow."""
+    return F.regexp_replace(text, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
+
+
 def business_categories(businesses: DataFrame) -> DataFrame:
     """``business_id, category``: distinct trimmed items of each category list."""
-    items = F.transform(F.split(F.col("categories"), ","),
-                        lambda s: F.regexp_replace(s, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", ""))
+    items = F.transform(F.split(F.col("categories"), ","), trim_space)
     kept = F.array_distinct(F.filter(items, lambda s: s != ""))
     return (businesses.filter(F.col("categories").isNotNull() & (F.col("categories") != "None"))
             .select("business_id", F.explode(kept).alias("category")))
@@ -155,6 +162,50 @@ def business_rating_check(businesses: DataFrame, typed: DataFrame) -> DataFrame:
                          "mean_stars", (F.col("mean_stars") - F.col("listed_stars")).alias("gap"))
 
 
+def best_in_city(businesses: DataFrame, typed: DataFrame, k: int = 10, m: int = 5) -> DataFrame:
+    """The ``k`` best-rated businesses per state, city and category.
+
+    City spellings that differ in case or outer white space are one city.
+    Businesses with fewer than ``m`` rated reviews, or without a state or
+    city, are left out. Each task keeps its own best ``k`` of a group before
+    the shuffle.
+    """
+    rated = (typed.filter(F.col("stars").isNotNull()).groupBy("business_id")
+             .agg(F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars"))
+             .filter(F.col("reviews") >= m))
+    placed = businesses.filter((F.col("state") != "None") & (F.col("city") != "None")
+                               & (trim_space(F.col("state")) != "") & (trim_space(F.col("city")) != ""))
+    listed = (placed.select("business_id", "name", "state", F.lower(trim_space(F.col("city"))).alias("city"))
+              .join(rated, "business_id").join(business_categories(placed), "business_id"))
+    best_first = Window.partitionBy("state", "city", "category").orderBy(
+        F.desc("mean_stars"), F.desc("reviews"), "business_id")
+    return (listed.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= k)
+            .select("state", "city", "category", "rank", "business_id", "name", "reviews", "mean_stars"))
+
+
+def business_month_report(businesses: DataFrame, typed: DataFrame, visits: DataFrame) -> DataFrame:
+    """Per business and month with a review or visit: counts, mean stars and mean stars to date.
+
+    Reviews without a usable time and rows without a business are left out.
+    Both sides are counted per month before they are joined, so a business's
+    window holds one row per month.
+    """
+    def monthly(rows: DataFrame, time: str) -> DataFrame:
+        known = F.col(time).isNotNull() & (F.col("business_id") != "None")
+        return rows.filter(known).groupBy("business_id", F.trunc(F.col(time).cast("date"), "month").alias("month"))
+
+    reviews = monthly(typed, "review_time").agg(
+        F.count(F.lit(1)).alias("reviews"), F.count("stars").alias("rated"), F.sum("stars").alias("total"))
+    visited = monthly(visits, "visit").agg(F.count(F.lit(1)).alias("visits"))
+    to_date = Window.partitionBy("business_id").orderBy("month")
+    return (reviews.join(visited, ["business_id", "month"], "full_outer")
+            .withColumn("stars_to_date", F.try_divide(F.sum("total").over(to_date), F.sum("rated").over(to_date)))
+            .join(businesses.select("business_id", "name"), "business_id", "left")
+            .select("business_id", "month", "name", F.coalesce("reviews", F.lit(0)).alias("reviews"),
+                    F.try_divide("total", "rated").alias("mean_stars"), "stars_to_date",
+                    F.coalesce("visits", F.lit(0)).alias("visits")))
+
+
 def top_reviewed(reviews: DataFrame, k: int = 10) -> DataFrame:
     """``rank, business_id, reviews`` for the ``k`` businesses with most reviews.
 
@@ -168,6 +219,29 @@ def top_reviewed(reviews: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(F.col("rank").cast("int").alias("rank"), "business_id", "reviews")
 
 
+def per_folder(versions: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """``_k, _f, v``: the version of each key that counts in each folder, chosen as in a merge."""
+    return (versions.groupBy(F.col(key).alias("_k"), F.col(merge.FOLDER).alias("_f"))
+            .agg(F.expr(f"max_by({sql.struct_of(columns)}, {sql.ident(merge.LINE)})").alias("v")))
+
+
+def history(versions: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """``key, version, valid_from, valid_to, record``: each state of a key's record.
+
+    A state holds from its first folder up to the folder that brings another
+    one; the last state has no end. A folder without the key ends nothing.
+    """
+    w = Window.partitionBy("_k").orderBy("_f")
+    states = (per_folder(versions, key, columns).withColumn("p", F.lag("v").over(w))
+              .filter(F.col("p").isNull() | ~F.col("v").eqNullSafe(F.col("p"))))
+    values = "array(" + ", ".join(f"v.{sql.ident(c)}" for c in columns) + ")"
+    return states.select(
+        F.col("_k").alias(key), F.row_number().over(w).alias("version"), F.col("_f").alias("valid_from"),
+        F.lead("_f").over(w).alias("valid_to"),
+        F.expr(f"map_filter(map_from_arrays({sql.text_array(columns)}, {values}), (k, t) -> t IS NOT NULL)")
+        .alias("record"))
+
+
 def business_changes(versions: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per key and pair of consecutive folders, the declared columns that changed.
 
@@ -175,10 +249,8 @@ def business_changes(versions: DataFrame, key: str, columns: Sequence[str]) -> D
     ``_line``); one version per key and folder is chosen as in a merge
     before comparing, so each key's window holds at most one row per folder.
     """
-    per_folder = (versions.groupBy(F.col(key).alias("_k"), F.col(merge.FOLDER).alias("_f"))
-                  .agg(F.expr(f"max_by({sql.struct_of(columns)}, {sql.ident(merge.LINE)})").alias("v")))
     w = Window.partitionBy("_k").orderBy("_f")
-    with_prev = per_folder.select("_k", "_f", "v", F.lag("v").over(w).alias("p"))
+    with_prev = per_folder(versions, key, columns).select("_k", "_f", "v", F.lag("v").over(w).alias("p"))
     diffs = "array(" + ", ".join(
         f"named_struct('column_name', {sql.text(c)}, 'old_value', p.{sql.ident(c)}, "
         f"'new_value', v.{sql.ident(c)})" for c in columns) + ")"

@@ -18,7 +18,7 @@ from flatload.functions import pyvalues as pv
 from flatload.functions import sql
 from flatload.functions.records import is_blank, nesting_depth, object_entries
 from flatload.operators.parse import LOADABLE, SYNTAX_REASONS, with_string_record
-from flatload.operators.validate import UNDECLARED, bad_lines, with_reason
+from flatload.operators.validate import UNDECLARED, bad_lines, checked_rows
 from flatload.sources.lines import LineTables
 
 
@@ -47,7 +47,7 @@ def load_readiness(source: LineTables, datasets: Mapping[str, Dataset]) -> DataF
     reasons = (*SYNTAX_REASONS, UNDECLARED)
     parts = []
     for d in datasets.values():
-        checked = with_reason(source.lines(d), d)
+        checked = checked_rows(source.lines(d), d, (), ("folder",))
         parts.append(checked.groupBy("folder").agg(
             F.count(F.lit(1)).alias("lines"),
             *[F.sum((F.col("reason") == r).cast("long")).alias(r) for r in reasons])
@@ -58,10 +58,10 @@ def load_readiness(source: LineTables, datasets: Mapping[str, Dataset]) -> DataF
     return out.withColumn("loadable", bad == 0)
 
 
-def good_records(source: LineTables, dataset: Dataset) -> DataFrame:
-    """``folder, line, record`` of the lines of a dataset's file that can be loaded."""
-    checked = with_reason(source.lines(dataset), dataset)
-    return checked.filter(F.col("reason").isNull()).select("folder", "line", "record")
+def good_rows(source: LineTables, dataset: Dataset, columns: Sequence[str]) -> DataFrame:
+    """``folder`` and the given columns of the lines of a dataset's file that can be loaded."""
+    checked = checked_rows(source.lines(dataset), dataset, columns, ("folder",))
+    return checked.filter(F.col("reason").isNull()).drop("reason")
 
 
 def _loadable_names(source: LineTables, dataset: Dataset) -> DataFrame:
@@ -199,19 +199,12 @@ def folder_inventory(source: LineTables, table_names: Mapping[str, str]) -> Data
                  F.sum(is_blank("line").cast("long")).alias("blank_lines")))
 
 
-def _record_version(record: Column) -> Column:
-    """A comparable text form of a record; name order does not matter."""
-    return F.to_json(F.array_sort(F.map_entries(record)))
-
-
 def repeated_review_ids(source: LineTables, dataset: Dataset, key: str = "review_id") -> DataFrame:
     """``review_id, lines, versions, folders`` for ids on more than one good line."""
-    rows = (good_records(source, dataset)
-            .select("folder", F.col("record").getItem(key).alias(key),
-                    _record_version(F.col("record")).alias("version"))
-            .filter(F.col(key).isNotNull()))
+    rows = good_rows(source, dataset, dataset.columns).filter(F.col(key).isNotNull())
     # one row per id, folder and version digest first: texts never cross the network
-    counted = (rows.withColumn("version", F.sha2("version", 256))
+    record = F.to_json(F.struct(*[F.col(sql.ident(c)) for c in dataset.columns]))
+    counted = (rows.select("folder", key, F.sha2(record, 256).alias("version"))
                .groupBy(key, "folder", "version").agg(F.count(F.lit(1)).alias("n")))
     return (counted.groupBy(key)
             .agg(F.sum("n").alias("lines"),
@@ -222,8 +215,7 @@ def repeated_review_ids(source: LineTables, dataset: Dataset, key: str = "review
 
 def known_ids(source: LineTables, dataset: Dataset, key: str) -> DataFrame:
     """Distinct ``key`` texts carried by some good line of ``dataset``."""
-    return (good_records(source, dataset)
-            .select(F.col("record").getItem(key).alias(key))
+    return (good_rows(source, dataset, [key]).select(key)
             .filter(F.col(key).isNotNull()).distinct())
 
 
@@ -233,9 +225,7 @@ def orphan_reviews(source: LineTables, reviews: Dataset, businesses: Dataset) ->
     Review lines are aggregated per business first, so the anti join sees
     one row per business and a hot business never lands in one task whole.
     """
-    per_business = (good_records(source, reviews)
-                    .select(F.col("record").getItem("business_id").alias("business_id"),
-                            F.col("record").getItem("review_id").alias("review_id"))
+    per_business = (good_rows(source, reviews, ["business_id", "review_id"])
                     .filter(F.col("business_id").isNotNull())
                     .groupBy("business_id")
                     .agg(F.count(F.lit(1)).alias("review_lines"),
@@ -245,8 +235,7 @@ def orphan_reviews(source: LineTables, reviews: Dataset, businesses: Dataset) ->
 
 def orphan_checkins(source: LineTables, checkins: Dataset, businesses: Dataset) -> DataFrame:
     """``business_id, checkin_lines`` for check-in ids no business line carries."""
-    per_business = (good_records(source, checkins)
-                    .select(F.col("record").getItem("business_id").alias("business_id"))
+    per_business = (good_rows(source, checkins, ["business_id"])
                     .filter(F.col("business_id").isNotNull())
                     .groupBy("business_id").agg(F.count(F.lit(1)).alias("checkin_lines")))
     return per_business.join(known_ids(source, businesses, "business_id"), "business_id", "left_anti")
@@ -258,7 +247,7 @@ def late_reviews(source: LineTables, dataset: Dataset) -> DataFrame:
     A date is unusable when absent, ``None`` or shorter than seven
     characters; it is late when its ``YYYY-MM`` sorts before the folder name.
     """
-    dated = good_records(source, dataset).select("folder", F.col("record").getItem("date").alias("d"))
+    dated = good_rows(source, dataset, ["date"]).withColumnRenamed("date", "d")
     undated = F.col("d").isNull() | (F.col("d") == "None") | (F.length("d") < 7)
     late = ~undated & (F.substring("d", 1, 7) < F.col("folder"))
     return (dated.groupBy("folder")
@@ -274,8 +263,7 @@ def value_length_quantiles(source: LineTables, dataset: Dataset, name: str = "te
     Quantiles come from ``percentile_approx`` with rank error at most
     1/``accuracy`` of the rows; the maximum is exact.
     """
-    lengths = (good_records(source, dataset)
-               .select("folder", F.length(F.col("record").getItem(name)).alias("len"))
+    lengths = (good_rows(source, dataset, [name]).select("folder", F.length(name).alias("len"))
                .filter(F.col("len").isNotNull()))
     q = F.percentile_approx("len", [0.5, 0.9, 0.99], accuracy)
     return (lengths.groupBy("folder")

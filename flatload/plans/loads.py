@@ -9,7 +9,7 @@ killed run leaves an uncommitted folder that a rerun simply ignores.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -20,18 +20,12 @@ from flatload.datasets import Dataset
 from flatload.functions.records import strip_cr
 from flatload.operators import merge
 from flatload.functions import sql
-from flatload.operators.conform import project_declared
-from flatload.operators.validate import BAD_LINE, require_good, with_reason
+from flatload.operators.validate import BAD_LINE, checked_rows, require_good
 from flatload.sources.tables import Commit, TableStore, row_counts
 
 REJECTED = "rejected"
 
 
-def checked_rows(lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """``folder, line, reason`` plus the declared columns of every line."""
-    return project_declared(with_reason(lines, dataset), dataset, ("folder", "line", "reason"))
-
-
 def _declared(df: DataFrame, dataset: Dataset, keep=()) -> DataFrame:
     return df.selectExpr(*[sql.ident(c) for c in (*keep, *dataset.columns)])
 
@@ -126,7 +120,7 @@ def load_folder_partition(store: TableStore, source, dataset: Dataset, folder: s
     ``folder`` column. A bad line fails the step and no partition changes.
     """
     rows = require_good(checked_rows(source.lines(dataset, [folder]), dataset), dataset)
-    return store.replace_partition(table_name, _declared(rows, dataset, ("folder",)), folder)
+    return store.replace_partition(table_name, _declared(rows, dataset, ("folder",)), "folder", folder)
 
 
 def load_partitions(store: TableStore, source, dataset: Dataset, folders: Iterable[str],
@@ -148,52 +142,65 @@ def load_partitions(store: TableStore, source, dataset: Dataset, folders: Iterab
     return outcome
 
 
-def delivered_versions(lines: DataFrame, dataset: Dataset, key: str) -> DataFrame:
+def delivered_versions(lines: DataFrame, dataset: Dataset, key: str,
+                       columns: Sequence[str] | None = None) -> DataFrame:
     """Good lines as versions of ``key``: declared columns, ``_folder``, ``_line``.
 
-    Bad lines and records whose key is absent or null are skipped.
+    Bad lines and records whose key is absent or null are skipped. Given
+    ``columns``, the key among them, only those are carried.
     """
-    rows = checked_rows(lines, dataset).filter(F.col("reason").isNull())
-    return (rows.filter(F.col(key).isNotNull() & (F.col(key) != "None"))
-            .withColumn(merge.LINE, strip_cr("line"))
-            .selectExpr(*[sql.ident(c) for c in dataset.columns],
-                        f"folder AS {merge.FOLDER}", sql.ident(merge.LINE)))
+    return good_versions(checked_rows(lines, dataset, columns), key)
+
+
+def good_versions(checked: DataFrame, key: str) -> DataFrame:
+    """The rows of :func:`checked_rows` that are versions of some ``key``."""
+    return (checked.filter(F.col("reason").isNull() & F.col(key).isNotNull() & (F.col(key) != "None"))
+            .withColumn("line", strip_cr("line")).drop("reason")
+            .withColumnsRenamed({"folder": merge.FOLDER, "line": merge.LINE}))
 
 
 def merge_folder(store: TableStore, source, dataset: Dataset, folder: str, key: str,
                  table_name: str) -> Commit:
     """Upsert one folder's versions into a table keyed by ``key``.
 
-    The table keeps each row's source folder, so applying a folder twice,
-    or an older folder after a newer one, leaves it unchanged. It is stored
-    bucketed by ``key``: each step shuffles only the folder's own rows.
+    Only the folder's own rows are read and written, whatever the table
+    holds. Applying a folder twice, or an older folder after a newer one,
+    changes nothing. Read the table with :func:`merged_view`.
     """
-    before = store.latest_version(table_name)
-    current, layout = merge_target(store, table_name, key)
     delivered = delivered_versions(source.lines(dataset, [folder]), dataset, key)
-    merged = merge.upsert(current, delivered, key, dataset.columns)
-    return store.replace(table_name, merged, layout, based_on=before)
+    return merge_step(store, table_name, delivered, dataset, key, folder)
 
 
-def merge_target(store: TableStore, table_name: str, key: str) -> tuple[DataFrame | None, tuple[str, int]]:
-    """A merged table's current rows (None before its first version) and its
-    bucket layout by ``key``: the table's own once it exists, so each upsert
-    reads the stored rows without a shuffle."""
-    commits = store.current(table_name)
-    current = store.read_commits(commits) if commits else None
-    layout = commits[0].bucketing if len(commits) == 1 else None
-    return current, layout or (key, merge.bucket_count(store.spark))
+def merge_step(store: TableStore, table_name: str, delivered: DataFrame, dataset: Dataset, key: str,
+               step: str) -> Commit:
+    """Add delivered versions to a merged table as the step of that name, replacing its earlier run."""
+    latest = merge.latest_per_key(delivered, key, dataset.columns)
+    return store.replace_partition(table_name, latest.withColumn(merge.STEP, F.lit(step)), merge.STEP, step)
 
 
-def merged_view(store: TableStore, table_name: str, dataset: Dataset) -> DataFrame:
-    """A merged table's declared columns, without the bookkeeping column."""
-    return _declared(store.read(table_name), dataset)
+def merged_view(store: TableStore, table_name: str, dataset: Dataset, key: str) -> DataFrame:
+    """The latest version of every key in a merged table."""
+    return _declared(merge.latest_per_key(store.read(table_name), key, dataset.columns, merge.STEP), dataset)
+
+
+def compact(store: TableStore, table_name: str, dataset: Dataset, key: str) -> Commit:
+    """Fold the steps of a merged table into one, which makes reading it cheaper.
+
+    Steps written in the meantime stay as they are.
+    """
+    commits = store.current(table_name)
+    latest = merge.latest_per_key(store.read_commits(commits), key, dataset.columns, merge.STEP)
+    return store.replace(table_name, latest.withColumn(merge.STEP, F.lit("")), covers=commits)
 
 
-def merge_all(source, dataset: Dataset, key: str, folders: Iterable[str] | None = None) -> DataFrame:
+def merge_all(source, dataset: Dataset, key: str, folders: Iterable[str] | None = None,
+              columns: Sequence[str] | None = None) -> DataFrame:
     """The latest version of every key over all folders, in one aggregation.
 
-    Equals applying :func:`merge_folder` to each folder in name order.
+    Equals applying :func:`merge_folder` to each folder in name order. Given
+    ``columns``, only those and the key are carried.
     """
-    delivered = delivered_versions(source.lines(dataset, folders), dataset, key)
-    return _declared(merge.upsert(None, delivered, key, dataset.columns), dataset)
+    if columns is not None:
+        columns = [c for c in dataset.columns if c == key or c in columns]
+    delivered = delivered_versions(source.lines(dataset, folders), dataset, key, columns)
+    return merge.latest_per_key(delivered, key, columns or dataset.columns).drop(merge.FOLDER)

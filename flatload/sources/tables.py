@@ -12,13 +12,10 @@ partition for partitioned tables). Hence:
   written through Spark's output committer and is visible only when whole;
 * an empty input still commits a version that carries the table's columns.
 
-A keyed table can be stored *bucketed*: its files are split by a hash of the
-key into a fixed number of buckets, as Spark's bucketed tables are. Reading
-it back reports that layout to the planner, so a join on the key shuffles
-only the other side. Spark keeps bucket layouts in its catalog, so the
-store names a short-lived catalog entry around each bucketed write and
-read; the entry is external (dropping it leaves the files) and removed
-right away, and the layout itself lives in the commit record.
+A table can be written in *partitions*, each replaced on its own. They lie in
+``<column>=<value>`` folders, so a filter on the column reads only those it
+names. Rows of a partitioned table can also be folded into one whole version
+(``covers``) while other partitions are being written.
 
 Old versions are kept, like time travel in table formats; removing them is
 an operator's decision, not something a load does on its own.
@@ -28,46 +25,41 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from flatload.functions import sql
 
-_COMMIT_SCHEMA = ("version string, partition_value string, path string, schema string, "
-                  "bucket_column string, bucket_count int")
+_COMMIT_SCHEMA = ("version string, partition_value string, partition_column string, path string, "
+                  "schema string, covers string")
+
+# Characters that can't stand in the name of a partition's folder.
+_ESCAPED = set("\"#%'*/:=?\\\x7f{}[]^") | {chr(i) for i in range(32)}
 
 
 class TableNotFound(LookupError):
     """Raised when a table has no committed version yet."""
 
 
-class TableChanged(RuntimeError):
-    """Raised when a table changed after a write had read it."""
-
-
 @dataclass(frozen=True)
 class Commit:
     version: str
     partition_value: str | None
+    partition_column: str | None
     path: str
     schema: T.StructType
-    bucket_column: str | None = None
-    bucket_count: int | None = None
+    covers: tuple[str, ...] = ()
 
-    @property
-    def bucketing(self) -> tuple[str, int] | None:
-        """``(key column, bucket count)`` of a bucketed version, else None."""
-        if self.bucket_column is None or not self.bucket_count:
-            return None
-        return self.bucket_column, self.bucket_count
 
-
-def _entry_name(purpose: str) -> str:
-    return f"flatload_{purpose}_{uuid.uuid4().hex}"
+def _folder_name(value: str) -> str:
+    """A partition value as Spark writes it in a folder name."""
+    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in value)
 
 
 class TableStore:
@@ -80,58 +72,43 @@ class TableStore:
 
     # -- writing -----------------------------------------------------------
 
-    def replace(self, name: str, df: DataFrame,
-                bucket_by: tuple[str, int] | None = None, based_on: str | None = None) -> Commit:
+    def replace(self, name: str, df: DataFrame, covers: Sequence[Commit] = ()) -> Commit:
         """Replace all rows of ``name`` with ``df``; create the table if missing.
 
-        ``based_on`` is the ``latest_version`` that ``df`` was computed from: if
-        another write has ended since, this one fails instead of undoing it.
-
-        With ``bucket_by=(column, count)`` the new version is stored in
-        ``count`` buckets by a hash of ``column``.
+        With ``covers``, the commits that ``df`` was computed from, only those
+        are replaced: a partition written in the meantime stays.
         """
-        return self._write(name, df, None, bucket_by, based_on)
+        path = f"{self.root}/{name}/versions/{uuid.uuid4().hex}"
+        df.write.format(self.fmt).mode("errorifexists").save(path)
+        covered = {v for c in covers for v in (c.version, *c.covers)}
+        return self._commit(name, None, None, path, df.schema, tuple(sorted(covered)))
 
-    def replace_partition(self, name: str, df: DataFrame, partition_value: str) -> Commit:
-        """Replace only the rows of one partition, leaving the others as they are."""
-        return self._write(name, df, partition_value)
+    def replace_partition(self, name: str, df: DataFrame, column: str, value: str) -> Commit:
+        """Replace only the rows whose ``column`` is ``value``, leaving the others as they are.
 
-    def latest_version(self, name: str) -> str:
-        """The newest version of any part of the table; empty before the first."""
-        return max((c.version for c in self._commits(name)), default="")
+        ``df`` holds only such rows; the files leave the column out, since their folder names it.
+        """
+        if not value:
+            raise ValueError(f"an empty {column} can't name a partition")
+        path = f"{self._partitions(name)}/{column}={_folder_name(value)}/_write=w{uuid.uuid4().hex}"
+        df.drop(column).write.format(self.fmt).mode("errorifexists").save(path)
+        return self._commit(name, column, value, path, df.schema, ())
 
-    def _write(self, name: str, df: DataFrame, partition_value: str | None,
-               bucket_by: tuple[str, int] | None = None, based_on: str | None = None) -> Commit:
-        path = f"{self.root}/{name}/versions/{uuid.uuid4().hex}"
-        writer = df.write.format(self.fmt).mode("errorifexists")
-        if bucket_by is None:
-            writer.save(path)
-        else:
-            column, count = bucket_by
-            entry = _entry_name("write")
-            try:
-                writer.bucketBy(count, column).option("path", path).saveAsTable(entry)
-            finally:
-                self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
-        column, count = bucket_by or (None, None)
-        # numbered once the rows are written: the write that ends last is the newest
-        latest = self.latest_version(name)
-        if based_on is not None and latest != based_on:
-            raise TableChanged(f"{name} changed while a version based on {based_on!r} was written")
-        version = f"{int(latest.split('-')[0] or 0) + 1:013d}-{uuid.uuid4().hex[:12]}"
-        commit = Commit(version, partition_value, path, df.schema, column, count)
-        self._record(name, commit)
-        return commit
-
-    def _record(self, name: str, commit: Commit) -> None:
+    def _partitions(self, name: str) -> str:
+        return f"{self.root}/{name}/partitions"
+
+    def _commit(self, name: str, column: str | None, value: str | None, path: str,
+                schema: T.StructType, covers: tuple[str, ...]) -> Commit:
         """Write the one-row commit record, in one task and one file."""
-        values = {"version": commit.version, "partition_value": commit.partition_value,
-                  "path": commit.path, "schema": commit.schema.json(),
-                  "bucket_column": commit.bucket_column}
+        # numbered once the rows are written: the write that ends last is the newest
+        latest = max((c.version for c in self._commits(name)), default="0")
+        version = f"{int(latest.split('-')[0]) + 1:013d}-{uuid.uuid4().hex[:12]}"
+        values = {"version": version, "partition_value": value, "partition_column": column,
+                  "path": path, "schema": schema.json(), "covers": ",".join(covers)}
         record = self.spark.range(0, 1, 1, 1).select(
-            *[F.lit(v).cast("string").alias(k) for k, v in values.items()],
-            F.lit(commit.bucket_count).cast("int").alias("bucket_count"))
-        record.write.mode("errorifexists").json(f"{self.root}/{name}/commits/{commit.version}")
+            *[F.lit(v).cast("string").alias(k) for k, v in values.items()])
+        record.write.mode("errorifexists").json(f"{self.root}/{name}/commits/{version}")
+        return Commit(version, value, column, path, schema, covers)
 
     # -- reading -----------------------------------------------------------
 
@@ -144,33 +121,28 @@ class TableStore:
             rows = records.groupBy("partition_value").agg(newest).select("newest.*").collect()
         except AnalysisException:
             return []
-        return [Commit(r["version"], r["partition_value"], r["path"],
+        return [Commit(r["version"], r["partition_value"], r["partition_column"], r["path"],
                        T.StructType.fromJson(json.loads(r["schema"])),
-                       r["bucket_column"], r["bucket_count"])
+                       tuple(v for v in (r["covers"] or "").split(",") if v))
                 for r in rows]
 
     def current(self, name: str) -> list[Commit]:
         """The committed versions a reader sees: the newest per partition.
 
-        A whole-table replace supersedes every earlier partition write.
+        A whole-table replace supersedes every earlier partition write, or just
+        those that it covers.
         """
         commits = sorted(self._commits(name), key=lambda c: c.version)
-        latest: dict[str | None, Commit] = {}
-        for commit in commits:
-            if commit.partition_value is None:
-                latest = {None: commit}
-            else:
-                latest[commit.partition_value] = commit
-        return list(latest.values())
+        whole = [c for c in commits if c.partition_value is None]
+        if not whole:
+            return commits
+        base = whole[0]
+        return [base] + [c for c in commits if c is not base and (
+            c.version not in base.covers if base.covers else c.version > base.version)]
 
     def exists(self, name: str) -> bool:
         return bool(self.current(name))
 
-    def bucketing(self, name: str) -> tuple[str, int] | None:
-        """The bucket layout of the table's current version, if it has one."""
-        commits = self.current(name)
-        return commits[0].bucketing if len(commits) == 1 else None
-
     def read(self, name: str) -> DataFrame:
         """The table's rows as of its newest commit."""
         commits = self.current(name)
@@ -178,30 +150,23 @@ class TableStore:
             raise TableNotFound(name)
         return self.read_commits(commits)
 
-    def read_commits(self, commits: list[Commit]) -> DataFrame:
+    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of the given current commits (see :meth:`current`)."""
-        if len(commits) == 1:
-            return self.read_version(commits[0])
-        schema = commits[-1].schema
-        return self.spark.read.format(self.fmt).schema(schema).load([c.path for c in commits])
+        parts = [c for c in commits if c.partition_value is not None]
+        frames = [self._files(c.schema).load(c.path) for c in commits if c.partition_value is None]
+        if parts:
+            # <name>/partitions/<column>=<value>/_write=<id>: both become columns of the scan
+            base = parts[0].path.rsplit("/", 2)[0]
+            rows = self._files(parts[-1].schema).option("basePath", base).load([c.path for c in parts])
+            frames.append(rows.select(*[sql.ident(c) for c in parts[-1].schema.names]))
+        return reduce(DataFrame.unionByName, frames)
+
+    def _files(self, schema: T.StructType) -> DataFrameReader:
+        return self.spark.read.format(self.fmt).schema(schema)
 
     def read_version(self, commit: Commit) -> DataFrame:
         """The rows of one committed version, even after later replaces."""
-        if commit.bucketing is None:
-            return self.spark.read.format(self.fmt).schema(commit.schema).load(commit.path)
-        column, count = commit.bucketing
-        columns = ", ".join(f"{sql.ident(f.name)} {f.dataType.simpleString()}"
-                            for f in commit.schema.fields)
-        entry = _entry_name("read")
-        self.spark.sql(
-            f"CREATE TABLE {entry} ({columns}) USING {self.fmt} "
-            f"CLUSTERED BY ({sql.ident(column)}) INTO {count} BUCKETS "
-            f"LOCATION {sql.text(commit.path)}")
-        try:
-            # the DataFrame keeps the resolved files and layout after the drop
-            return self.spark.table(entry)
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+        return self.read_commits([commit])
 
     def row_count(self, name: str) -> int:
         return self.read(name).count()
@@ -212,6 +177,24 @@ class TableStore:
         df.createOrReplaceTempView(view_name or name)
         return df
 
+    def publish(self, name: str, database: str) -> str:
+        """Make the current version readable as ``database.name`` in the session's catalog.
+
+        Any session that shares the catalog can then query it by name. The
+        name is a view of the version's files: it changes in one step, so
+        readers see the old rows or the new ones, and no session keeps an
+        outdated file list, as it would for a table. Returns the quoted name.
+        """
+        commits = self.current(name)
+        if len(commits) != 1 or commits[0].partition_value is not None:
+            raise ValueError(f"{name} isn't one whole version")
+        view = f"{sql.ident(database)}.{sql.ident(name)}"
+        columns = ", ".join(sql.ident(c) for c in commits[0].schema.names)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql.ident(database)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS "
+                       f"SELECT {columns} FROM {self.fmt}.{sql.ident(commits[0].path)}")
+        return view
+
 
 def row_counts(store: TableStore, names: list[str]) -> DataFrame:
     """``table_name, row_count`` of each table, read back after a run."""

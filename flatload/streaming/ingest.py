@@ -7,10 +7,9 @@ file's folder comes from its path. Progress lives in the checkpoint folder:
 * appends (:func:`start_append_load`) go to a Parquet file sink, whose commit
   log makes each file's rows appear exactly once across restarts; good rows
   and rejects share one sink, split by the ``outcome`` partition column;
-* the upsert (:func:`start_merge`) applies each micro-batch with a keyed
-  latest-wins merge into an atomically replaced table, which is idempotent,
-  so a replayed batch changes nothing; rejects of a batch are written to a
-  partition named after the batch id, so a replay rewrites the same rows;
+* the upsert (:func:`start_merge`) adds each micro-batch to a merged table
+  as a step named after the checkpoint and the batch, and its rejects to a
+  partition of that name, so a replay rewrites the same rows;
 * the running census (:func:`start_key_census`) is a stateful streaming
   aggregation whose state is checkpointed, so a restart never counts a file
   twice.
@@ -18,6 +17,7 @@ file's folder comes from its path. Progress lives in the checkpoint folder:
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark import StorageLevel
@@ -26,12 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flatload.datasets import Dataset
-from flatload.functions.records import strip_cr
-from flatload.operators import merge
-from flatload.operators.conform import declared_columns
+from flatload.functions import sql
 from flatload.operators.parse import LOADABLE, with_string_record
-from flatload.operators.validate import with_reason
-from flatload.plans.loads import merge_target
+from flatload.operators.validate import checked_rows
+from flatload.plans.loads import good_versions, merge_step
 from flatload.sources.lines import file_folder
 from flatload.sources.tables import TableStore
 
@@ -55,10 +53,10 @@ def stream_lines(spark: SparkSession, landing: str, dataset: Dataset,
 
 def checked_stream(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """``outcome, folder``, the declared columns, ``line`` and ``reason``."""
-    checked = with_reason(lines, dataset)
+    checked = checked_rows(lines, dataset)
     outcome = F.when(F.col("reason").isNull(), F.lit(LOADED)).otherwise(F.lit(REJECTED))
     return checked.select(outcome.alias("outcome"), "folder",
-                          *declared_columns(F.col("record"), dataset), "line", "reason")
+                          *[sql.ident(c) for c in dataset.columns], "line", "reason")
 
 
 def start_append_load(spark: SparkSession, landing: str, dataset: Dataset, sink: str,
@@ -97,23 +95,20 @@ def start_merge(spark: SparkSession, landing: str, dataset: Dataset, key: str,
 
     A later folder's version wins regardless of arrival order, and applying
     a batch twice changes nothing. Bad lines go to ``<table_name>_rejected``.
+    Read the table with :func:`flatload.plans.loads.merged_view`.
     """
+    run = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
     lines = stream_lines(spark, landing, dataset, max_files_per_trigger)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = with_reason(batch, dataset).persist(StorageLevel.MEMORY_AND_DISK)
+        step = f"{run}-{batch_id:012d}"
+        checked = checked_rows(batch, dataset).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            good = checked.filter(F.col("reason").isNull())
-            versions = (good.select(*declared_columns(F.col("record"), dataset),
-                                    F.col("folder").alias(merge.FOLDER),
-                                    strip_cr("line").alias(merge.LINE))
-                        .filter(F.col(key).isNotNull() & (F.col(key) != "None")))
-            before = store.latest_version(table_name)
-            current, layout = merge_target(store, table_name, key)
-            store.replace(table_name, merge.upsert(current, versions, key, dataset.columns), layout, based_on=before)
+            merge_step(store, table_name, good_versions(checked, key), dataset, key, step)
             rejects = (checked.filter(F.col("reason").isNotNull())
-                       .select(F.lit(dataset.name).alias("dataset"), "folder", "line", "reason"))
-            store.replace_partition(f"{table_name}_rejected", rejects, f"batch-{batch_id:012d}")
+                       .select(F.lit(dataset.name).alias("dataset"), "folder", "line", "reason",
+                               F.lit(step).alias("batch")))
+            store.replace_partition(f"{table_name}_rejected", rejects, "batch", step)
         finally:
             checked.unpersist()
 

@@ -18,7 +18,7 @@ def spark():
     session = build_session("local[8]", "flatload-tests", {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # the catalog's default folder, used only for short-lived bucketed entries
+        # the catalog's default folder, for published tables
         "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="flatload-test-warehouse-"),
     })
     session.sparkContext.setLogLevel("ERROR")

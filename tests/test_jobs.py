@@ -7,6 +7,7 @@ rules line by line in plain Python, with no Spark involved.
 from __future__ import annotations
 
 import collections
+import json
 import os
 
 import duckdb
@@ -38,14 +39,19 @@ def brute_lines(data_dir, dataset, file_name):
     for folder, fname, line in zip(df["folder"], df["file_name"], df["line"]):
         if fname != file_name:
             continue
-        status, obj = pv.parse_line(line)
-        record = dict(pv.string_record(obj)) if obj is not None else None
-        if status in (pv.BLANK, pv.MALFORMED, pv.NOT_OBJECT):
-            reason = status
-        elif any(name not in cols for name in record):
-            reason = "undeclared_name"
+        record = None
+        if not line.strip():
+            reason = "blank"
         else:
-            reason = None
+            try:
+                value = json.loads(line)
+            except ValueError:
+                reason = "malformed"
+            else:
+                value = {} if value is None else value
+                record = flat_record(value) if isinstance(value, dict) else None
+                reason = ("not_object" if record is None else
+                          None if cols.issuperset(record) else "undeclared_name")
         out.append((folder, line, reason, record))
     return out
 
@@ -170,9 +176,12 @@ def test_replace_table_returns_second_step(spark, sf_dir):
 
 
 def test_review_count_drift_plain_digits(spark, sf_dir):
-    rows = jobs.review_count_drift(spark, sf_dir).collect()
-    assert rows and all(r["difference"] is None or
-                        r["difference"] == r["declared_count"] - r["delivered"] for r in rows)
+    delivered = collections.Counter(r["business_id"] for r in merged_reviews(sf_dir))
+    expected = []
+    for b in merged_businesses(sf_dir):
+        listed, n = plain_number(b["review_count"], r"[0-9]+", int), delivered[b["business_id"]]
+        expected.append((b["business_id"], listed, n, None if listed is None else listed - n))
+    assert norm(jobs.review_count_drift(spark, sf_dir).collect()) == norm(expected)
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -232,6 +241,11 @@ def test_repeated_review_ids(spark, data_root, folder):
     assert norm(jobs.repeated_review_ids(spark, d).collect()) == norm(expected)
 
 
+def merged_reviews(d):
+    cols = declared(d)["review"]
+    return [dict(zip(cols, row)) for row in latest(brute_lines(d, "review", "review.json"), "review_id", cols)]
+
+
 def merged_businesses(d):
     cols = declared(d)["business"]
     return [dict(zip(cols, row)) for row in latest(brute_lines(d, "business", "business.json"),
@@ -686,3 +700,99 @@ def test_load_businesses_earliest_folder(spark, data_root, folder):
     assert got.columns == cols and len(cols) == 109
     assert all(t == "string" for _, t in got.dtypes)
     assert norm(got.collect()) == norm(expected)
+
+
+def same(got, expected):
+    """Equal rows but for rounding of doubles."""
+    key = lambda row: tuple("" if v is None or isinstance(v, float) else str(v) for v in row)
+    got, expected = sorted(map(tuple, got), key=key), sorted(map(tuple, expected), key=key)
+    assert [key(r) for r in got] == [key(r) for r in expected]
+    for a, b in zip(got, expected):
+        for x, y in zip(a, b):
+            assert (x is None) == (y is None) and (not isinstance(y, float) or abs(x - y) < 1e-9), (a, b)
+
+
+def rated_reviews(d):
+    for r in merged_reviews(d):
+        yield r, plain_number(r["stars"], r"-?[0-9]+(\.[0-9]+)?", float)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_best_in_city(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    stars, groups = collections.defaultdict(list), collections.defaultdict(list)
+    for r, s in rated_reviews(d):
+        if s is not None:
+            stars[r["business_id"]].append(s)
+    for b in merged_businesses(d):
+        state, city, rated = b["state"], b["city"], stars[b["business_id"]]
+        if any(t in (None, "None") or not t.strip() for t in (state, city)) or len(rated) < 2:
+            continue
+        items = {c.strip() for c in (b["categories"] or "None").split(",")} - {""}
+        for category in items if b["categories"] not in (None, "None") else ():
+            groups[state, city.strip().lower(), category].append(
+                (-sum(rated) / len(rated), -len(rated), b["business_id"], b["name"]))
+    expected = [(*place, i + 1, b, name, -n, -mean) for place, found in groups.items()
+                for i, (mean, n, b, name) in enumerate(sorted(found, key=lambda x: x[:3])[:3])]
+    same(jobs.best_in_city(spark, d, k=3, m=2).collect(), expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_business_month_report(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    names = {b["business_id"]: b["name"] for b in merged_businesses(d)}
+    reviews, visits = collections.defaultdict(list), collections.Counter()
+    for r, s in rated_reviews(d):
+        at = wall_clock(r["date"])
+        if at and r["business_id"] not in (None, "None"):
+            reviews[r["business_id"], at.date().replace(day=1)].append(s)
+    for b, text in latest(brute_lines(d, "checkin", "checkin.json"), "business_id", ["business_id", "date"]):
+        for item in (text or "").split(","):
+            at = wall_clock(item.strip(" "))
+            if at and "T" not in item:
+                visits[b, at.date().replace(day=1)] += 1
+    mean = lambda values: sum(values) / len(values) if values else None
+    by_business = collections.defaultdict(list)
+    for b, month in {*reviews, *visits}:
+        by_business[b].append(month)
+    expected = []
+    for b, months in by_business.items():
+        so_far = []
+        for month in sorted(months):
+            rated = [s for s in reviews.get((b, month), []) if s is not None]
+            so_far += rated
+            expected.append((b, month, names.get(b), len(reviews.get((b, month), [])), mean(rated), mean(so_far),
+                             visits[b, month]))
+    same(jobs.business_month_report(spark, d).collect(), expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_business_history(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    chosen = {}
+    for f, line, reason, record in brute_lines(d, "business", "business.json"):
+        if reason is None and record.get("business_id") not in (None, "None"):
+            line = line[:-1] if line.endswith("\r") else line
+            k = record["business_id"], f
+            if k not in chosen or line > chosen[k][0]:
+                chosen[k] = line, record
+    states = collections.defaultdict(list)
+    for (b, f), (_, record) in sorted(chosen.items(), key=lambda x: x[0]):
+        if not states[b] or states[b][-1][1] != record:
+            states[b].append((f, record))
+    expected = {(b, i + 1): (f, s[i + 1][0] if i + 1 < len(s) else None, record)
+                for b, s in states.items() for i, (f, record) in enumerate(s)}
+    rows = jobs.business_history(spark, d).collect()
+    assert {(r["business_id"], r["version"]): (r["valid_from"], r["valid_to"], r["record"]) for r in rows} == expected
+    assert len(rows) == len(expected)
+
+
+def test_publish_folder(spark, sf_dir):
+    rows = jobs.publish_folder(spark, sf_dir, database="published_reviews").collect()
+    for dataset, table_name in (("review", "review"), ("checkin", "check_in"), ("business", "business")):
+        lines = brute_lines(sf_dir, dataset, f"{dataset}.json")
+        records = [r for f, _, _, r in lines if f == min(x[0] for x in lines)]
+        expected = [(table_name, i + 1, c, len(records), sum(c in r for r in records))
+                    for i, c in enumerate(declared(sf_dir)[dataset])]
+        assert norm(r for r in rows if r["table_name"] == table_name) == norm(expected)
+        assert spark.newSession().table(f"published_reviews.{table_name}").count() == len(records)

@@ -9,7 +9,7 @@ from flatload.datasets import Dataset
 from flatload.operators import flatten, merge
 from flatload.operators.conform import conform_to_schema
 from flatload.operators.parse import parse_json_records, with_string_record
-from flatload.operators.validate import bad_lines, with_reason
+from flatload.operators.validate import bad_lines
 from flatload.plans import analytics
 
 CHECKIN = Dataset("checkin", "checkin.json", "check_in", ("business_id", "date"))
@@ -91,17 +91,13 @@ def versions(spark, rows):
     return spark.createDataFrame(rows, "business_id string, date string, _folder string, _line string")
 
 
-def test_upsert_latest_folder_wins_and_is_idempotent(spark):
-    cols = ["business_id", "date"]
-    f2 = versions(spark, [("b1", "new", "2026-02", "l2"), ("b2", "x", "2026-02", "a"),
-                          ("b2", "y", "2026-02", "b")])
-    f1 = versions(spark, [("b1", "old", "2026-01", "l1"), ("b3", "z", "2026-01", "q")])
-    t = merge.upsert(None, f2, "business_id", cols)
-    t = merge.upsert(t, f1, "business_id", cols)   # an older folder arrives late
-    t2 = merge.upsert(t, f1, "business_id", cols)  # and again
-    expected = [("b1", "new"), ("b2", "y"), ("b3", "z")]
-    assert sorted((r["business_id"], r["date"]) for r in t.collect()) == expected
-    assert sorted((r["business_id"], r["date"]) for r in t2.collect()) == expected
+def test_latest_folder_wins_then_the_greatest_line(spark):
+    rows = versions(spark, [("b1", "new", "2026-02", "l2"), ("b2", "x", "2026-02", "a"),
+                            ("b2", "y", "2026-02", "b"), ("b1", "old", "2026-01", "z"),
+                            ("b3", "z", "2026-01", "q"), (None, "n", "2026-01", "q")])
+    latest = merge.latest_per_key(rows, "business_id", ["business_id", "date"])
+    assert sorted((r["business_id"], r["date"]) for r in latest.collect()) == [
+        ("b1", "new"), ("b2", "y"), ("b3", "z")]
 
 
 def test_typed_conversions(spark):

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from flatload.datasets import Dataset
-from flatload.operators import merge
 from flatload.plans import loads
 from flatload.sources.lines import LineTables
-from flatload.sources.tables import TableChanged, TableNotFound, TableStore
+from flatload.sources.tables import TableNotFound, TableStore
 
 CHECKIN = Dataset("checkin", "checkin.json", "check_in", ("business_id", "date"))
 
@@ -76,71 +77,90 @@ def test_merge_folder_upserts_in_any_order(spark, scratch):
         store = TableStore(spark, f"file://{scratch}/wh-{len(order)}")
         for folder in order:
             loads.merge_folder(store, src, CHECKIN, folder, "business_id", "latest")
-        assert sorted(tuple(r) for r in loads.merged_view(store, "latest", CHECKIN).collect()) == expected
+        assert sorted(tuple(r) for r in loads.merged_view(store, "latest", CHECKIN, "business_id").collect()) == expected
     assert sorted(tuple(r) for r in loads.merge_all(src, CHECKIN, "business_id").collect()) == expected
 
 
-
-def catalog_tables(spark):
-    return {t.name for t in spark.catalog.listTables() if not t.isTemporary}
-
-
-def plan_tree(spark, df, view):
-    df.createOrReplaceTempView(view)
-    text = spark.sql(f"EXPLAIN FORMATTED SELECT * FROM {view}").collect()[0][0]
-    return text, text.split("\n\n")[0].splitlines()
+def files_below(path):
+    return {os.path.join(d, f) for d, _, files in os.walk(path) for f in files if f.endswith(".parquet")}
 
 
-def test_merged_table_is_bucketed_and_upsert_reads_it_in_place(spark, scratch):
+def test_merge_step_writes_only_its_own_rows(spark, scratch):
     rows = [("2026-01", "checkin.json", f'{{"business_id":"b{i}","date":"d{i}"}}') for i in range(20)]
     rows += [("2026-02", "checkin.json", '{"business_id":"b3","date":"later"}')]
     src = source_of(spark, rows)
-    store = TableStore(spark, f"file://{scratch}/wh-bucketed")
+    store = TableStore(spark, f"file://{scratch}/wh")
     loads.merge_folder(store, src, CHECKIN, "2026-01", "business_id", "latest")
-    layout = store.bucketing("latest")
-    assert layout is not None and layout[0] == "business_id"
-    tables_before = catalog_tables(spark)
-
-    current = store.read("latest")
-    delivered = loads.delivered_versions(src.lines(CHECKIN, ["2026-02"]), CHECKIN, "business_id")
-    text, tree = plan_tree(spark, merge.upsert(current, delivered, "business_id", CHECKIN.columns),
-                           "upsert_plan")
-    # the stored side (the join's left input) is a bucketed scan with no
-    # exchange between it and the join
-    join = next(i for i, line in enumerate(tree) if "Join" in line)
-    scan = next(i for i, line in enumerate(tree) if "Scan parquet spark_catalog" in line)
-    assert join < scan and not any("Exchange" in line for line in tree[join:scan])
-    assert "Bucketed: true" in text
-
+    before = files_below(f"{scratch}/wh/latest/partitions")
     loads.merge_folder(store, src, CHECKIN, "2026-02", "business_id", "latest")
-    assert store.bucketing("latest") == layout
-    got = dict(tuple(r) for r in loads.merged_view(store, "latest", CHECKIN).collect())
+    added = files_below(f"{scratch}/wh/latest/partitions") - before
+    assert spark.read.parquet(*added).count() == 1
+    got = dict(tuple(r) for r in loads.merged_view(store, "latest", CHECKIN, "business_id").collect())
     assert len(got) == 20 and got["b3"] == "later" and got["b4"] == "d4"
-    # the short-lived catalog entries are gone
-    assert catalog_tables(spark) == tables_before
+
+
+def test_compaction_keeps_steps_written_meanwhile(spark, scratch):
+    src = source_of(spark, [("1", "checkin.json", '{"business_id":"a","date":"1"}'),
+                            ("2", "checkin.json", '{"business_id":"a","date":"2"}'),
+                            ("3", "checkin.json", '{"business_id":"b","date":"3"}')])
+    store = TableStore(spark, f"file://{scratch}/wh")
+
+    def merge(folder):
+        loads.merge_folder(store, src, CHECKIN, folder, "business_id", "latest")
+
+    def rows():
+        return sorted(tuple(r) for r in loads.merged_view(store, "latest", CHECKIN, "business_id").collect())
+
+    merge("1")
+    read = store.current("latest")
+    merge("2")
+    store.current = lambda name: read  # as if the compaction had read the table before this step
+    loads.compact(store, "latest", CHECKIN, "business_id")
+    del store.current
+    assert rows() == [("a", "2")] and len(store.current("latest")) == 2
+    loads.compact(store, "latest", CHECKIN, "business_id")
+    assert rows() == [("a", "2")] and len(store.current("latest")) == 1
+    merge("1")
+    merge("3")
+    assert rows() == [("a", "2"), ("b", "3")]
+
+
+def test_filter_on_a_partition_reads_only_its_folder(spark, scratch):
+    store = TableStore(spark, f"file://{scratch}/wh")
+    for value in ("2026-01", "2026 02", "a=b/c%d"):
+        rows = spark.createDataFrame([(value, "x")], "folder string, v string")
+        store.replace_partition("t", rows, "folder", value)
+    found = store.read("t")
+    assert found.columns == ["folder", "v"]
+    assert {r["folder"] for r in found.collect()} == {"2026-01", "2026 02", "a=b/c%d"}
+    one = found.filter(F.col("folder") == "2026 02")
+    one.createOrReplaceTempView("one_partition")
+    plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM one_partition").collect()[0][0]
+    assert "PartitionFilters: [isnotnull(folder" in plan and one.count() == 1
+
+
+def test_published_table_is_read_by_name_in_another_session(spark, scratch):
+    store = TableStore(spark, f"file://{scratch}/wh")
+    other = spark.newSession()
+    for value in ("one", "two"):
+        store.replace("t", spark.createDataFrame([(value,)], "x string"))
+        store.publish("t", "published_test")
+        assert [r["x"] for r in other.sql("SELECT x FROM published_test.t").collect()] == [value]
 
 
 def test_commit_record_keeps_unusual_column_names(spark, scratch):
     store = TableStore(spark, f"file://{scratch}/wh-names")
     name = "it's a\\b-c"
     store.replace("t", spark.range(2).select(F.col("id").cast("string").alias(name)))
-    store.replace("u", spark.range(2).select(F.col("id").cast("string").alias(name)), (name, 4))
     assert store.read("t").columns == [name]
-    assert store.read("u").columns == [name] and store.bucketing("u") == (name, 4)
-    assert sorted(r[0] for r in store.read("u").collect()) == ["0", "1"]
+    assert sorted(r[0] for r in store.read("t").collect()) == ["0", "1"]
 
 
-def test_write_that_ends_last_is_the_newest_and_stale_merges_fail(spark, scratch):
+def test_write_that_ends_last_is_the_newest(spark, scratch):
     store = TableStore(spark, f"file://{scratch}/wh")
-    one, two = (spark.createDataFrame([(v,)], "x string") for v in ("one", "two"))
-    store.replace("t", one)
-    before = store.latest_version("t")
-    TableStore(spark, store.root).replace("t", two)
-    with pytest.raises(TableChanged):
-        store.replace("t", one, based_on=before)
-    assert table_rows(store, "t") == [("two",)]
-    store.replace("t", one, based_on=store.latest_version("t"))
-    assert table_rows(store, "t") == [("one",)]
+    for value in ("one", "two", "one"):
+        TableStore(spark, store.root).replace("t", spark.createDataFrame([(value,)], "x string"))
+        assert table_rows(store, "t") == [(value,)]
 
 
 def test_unknown_folder_keeps_the_tables(spark, scratch):
