@@ -146,6 +146,16 @@ def _id_text(obj: dict | None, id_name: str | None) -> str | None:
     return dict(pv.string_record(obj)).get(id_name) if obj and id_name else None
 
 
+def _leaf_texts(lines: pa.Array, name: str) -> pa.Array:
+    statuses, texts = [], []
+    for line in lines.to_pylist():
+        status, obj = pv.parse_line(line)
+        value = pv.flatten_into({}, obj).get(name) if obj else None
+        statuses.append(status)
+        texts.append(None if value is None else pv.render(value))
+    return pa.StructArray.from_arrays([_status_array(statuses), _texts(texts)], names=["status", "text"])
+
+
 def _member_records(lines: pa.Array, key: str, prefix: str, id_name: str) -> pa.Array:
     statuses, ids, maps = [], [], _MapBuilder()
     for line in lines.to_pylist():
@@ -234,6 +244,15 @@ def declared_values(line: Column | str, declared: Sequence[str], wanted: Sequenc
     return _udf(lambda a: _declared_values(a, names, columns), result)(_col(line))
 
 
+def leaf_text(line: Column | str, name: str) -> Column:
+    """``struct<status, text>``: the text that a line's record has under ``name``.
+
+    Unlike in the record, a null value is NULL, so it differs from the text ``None``.
+    """
+    result = T.StructType([T.StructField(n, T.StringType()) for n in ("status", "text")])
+    return _udf(lambda a: _leaf_texts(a, name), result)(_col(line))
+
+
 def member_record(line: Column | str, key: str, prefix: str, id_name: str) -> Column:
     """Record of only the top-level value under ``key``, named under ``prefix``.
 

@@ -11,7 +11,7 @@ from the data by Spark, such as the earliest delivery folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from flatload.operators import flatten as flat
 from flatload.operators.conform import conform_to_schema as conform_records
 from flatload.operators.parse import LOADABLE, parse_json_records as parse_records
 from flatload.operators.parse import with_string_record
-from flatload.plans import analytics, audits, loads
+from flatload.plans import analytics, audits, erasure, growth, loads
 from flatload.session import ensure_importable, scratch_path
 from flatload.sources.lines import LineTables
 from flatload.sources.tables import TableStore
@@ -300,6 +300,12 @@ def load_folder_with_quarantine(spark: SparkSession, tables_dir: str,
     return loads.load_folder_with_quarantine(new_warehouse(spark), source, datasets, folder)
 
 
+def load_with_new_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every folder into tables that grow by undeclared names; report their columns."""
+    source, datasets = open_tables(spark, tables_dir)
+    return growth.load_with_new_columns(new_warehouse(spark), source, datasets)
+
+
 def replace_table(spark: SparkSession, tables_dir: str, first: str | None = None,
                   second: str | None = None) -> DataFrame:
     """Replace check_in with one folder's rows, then another's, then no rows.
@@ -354,6 +360,18 @@ def merge_reviews_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _merged(spark, tables_dir, REVIEW)
 
 
+def erase_users(spark: SparkSession, tables_dir: str, users: Collection[str] | None = None) -> DataFrame:
+    """Erase users' reviews from all delivered review files and from the merged table.
+
+    Returns kept and erased lines per file. By default the user with most lines goes.
+    """
+    source, datasets = open_tables(spark, tables_dir)
+    review, store = datasets[REVIEW], new_warehouse(spark)
+    users = [erasure.busiest(source, review)] if users is None else users
+    erasure.erase_lines(store, source, review, users, KEYS[REVIEW], f"{review.table_name}_latest")
+    return store.read(erasure.ERASURES)
+
+
 MERGE_CHECKINS_LATEST_SQL = f"""
 SELECT business_id, date FROM ({_GOOD_CHECKINS_SQL}) AS good
 WHERE business_id IS NOT NULL AND business_id <> 'None'

@@ -193,6 +193,13 @@ def compact(store: TableStore, table_name: str, dataset: Dataset, key: str) -> C
     return store.replace(table_name, latest.withColumn(merge.STEP, F.lit("")), covers=commits)
 
 
+def rebuild_merged(store: TableStore, source, dataset: Dataset, key: str, table_name: str) -> Commit:
+    """Replace a merged table, with all its steps, by the latest versions of what ``source`` holds now."""
+    delivered = delivered_versions(source.lines(dataset), dataset, key)
+    latest = merge.latest_per_key(delivered, key, dataset.columns)
+    return store.replace(table_name, latest.withColumn(merge.STEP, F.lit("")))
+
+
 def merge_all(source, dataset: Dataset, key: str, folders: Iterable[str] | None = None,
               columns: Sequence[str] | None = None) -> DataFrame:
     """The latest version of every key over all folders, in one aggregation.
