@@ -1,11 +1,16 @@
 """Prepare training sequences from a table of documents, stage by stage.
 
 Each stage gets the documents its predecessor kept, as written, and returns the documents it
-keeps with the same columns; the last one returns the packed pieces.
+keeps with the same columns; the last one returns the packed pieces. Null and empty texts fail
+the quality rules. Repeated rows go as near copies do, except that rows sharing one id stay or
+go together. Null languages and sources are groups of their own. Rows without an id pass all
+stages but the mix, which can't tell their share.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +22,29 @@ from flatload.llm.quality import judge, measure
 from flatload.llm.simhash import drop_near_copies
 
 
+#: Columns that the stages read; others are carried along.
+KNOWN = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def with_others_aside(docs: DataFrame, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``stage`` while all other columns wait in one: their names can't clash with those it adds."""
+    others = [c for c in docs.columns if c.lower() not in KNOWN]
+    if not others:
+        return stage(docs).select(*docs.columns)
+    aside = F.struct(*(F.col(f"`{c}`") for c in others)).alias("other_columns")
+    back = [F.col("other_columns")[c].alias(c) if c in others else F.col(c) for c in docs.columns]
+    return stage(docs.select(*KNOWN, aside)).select(*back)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return judge(settle(measure(docs), "measured")).where("kept").select(*docs.columns)
+    return with_others_aside(docs, lambda d: judge(settle(measure(d), "measured")).where("kept"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that many of them share; lengths follow the text."""
-    return dedup_lines(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return with_others_aside(docs, lambda d: dedup_lines(d).withColumn("n_chars", length))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
