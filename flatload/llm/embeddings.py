@@ -1,7 +1,8 @@
 """Near-duplicate vectors through a pivot-permutation index.
 
-A bounded sample of vectors serves as reference points. Every vector is described by its
-nearest pivots; near neighbours have most of them in common. Inverted lists name the vectors
+A bounded sample of vectors serves as reference points, or pivots. They keep a distance from
+each other: else a large group of near copies would hold many of them, and its members would
+have different nearest pivots and never meet. Every vector is described by its nearest pivots; near neighbours have most of them in common. Inverted lists name the vectors
 of every pivot. Two vectors that share at least ``SHARED`` of their ``near`` pivots also share
 one among the first ``near - SHARED + 1`` in a fixed order, so only those lists are filled: a
 pair with the wanted shared-pivot count meets in them without counting pairs. Every pair that
@@ -24,6 +25,8 @@ from flatload.llm.common import components, local_forest, read_table, settle
 
 #: Pivots: this many times the root of the number of vectors, within the bounds.
 PIVOTS_PER_ROOT, MIN_PIVOTS, MAX_PIVOTS = 1.5, 16, 8192
+#: Pivots lie further apart than this many times the angle of a link.
+APART = 1.5
 SHARED = 3
 BLOCK = 2048
 
@@ -43,6 +46,21 @@ def _unit(values: pa.Array, width: int) -> np.ndarray:
     return out / np.sqrt((out * out).sum(1, keepdims=True))
 
 
+def spread_out(unit: np.ndarray, min_cosine: float) -> np.ndarray:
+    """The rows of ``unit``, less those that lie too close to a row kept before them."""
+    limit = np.cos(min(APART * np.arccos(np.clip(min_cosine, -1, 1)), np.pi))
+    kept = unit[:0]
+    for at in range(0, len(unit), 256):
+        part = unit[at:at + 256]
+        part = part[(part @ kept.T < limit).all(1)]
+        close, own = part @ part.T >= limit, []
+        for i in range(len(part)):
+            if not close[i, own].any():
+                own.append(i)
+        kept = np.concatenate([kept, part[own]])
+    return kept
+
+
 def _links(width: int, min_cosine: float):
     """Links within one block of a pivot's list, or between two blocks."""
 
@@ -95,7 +113,7 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         return _result(every, id_col, None, None)
     wanted = int(min(max(PIVOTS_PER_ROOT * count ** 0.5, MIN_PIVOTS), MAX_PIVOTS))
     sample = entries.orderBy(F.xxhash64("node"), "node").limit(wanted).select("vector").toArrow()["vector"].combine_chunks()
-    pivots = _unit(sample, width)
+    pivots = spread_out(_unit(sample, width), min_cosine)
     near = near_pivots(len(pivots))
     lists = max(1, near - SHARED + 1)
 
