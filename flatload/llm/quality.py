@@ -4,6 +4,9 @@ Every document gets a few counts, all from built-in Spark functions. Their share
 summarised in KLL quantile sketches per (language, source). Sketches merge, so the limits of
 a source, of a language and of the whole corpus come from the same small rows; a small group
 borrows the limits of the next larger one. Documents are then joined with their limits.
+
+Junk lies at the upper end of every measure, so limits come from the lower end alone: up to
+about three quarters of a source can be junk without raising its limits.
 """
 
 from __future__ import annotations
@@ -16,10 +19,11 @@ from flatload.llm.common import free_name, read_table, settle
 SYMBOLS = "[#*$%&|<>]"
 #: Groups with fewer documents than this use the sketches of a larger group.
 MIN_GROUP = 200
-#: Per measure: the least distance between a group's median and its limit, so that a group of
-#: near-identical documents does not reject harmless ones.
+#: Per measure: the least distance between a group's first quartile and its limit, so that a
+#: group of near-identical documents does not reject harmless ones. It decides wherever most
+#: documents have none of what is measured, as is usual for symbols and repeats in prose.
 LEAST_SPREAD = {"symbol_share": 0.05, "repeat_share": 0.2, "dup_line_share": 0.3, "word_length": 6.0}
-#: A limit lies this many spreads (median to third quartile) above the median.
+#: A limit lies this many spreads (first decile to first quartile) above the first quartile.
 SPREADS = 12.0
 
 
@@ -82,8 +86,8 @@ def limits(measured: DataFrame, lang_col: str = "lang", source_col: str = "sourc
         F.grouping_id("lang", "source").alias("level"), F.sum("n").alias("n"), *(F.kll_merge_agg_double(k).alias(k) for k in shares))
     limit = {}
     for k in shares:
-        middle, upper = F.kll_sketch_get_quantile_double(k, F.lit(0.5)), F.kll_sketch_get_quantile_double(k, F.lit(0.75))
-        limit[k] = middle + F.greatest(SPREADS * (upper - middle), F.lit(LEAST_SPREAD[k]))
+        least, low = F.kll_sketch_get_quantile_double(k, F.lit(0.1)), F.kll_sketch_get_quantile_double(k, F.lit(0.25))
+        limit[k] = low + F.greatest(SPREADS * (low - least), F.lit(LEAST_SPREAD[k]))
     merged = merged.select("lang", "source", "level", "n", F.struct(*(v.alias(k) for k, v in limit.items())).alias("limit"))
     own = merged.where("level = 0").select("lang", "source", "n", F.col("limit").alias("own"))
     by_lang = merged.where("level = 1").select(F.col("lang").alias("l"), F.col("n").alias("lang_n"), F.col("limit").alias("lang_limit"))
