@@ -163,15 +163,17 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     docs = without(docs, ["n_lines", "n_dropped"])
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
     found = texts.mapInArrow(_digests(min_chars), "doc long, hi long, lo long")
-    repeated = settle(found.groupBy("hi", "lo").agg(F.count("*").alias("docs"), F.max("doc").alias("keeper"))
+    # documents decide whether a line goes, rows how many probes its digest causes
+    repeated = settle(found.groupBy("hi", "lo", "doc").agg(F.count("*").alias("rows"))
+                      .groupBy("hi", "lo").agg(F.count("*").alias("docs"), F.sum("rows").alias("rows"), F.max("doc").alias("keeper"))
                       .where(F.col("docs") >= min_docs), "repeated-lines")
-    keys, total = repeated.agg(F.count("*"), F.coalesce(F.sum("docs"), F.lit(0))).first()
+    keys, total = repeated.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0))).first()
     heavy = {np.array([r["hi"], r["lo"]], np.int64).tobytes(): r["keeper"]
-             for r in repeated.where(F.col("docs") > total / HEAVY).collect()}
+             for r in repeated.where(F.col("rows") > total / HEAVY).collect()}
 
     shards = max(1, -(-keys // SHARD_KEYS))
     shard = F.expr(f"pmod(hi, {shards})").alias("shard")
-    index = repeated.where(F.col("docs") <= total / HEAVY).select(shard, "hi", "lo", "docs", "keeper").groupBy("shard").applyInArrow(
+    index = repeated.where(F.col("rows") <= total / HEAVY).select(shard, "hi", "lo", "docs", "keeper").groupBy("shard").applyInArrow(
         _build_shard, "shard long, index binary, arrays binary")
     probes = texts.mapInArrow(_digests(min_chars, frozenset(heavy)), "doc long, hi long, lo long").select(
         shard, "doc", "hi", "lo", F.lit(None).cast("binary").alias("index"), F.lit(None).cast("binary").alias("arrays"))
