@@ -3,8 +3,8 @@
 Each stage gets the documents its predecessor kept, as written, and returns the documents it
 keeps with the same columns; the last one returns the packed pieces. Null and empty texts fail
 the quality rules. Repeated rows go as near copies do, except that rows sharing one id stay or
-go together. Null languages and sources are groups of their own. Rows without an id pass all
-stages but the mix, which can't tell their share.
+go together. Null languages and sources are groups of their own. Rows without an id take part
+in the mix like any other.
 """
 
 from __future__ import annotations

@@ -65,8 +65,9 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     order, part = free_name(docs, "shuffled_at"), free_name(docs, "slice")
     before, within = free_name(docs, "before_slice"), free_name(docs, "within_slice")
     source = F.col(source_col)
-    sized = settle(docs.withColumn("size", word_count(F.col(text_col))).drop(text_col)
-                   .withColumn(order, F.xxhash64(F.lit(seed), F.col(id_col))), "sized")
+    # rows without an id are shuffled by their text
+    shuffled = F.when(F.col(id_col).isNull(), F.xxhash64(F.lit(seed), F.col(text_col))).otherwise(F.xxhash64(F.lit(seed), F.col(id_col)))
+    sized = settle(docs.withColumns({"size": word_count(F.col(text_col)), order: shuffled}).drop(text_col), "sized")
     totals = {r[0]: (r[1], r[2]) for r in sized.groupBy(source.cast("string")).agg(F.sum("size"), F.count("*")).collect()}
     goal = targets({s: n for s, (n, _) in totals.items()}, weights, budget_share, max_repeats)
     rows = [(s, n, goal[s], max(0, -(-count // SLICE_ROWS) - 1).bit_length()) for s, (n, count) in totals.items()]
@@ -93,14 +94,16 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **settings) -> DataFrame:
     """The documents of the mix, with the columns of ``docs``: a document taken twice is there twice.
 
-    A document that the cut meets comes whole if at least half of it is taken, else not. Rows
-    without an id are left out, since their share of the mix can't be told.
+    A document that the cut meets comes whole if at least half of it is taken, else not. Every
+    row counts by itself, whether its id is null, shared or its own.
     """
-    mixed = mix(docs.select(id_col, text_col, source_col), id_col, text_col, source_col, **settings)
-    own, copies = free_name(docs, "mixed_id"), free_name(docs, "copies")
-    wanted = mixed.where("taken > 0").groupBy(F.col(id_col).alias(own)).agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias(copies))
-    return (docs.join(wanted.where(F.col(copies) > 0), F.col(id_col) == F.col(own))
-            .withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(own, copies))
+    row, copies = free_name(docs, "mixed_row"), free_name(docs, "copies")
+    # written, so that a row has the same key in the mix and in the join
+    docs = settle(docs.withColumn(row, F.monotonically_increasing_id()), "rows-to-mix")
+    mixed = mix(docs.select(id_col, text_col, source_col, row), id_col, text_col, source_col, **settings)
+    wanted = mixed.where("taken > 0").select(row, F.round(F.col("taken") / F.col("size")).cast("int").alias(copies))
+    return (docs.join(wanted.where(F.col(copies) > 0), row)
+            .withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).drop(row, copies))
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:

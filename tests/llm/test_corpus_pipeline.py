@@ -47,7 +47,9 @@ def test_each_stage_does_its_part_and_carries_other_columns(spark, tmp_path):
     assert single == sorted([*range(40), 3])
     assert set(mixed) <= set(single) and len(set(mixed)) > 25
     pieces = out.collect()
-    assert sorted(r["doc_id"] for r in pieces) == mixed
+    assert sorted(r["doc_id"] for r in pieces if r["doc_id"] is not None) == mixed
+    # the document without an id is mixed and packed like the others
+    assert sum(r["doc_id"] is None for r in pieces) == sum(r["doc_id"] is None for r in rows) > 0
     assert max(r["offset"] + r["length"] for r in pieces) <= 4096
 
 
