@@ -26,6 +26,8 @@ from flatload.llm.common import map_arrow, settle
 MOST_BITS = 24
 #: Counters that travel together when the tasks' sketches are added up.
 SLICE = 1 << 16
+#: A prefix is very common if it has more than one in so many of the rows.
+COMMON = 1_000
 NOTHING = sha256(b"").hexdigest()
 
 
@@ -147,6 +149,15 @@ def _digests(rows: list[tuple[int, int, str]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string()), strict=True)], ["p1", "p2", "ends_sha256"])
 
 
+def _joined(rows: DataFrame, nodes: DataFrame, name: list[str]) -> DataFrame:
+    """``rows`` with their node. Those of very common prefixes, such as the empty one, aren't shuffled.
+
+    No more than ``COMMON`` nodes can each hold that part of all rows, so these can go to every task.
+    """
+    common = F.broadcast(nodes.where(F.col("n") * COMMON >= rows.count()))
+    return rows.join(common, name).unionByName(rows.join(common, name, "left_anti").join(nodes, name))
+
+
 def _grouped(rows: DataFrame) -> DataFrame:
     """The nodes of prefixes that may be shared.
 
@@ -156,7 +167,7 @@ def _grouped(rows: DataFrame) -> DataFrame:
     """
     name = ["p1", "p2"]
     nodes = rows.groupBy(*name).agg(F.min("conv").alias("first"), F.count("*").alias("n"), F.bool_and("last").alias("childless"))
-    rows = rows.join(nodes, name).withColumn("own", F.col("first") == F.col("conv"))
+    rows = _joined(rows, settle(nodes, "shared-nodes"), name).withColumn("own", F.col("first") == F.col("conv"))
     path = Window.partitionBy("conv").orderBy("depth")
     rows = rows.withColumns({"before": F.lag(F.struct("depth", "first")).over(path), "after": F.lead(F.struct("depth", "own")).over(path)})
     parent = F.when(F.col("before.depth") == F.col("depth") - 1, F.col("before.first")).when(F.col("depth") > 0, F.col("conv"))
