@@ -30,18 +30,25 @@ from flatload.sources.tables import TableStore
 LINE_TABLES = {REVIEW: "review_lines", CHECKIN: "checkin_lines", BUSINESS: "business_lines"}
 KEYS = {REVIEW: "review_id", CHECKIN: "business_id", BUSINESS: "business_id"}
 
-def open_tables(spark: SparkSession, tables_dir: str) -> tuple[LineTables, dict[str, Dataset]]:
-    """The line tables and the dataset declarations of ``tables_dir``."""
+
+def open_tables(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> tuple[LineTables, dict[str, Dataset]]:
+    """The line tables and the dataset declarations of ``tables_dir``.
+
+    Files that an erasure has rewritten in ``store`` take the place of the delivered ones.
+    """
     ensure_importable(spark)
     base = tables_dir.rstrip("/")
     source = LineTables.from_folder(spark, base, LINE_TABLES)
     datasets = read_declared(spark.read.parquet(f"{base}/declared_columns.parquet"))
+    if store is not None:
+        for dataset in datasets.values():
+            source = erasure.what_is_left(store, source, dataset)
     return source, datasets
 
 
-def new_warehouse(spark: SparkSession) -> TableStore:
-    """An empty table store of its own under the shared folder."""
-    return TableStore(spark, scratch_path(spark, "warehouse"))
+def new_warehouse(spark: SparkSession, database: str | None = None) -> TableStore:
+    """The tables of a catalog database, a new one by default, with their files under the shared folder."""
+    return TableStore(spark, scratch_path(spark, "warehouse"), database)
 
 
 def delivered_folders(source: LineTables, dataset: Dataset) -> list[str]:
@@ -210,9 +217,7 @@ def _load_one(spark: SparkSession, tables_dir: str, name: str, folder: str | Non
     source, datasets = open_tables(spark, tables_dir)
     dataset = datasets[name]
     folder = folder or _earliest(source, dataset)
-    store = new_warehouse(spark)
-    loads.load_table(store, source, dataset, [folder])
-    return store.read(dataset.table_name)
+    return loads.load_table(new_warehouse(spark), source, dataset, [folder])
 
 
 def load_reviews(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -266,11 +271,11 @@ def publish_folder(spark: SparkSession, tables_dir: str, folder: str | None = No
     each published column with the table's rows and how many fill it.
     """
     source, datasets = open_tables(spark, tables_dir)
-    store = new_warehouse(spark)
+    store = new_warehouse(spark, database)
     loads.load_folder(store, source, datasets, folder or _earliest(source, datasets[REVIEW]))
     profiles = []
     for d in datasets.values():
-        published = spark.table(store.publish(d.table_name, database))
+        published = store.read(d.table_name)
         profiles.append(audits.column_profile(published, d.columns).select(
             F.lit(d.table_name).alias("table_name"), "position", "column_name",
             F.expr("null_rows + none_rows + value_rows").alias("row_count"),
@@ -323,7 +328,7 @@ def replace_table(spark: SparkSession, tables_dir: str, first: str | None = None
     loads.load_table(store, source, checkin, [first])
     after_second = loads.load_table(store, source, checkin, [second])
     loads.load_table(store, source, checkin, [])
-    return store.read_version(after_second)
+    return after_second
 
 
 def replace_folder_partition(spark: SparkSession, tables_dir: str,
@@ -340,33 +345,37 @@ def replace_folder_partition(spark: SparkSession, tables_dir: str,
         folders = folders + folders[:1]
     store = new_warehouse(spark)
     loads.load_partitions(store, source, review, folders, "review_by_folder")
-    return store.read("review_by_folder")
+    return store.read("review_by_folder").select("folder", *review.columns)
 
 
 # -- merges and analysis ------------------------------------------------------
 
-def _merged(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    source, datasets = open_tables(spark, tables_dir)
+def _merged(spark: SparkSession, tables_dir: str, name: str, database: str | None = None) -> DataFrame:
+    store = new_warehouse(spark, database)
+    source, datasets = open_tables(spark, tables_dir, store)
     dataset = datasets[name]
-    store = new_warehouse(spark)
     table = f"{dataset.table_name}_latest"
     for folder in delivered_folders(source, dataset):
         loads.merge_folder(store, source, dataset, folder, KEYS[name], table)
-    return loads.merged_view(store, table, dataset, KEYS[name])
+    return store.read(table)
 
 
-def merge_reviews_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert every folder's reviews, in name order, into one table by review_id."""
-    return _merged(spark, tables_dir, REVIEW)
+def merge_reviews_latest(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Upsert every folder's reviews, in name order, into one table by review_id.
+
+    Given a ``database`` in which users were erased, their reviews stay away.
+    """
+    return _merged(spark, tables_dir, REVIEW, database)
 
 
-def erase_users(spark: SparkSession, tables_dir: str, users: Collection[str] | None = None) -> DataFrame:
+def erase_users(spark: SparkSession, tables_dir: str, users: Collection[str] | None = None, database: str | None = None) -> DataFrame:
     """Erase users' reviews from all delivered review files and from the merged table.
 
-    Returns kept and erased lines per file. By default the user with most lines goes.
+    Returns kept and erased lines per file. By default the user with most lines goes. Later jobs
+    that name the same ``database`` read the files without those lines, in any session.
     """
     source, datasets = open_tables(spark, tables_dir)
-    review, store = datasets[REVIEW], new_warehouse(spark)
+    review, store = datasets[REVIEW], new_warehouse(spark, database)
     users = [erasure.busiest(source, review)] if users is None else users
     erasure.erase_lines(store, source, review, users, KEYS[REVIEW], f"{review.table_name}_latest")
     return store.read(erasure.ERASURES)

@@ -39,23 +39,42 @@ def mark_lines(lines: DataFrame, ids: Collection[str], name: str = "user_id") ->
     return parsed.withColumn("erased", F.coalesce(erased, F.lit(False))).drop("_user")
 
 
+def _rewritten(dataset: Dataset) -> str:
+    return f"{dataset.name}_lines_rewritten"
+
+
+def what_is_left(store: TableStore, source: LineTables, dataset: Dataset) -> LineTables:
+    """``source`` with the files that an erasure has rewritten in ``store`` in place of the delivered ones."""
+    if not store.exists(_rewritten(dataset)):
+        return source
+    stored, lines = store.read(_rewritten(dataset)), source.all_lines(dataset.name)
+    kept = lines.join(stored.where("line IS NULL").select(*FILE), FILE, "left_anti").select(*lines.columns)
+    return LineTables({**source.tables, dataset.name: kept.unionByName(stored.where("line IS NOT NULL"))})
+
+
 def erase_lines(store: TableStore, source: LineTables, dataset: Dataset, ids: Collection[str], key: str,
                 table_name: str, name: str = "user_id") -> LineTables:
     """Erase the lines of ``ids`` from every file of a line table; return the source that is left.
 
     All files count, those that no load reads included. Writes three tables: ``erasures``
-    (``folder, file_name, kept_lines, erased_lines`` of every file), ``<dataset>_lines`` with the
-    rewritten files, and the merged table ``table_name`` over ``key``. Earlier versions of these
-    tables stay in the store until its operator removes them, and so do the delivered files.
+    (``folder, file_name, kept_lines, erased_lines`` of every file), ``<dataset>_lines_rewritten`` with
+    the files written anew, and the merged table ``table_name`` over ``key``. :func:`what_is_left` reads
+    the rewritten files in any later session. Folders that these tables no longer name stay until their
+    operator removes them, and so do the delivered files.
     """
-    lines = source.all_lines(dataset.name)
+    lines = what_is_left(store, source, dataset).all_lines(dataset.name)
     counts = mark_lines(spread(lines.select(*FILE, "line")), ids, name).groupBy(*FILE).agg(
         F.count_if(~F.col("erased")).alias("kept_lines"), F.count_if("erased").alias("erased_lines"))
     # one row per file: small beside the lines, and Spark broadcasts it where it fits
-    affected = store.read_version(store.replace(ERASURES, counts)).where("erased_lines > 0").select(*FILE)
+    affected = store.replace(ERASURES, counts).where("erased_lines > 0").select(*FILE)
     rewritten = mark_lines(spread(lines.join(affected, FILE, "left_semi")), ids, name).where("NOT erased").select(*lines.columns)
-    written = store.read_version(store.replace(f"{dataset.name}_lines", rewritten))
-    left = LineTables({**source.tables, dataset.name: lines.join(affected, FILE, "left_anti").select(*lines.columns).unionByName(written)})
+    # a row without a line names a rewritten file, of which nothing may be left
+    marks = affected.select([F.col(c) if c in FILE else F.lit(None).cast(lines.schema[c].dataType).alias(c) for c in lines.columns])
+    stored = rewritten.unionByName(marks)
+    if store.exists(_rewritten(dataset)):
+        stored = stored.unionByName(store.read(_rewritten(dataset)).join(affected, FILE, "left_anti").select(*lines.columns))
+    store.replace(_rewritten(dataset), stored)
+    left = what_is_left(store, source, dataset)
     loads.rebuild_merged(store, left, dataset, key, table_name)
     return left
 

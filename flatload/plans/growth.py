@@ -33,7 +33,7 @@ def _load(store: TableStore, records: DataFrame, dataset: Dataset) -> list[tuple
     """Write one table with all its columns; report them with the rows that fill each."""
     columns = [(c, None) for c in dataset.columns] + new_names(records, dataset)
     rows = records.where(F.col("status").isin(*LOADABLE)).select(*[F.col("record").getItem(c).alias(c) for c, _ in columns])
-    written = store.read_version(store.replace(dataset.table_name, rows))
+    written = store.replace(dataset.table_name, rows)
     # plain names: delivered ones may differ in case only, or hold any character
     plain = [f"c{i}" for i in range(len(columns))]
     filled = written.toDF(*plain).agg(*[F.count(c) for c in plain]).first()

@@ -2,13 +2,14 @@
 
 Each load is one Spark job per table with no shuffle: scan the file's lines,
 parse and flatten them in an Arrow UDF, check every line, project the
-declared columns and write a new table version. A bad line fails the job
-before the version is committed, so the table keeps its previous rows; a
-killed run leaves an uncommitted folder that a rerun simply ignores.
+declared columns and write them to a new folder. A bad line fails the job
+before the table's name points there, so the table keeps its previous rows; a
+killed run leaves a folder that nothing names.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,7 +22,7 @@ from flatload.functions.records import strip_cr
 from flatload.operators import merge
 from flatload.functions import sql
 from flatload.operators.validate import BAD_LINE, checked_rows, require_good
-from flatload.sources.tables import Commit, TableStore, row_counts
+from flatload.sources.tables import TableStore, row_counts
 
 REJECTED = "rejected"
 
@@ -31,11 +32,12 @@ def _declared(df: DataFrame, dataset: Dataset, keep=()) -> DataFrame:
 
 
 def load_table(store: TableStore, source, dataset: Dataset,
-               folders: Iterable[str], table_name: str | None = None) -> Commit:
+               folders: Iterable[str], table_name: str | None = None) -> DataFrame:
     """Replace ``dataset``'s table with one row per line of its file in ``folders``.
 
     Repeats and re-deliveries are kept; nothing is merged by id. Any bad
-    line fails the run and the table keeps its previous rows.
+    line fails the run and the table keeps its previous rows. Returns the
+    rows written.
     """
     rows = require_good(checked_rows(source.lines(dataset, list(folders)), dataset), dataset)
     return store.replace(table_name or dataset.table_name, _declared(rows, dataset))
@@ -113,14 +115,14 @@ def load_folder_with_quarantine(store: TableStore, source, datasets: Mapping[str
 
 
 def load_folder_partition(store: TableStore, source, dataset: Dataset, folder: str,
-                          table_name: str) -> Commit:
+                          table_name: str) -> None:
     """Replace only ``folder``'s rows of a table partitioned by folder.
 
     The rows follow :func:`load_table` for that one folder, with a leading
     ``folder`` column. A bad line fails the step and no partition changes.
     """
     rows = require_good(checked_rows(source.lines(dataset, [folder]), dataset), dataset)
-    return store.replace_partition(table_name, _declared(rows, dataset, ("folder",)), "folder", folder)
+    store.replace_partition(table_name, _declared(rows, dataset, ("folder",)), "folder", folder)
 
 
 def load_partitions(store: TableStore, source, dataset: Dataset, folders: Iterable[str],
@@ -160,44 +162,56 @@ def good_versions(checked: DataFrame, key: str) -> DataFrame:
 
 
 def merge_folder(store: TableStore, source, dataset: Dataset, folder: str, key: str,
-                 table_name: str) -> Commit:
+                 table_name: str) -> None:
     """Upsert one folder's versions into a table keyed by ``key``.
 
     Only the folder's own rows are read and written, whatever the table
     holds. Applying a folder twice, or an older folder after a newer one,
-    changes nothing. Read the table with :func:`merged_view`.
+    changes nothing. ``table_name`` reads as the latest version of every key.
     """
     delivered = delivered_versions(source.lines(dataset, [folder]), dataset, key)
-    return merge_step(store, table_name, delivered, dataset, key, folder)
+    merge_step(store, table_name, delivered, dataset, key, folder)
+
+
+def _steps(table_name: str) -> str:
+    return f"{table_name}_steps"
 
 
 def merge_step(store: TableStore, table_name: str, delivered: DataFrame, dataset: Dataset, key: str,
-               step: str) -> Commit:
+               step: str) -> None:
     """Add delivered versions to a merged table as the step of that name, replacing its earlier run."""
-    latest = merge.latest_per_key(delivered, key, dataset.columns)
-    return store.replace_partition(table_name, latest.withColumn(merge.STEP, F.lit(step)), merge.STEP, step)
+    _store_step(store, table_name, merge.latest_per_key(delivered, key, dataset.columns), dataset, key, step)
 
 
-def merged_view(store: TableStore, table_name: str, dataset: Dataset, key: str) -> DataFrame:
-    """The latest version of every key in a merged table."""
-    return _declared(merge.latest_per_key(store.read(table_name), key, dataset.columns, merge.STEP), dataset)
+def _store_step(store: TableStore, table_name: str, latest: DataFrame, dataset: Dataset, key: str, step: str) -> None:
+    store.replace_partition(_steps(table_name), latest.withColumn(merge.STEP, F.lit(step)), merge.STEP, step)
+    if not store.exists(table_name):
+        store.define(table_name, merge.latest_query(store.name(_steps(table_name)), key, dataset.columns))
 
 
-def compact(store: TableStore, table_name: str, dataset: Dataset, key: str) -> Commit:
+def compact(store: TableStore, table_name: str, dataset: Dataset, key: str) -> None:
     """Fold the steps of a merged table into one, which makes reading it cheaper.
 
-    Steps written in the meantime stay as they are.
+    Steps written in the meantime stay as they are. Until the old ones are taken out, readers
+    find some versions twice and choose the same.
     """
-    commits = store.current(table_name)
-    latest = merge.latest_per_key(store.read_commits(commits), key, dataset.columns, merge.STEP)
-    return store.replace(table_name, latest.withColumn(merge.STEP, F.lit("")), covers=commits)
+    steps = store.partitions(_steps(table_name), merge.STEP)
+    stored = store.read(_steps(table_name)).where(F.col(merge.STEP).isin(steps))
+    latest = merge.latest_per_key(stored, key, dataset.columns, merge.STEP)
+    _store_step(store, table_name, latest, dataset, key, _folded())
+    store.drop_partitions(_steps(table_name), merge.STEP, steps)
+
+
+def _folded() -> str:
+    """A new name for folded steps, which sorts before those of folders and batches."""
+    return f"!{uuid.uuid4().hex[:12]}"
 
 
-def rebuild_merged(store: TableStore, source, dataset: Dataset, key: str, table_name: str) -> Commit:
+def rebuild_merged(store: TableStore, source, dataset: Dataset, key: str, table_name: str) -> None:
     """Replace a merged table, with all its steps, by the latest versions of what ``source`` holds now."""
-    delivered = delivered_versions(source.lines(dataset), dataset, key)
-    latest = merge.latest_per_key(delivered, key, dataset.columns)
-    return store.replace(table_name, latest.withColumn(merge.STEP, F.lit("")))
+    steps = store.partitions(_steps(table_name), merge.STEP) if store.exists(_steps(table_name)) else []
+    merge_step(store, table_name, delivered_versions(source.lines(dataset), dataset, key), dataset, key, _folded())
+    store.drop_partitions(_steps(table_name), merge.STEP, steps)
 
 
 def merge_all(source, dataset: Dataset, key: str, folders: Iterable[str] | None = None,

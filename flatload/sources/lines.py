@@ -5,7 +5,7 @@ and ``line`` (the raw text, a trailing CR kept), plus ``arrived_at`` when the
 source knows it. Two sources produce it:
 
 * :class:`DeliveryFiles` reads ``<base>/<folder>/<file_name>`` text files,
-  split on LF only, exactly as delivered;
+  split on LF only, exactly as delivered; a large one may be a folder of parts;
 * :class:`LineTables` reads line tables that already hold one row per line
   (``<dataset>_lines`` with ``folder, file_name, arrived_at, line``).
 
@@ -28,7 +28,7 @@ LINE_COLUMNS = ("folder", "file_name", "line")
 
 
 def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read one JSON-lines file as text: one row per LF-separated line.
+    """Read one JSON-lines file, or a folder of its parts, as text: one row per LF-separated line.
 
     Nothing is parsed, trimmed or filtered; empty and white-space lines are
     kept and one trailing CR per line is removed. The file is split across
@@ -48,13 +48,13 @@ def _folder_glob(folders: Iterable[str] | None) -> str:
     return names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
 
 
-def file_folder() -> Column:
-    """The name of the folder that holds the file being read.
+def file_folder(file_name: str) -> Column:
+    """The delivery folder of the row being read from ``<folder>/<file_name>``, a file or a folder of parts.
 
     Spark gives the path as a URI; a plus sign in it is a plus sign.
     """
-    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1)
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, rf"([^/]+)/\Q{file_name}\E(/[^/]+)?$", 1)
 
 
 class DeliveryFiles:
@@ -77,7 +77,7 @@ class DeliveryFiles:
         except AnalysisException:
             return self.spark.createDataFrame([], "folder string, file_name string, line string")
         return spread(raw.select(
-            file_folder().alias("folder"),
+            file_folder(dataset.file_name).alias("folder"),
             F.lit(dataset.file_name).alias("file_name"),
             F.col("value").alias("line"),
         ))

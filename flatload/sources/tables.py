@@ -1,209 +1,90 @@
-"""Target tables that are replaced atomically.
-
-A table lives under ``<root>/<name>/``. Every write goes to a new, never
-reused version folder ``versions/<version>``; only after Spark's job commit
-has finished does a one-row commit record appear under
-``commits/<version>``. Readers take the newest committed version (per
-partition for partitioned tables). Hence:
-
-* a failed or killed write leaves the previous rows in place, and a rerun
-  needs no cleanup: the unfinished version folder is simply never committed;
-* readers never see a half-written table, since a commit record is itself
-  written through Spark's output committer and is visible only when whole;
-* an empty input still commits a version that carries the table's columns.
-
-A table can be written in *partitions*, each replaced on its own. They lie in
-``<column>=<value>`` folders, so a filter on the column reads only those it
-names. Rows of a partitioned table can also be folded into one whole version
-(``covers``) while other partitions are being written.
-
-Old versions are kept, like time travel in table formats; removing them is
-an operator's decision, not something a load does on its own.
+"""Named tables in the session's catalog, replaced as a whole or partition by partition.
+
+Spark's own writers put rows into a new folder of their own; only then does one change in the
+catalog point the name to that folder. So a failed or killed write leaves the old rows in place
+and needs no cleanup, and any session that shares the catalog can query the tables by name.
+
+A table that is replaced as a whole is a view of its newest folder: no session keeps an outdated
+list of its files. A partitioned table is an external one whose partitions each name their folder,
+so a filter on the partition reads only that one. Earlier folders stay until an operator removes them.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from flatload.functions import sql
 
-_COMMIT_SCHEMA = ("version string, partition_value string, partition_column string, path string, "
-                  "schema string, covers string")
-
-# Characters that can't stand in the name of a partition's folder.
-_ESCAPED = set("\"#%'*/:=?\\\x7f{}[]^") | {chr(i) for i in range(32)}
-
-
-class TableNotFound(LookupError):
-    """Raised when a table has no committed version yet."""
 
+class TableStore:
+    """The tables of one catalog database, with their files under ``location``."""
 
-@dataclass(frozen=True)
-class Commit:
-    version: str
-    partition_value: str | None
-    partition_column: str | None
-    path: str
-    schema: T.StructType
-    covers: tuple[str, ...] = ()
+    def __init__(self, spark: SparkSession, location: str, database: str | None = None):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.database = database or f"flatload_{uuid.uuid4().hex[:12]}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql.ident(self.database)}")
 
+    def name(self, table: str) -> str:
+        """The table's full name, quoted for SQL."""
+        return f"{sql.ident(self.database)}.{sql.ident(table)}"
 
-def _folder_name(value: str) -> str:
-    """A partition value as Spark writes it in a folder name."""
-    return "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in value)
+    def _written(self, table: str, df: DataFrame) -> str:
+        path = f"{self.location}/{table}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return path
 
+    def replace(self, table: str, df: DataFrame) -> DataFrame:
+        """Replace all rows of ``table`` by ``df``, creating it if missing.
 
-class TableStore:
-    """Atomically replaced tables under one root URI (any Hadoop file system)."""
+        Returns the rows written, which stay readable after later replaces.
+        """
+        path = self._written(table, df)
+        columns = ", ".join(map(sql.ident, df.columns))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS SELECT {columns} FROM parquet.{sql.ident(path)}")
+        return self.spark.read.schema(df.schema).parquet(path)
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.fmt = fmt
+    def replace_partition(self, table: str, df: DataFrame, column: str, value: str) -> None:
+        """Replace the rows whose ``column`` is ``value`` by ``df``, which holds only such rows."""
+        if not value:
+            raise ValueError(f"an empty {column} can't name a partition")
+        path, name = self._written(table, df.drop(column)), self.name(table)
+        columns = ", ".join(f"{sql.ident(f.name)} {f.dataType.simpleString()}" for f in df.schema)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+                       f"PARTITIONED BY ({sql.ident(column)}) LOCATION {sql.text(f'{self.location}/{table}')}")
+        partition = f"PARTITION ({sql.ident(column)} = {sql.text(value)})"
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION {sql.text(path)}")
+        self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {sql.text(path)}")
 
-    # -- writing -----------------------------------------------------------
+    def partitions(self, table: str, column: str) -> list[str]:
+        """The values of the partitioned table's partitions."""
+        return [r[column] for r in self.read(table).select(column).distinct().collect()]
 
-    def replace(self, name: str, df: DataFrame, covers: Sequence[Commit] = ()) -> Commit:
-        """Replace all rows of ``name`` with ``df``; create the table if missing.
+    def drop_partitions(self, table: str, column: str, values: Iterable[str]) -> None:
+        """Take partitions out of the table; their files stay."""
+        for value in values:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS PARTITION ({sql.ident(column)} = {sql.text(value)})")
 
-        With ``covers``, the commits that ``df`` was computed from, only those
-        are replaced: a partition written in the meantime stays.
-        """
-        path = f"{self.root}/{name}/versions/{uuid.uuid4().hex}"
-        df.write.format(self.fmt).mode("errorifexists").save(path)
-        covered = {v for c in covers for v in (c.version, *c.covers)}
-        return self._commit(name, None, None, path, df.schema, tuple(sorted(covered)))
+    def define(self, table: str, query: str) -> None:
+        """Give a query over other tables a name of its own."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(table)} AS {query}")
 
-    def replace_partition(self, name: str, df: DataFrame, column: str, value: str) -> Commit:
-        """Replace only the rows whose ``column`` is ``value``, leaving the others as they are.
+    def exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.name(table))
 
-        ``df`` holds only such rows; the files leave the column out, since their folder names it.
-        """
-        if not value:
-            raise ValueError(f"an empty {column} can't name a partition")
-        path = f"{self._partitions(name)}/{column}={_folder_name(value)}/_write=w{uuid.uuid4().hex}"
-        df.drop(column).write.format(self.fmt).mode("errorifexists").save(path)
-        return self._commit(name, column, value, path, df.schema, ())
-
-    def _partitions(self, name: str) -> str:
-        return f"{self.root}/{name}/partitions"
-
-    def _commit(self, name: str, column: str | None, value: str | None, path: str,
-                schema: T.StructType, covers: tuple[str, ...]) -> Commit:
-        """Write the one-row commit record, in one task and one file."""
-        # numbered once the rows are written: the write that ends last is the newest
-        latest = max((c.version for c in self._commits(name)), default="0")
-        version = f"{int(latest.split('-')[0]) + 1:013d}-{uuid.uuid4().hex[:12]}"
-        values = {"version": version, "partition_value": value, "partition_column": column,
-                  "path": path, "schema": schema.json(), "covers": ",".join(covers)}
-        record = self.spark.range(0, 1, 1, 1).select(
-            *[F.lit(v).cast("string").alias(k) for k, v in values.items()])
-        record.write.mode("errorifexists").json(f"{self.root}/{name}/commits/{version}")
-        return Commit(version, value, column, path, schema, covers)
-
-    # -- reading -----------------------------------------------------------
-
-    def _commits(self, name: str) -> list[Commit]:
-        """The newest commit of every partition and of the table as a whole."""
-        pattern = f"{self.root}/{name}/commits/*"
-        try:
-            records = self.spark.read.schema(_COMMIT_SCHEMA).json(pattern)
-            newest = F.max_by(F.struct(*records.columns), "version").alias("newest")
-            rows = records.groupBy("partition_value").agg(newest).select("newest.*").collect()
-        except AnalysisException:
-            return []
-        return [Commit(r["version"], r["partition_value"], r["partition_column"], r["path"],
-                       T.StructType.fromJson(json.loads(r["schema"])),
-                       tuple(v for v in (r["covers"] or "").split(",") if v))
-                for r in rows]
-
-    def current(self, name: str) -> list[Commit]:
-        """The committed versions a reader sees: the newest per partition.
-
-        A whole-table replace supersedes every earlier partition write, or just
-        those that it covers.
-        """
-        commits = sorted(self._commits(name), key=lambda c: c.version)
-        whole = [c for c in commits if c.partition_value is None]
-        if not whole:
-            return commits
-        base = whole[0]
-        return [base] + [c for c in commits if c is not base and (
-            c.version not in base.covers if base.covers else c.version > base.version)]
-
-    def exists(self, name: str) -> bool:
-        return bool(self.current(name))
-
-    def read(self, name: str) -> DataFrame:
-        """The table's rows as of its newest commit."""
-        commits = self.current(name)
-        if not commits:
-            raise TableNotFound(name)
-        return self.read_commits(commits)
-
-    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
-        """The rows of the given current commits (see :meth:`current`)."""
-        parts = [c for c in commits if c.partition_value is not None]
-        frames = [self._files(c.schema).load(c.path) for c in commits if c.partition_value is None]
-        if parts:
-            # <name>/partitions/<column>=<value>/_write=<id>: both become columns of the scan
-            base = parts[0].path.rsplit("/", 2)[0]
-            rows = self._files(parts[-1].schema).option("basePath", base).load([c.path for c in parts])
-            frames.append(rows.select(*[sql.ident(c) for c in parts[-1].schema.names]))
-        return reduce(DataFrame.unionByName, frames)
-
-    def _files(self, schema: T.StructType) -> DataFrameReader:
-        return self.spark.read.format(self.fmt).schema(schema)
-
-    def read_version(self, commit: Commit) -> DataFrame:
-        """The rows of one committed version, even after later replaces."""
-        return self.read_commits([commit])
-
-    def row_count(self, name: str) -> int:
-        return self.read(name).count()
-
-    def register(self, name: str, view_name: str | None = None) -> DataFrame:
-        """Expose the current version as a temporary view for SQL users."""
-        df = self.read(name)
-        df.createOrReplaceTempView(view_name or name)
-        return df
-
-    def publish(self, name: str, database: str) -> str:
-        """Make the current version readable as ``database.name`` in the session's catalog.
-
-        Any session that shares the catalog can then query it by name. The
-        name is a view of the version's files: it changes in one step, so
-        readers see the old rows or the new ones, and no session keeps an
-        outdated file list, as it would for a table. Returns the quoted name.
-        """
-        commits = self.current(name)
-        if len(commits) != 1 or commits[0].partition_value is not None:
-            raise ValueError(f"{name} isn't one whole version")
-        view = f"{sql.ident(database)}.{sql.ident(name)}"
-        columns = ", ".join(sql.ident(c) for c in commits[0].schema.names)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql.ident(database)}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS "
-                       f"SELECT {columns} FROM {self.fmt}.{sql.ident(commits[0].path)}")
-        return view
+    def read(self, table: str) -> DataFrame:
+        """The table's rows as of now."""
+        return self.spark.table(self.name(table))
 
 
 def row_counts(store: TableStore, names: list[str]) -> DataFrame:
     """``table_name, row_count`` of each table, read back after a run."""
-    parts = [store.read(n).select(F.lit(n).alias("table_name")).groupBy("table_name")
-             .agg(F.count(F.lit(1)).alias("row_count")) for n in names]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    # a table with no rows still gets its row with 0
-    names_df = store.spark.createDataFrame([(n,) for n in names], "table_name string")
-    return (names_df.join(out, "table_name", "left")
-            .select("table_name", F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count")))
+    counts = [store.read(n).agg(F.lit(n).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for n in names]
+    out = counts[0]
+    for one in counts[1:]:
+        out = out.unionByName(one)
+    return out

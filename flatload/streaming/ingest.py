@@ -1,8 +1,8 @@
 """Structured Streaming loads of arriving delivery files.
 
 Every stream reads ``<landing>/*/<file_name>`` with the file source, so each
-file is picked up whole, once, in arrival (modification time) order, and the
-file's folder comes from its path. Progress lives in the checkpoint folder:
+file, or each part of a large one, is picked up once, in arrival (modification
+time) order, and its folder comes from its path. Progress lives in the checkpoint folder:
 
 * appends (:func:`start_append_load`) go to a Parquet file sink, whose commit
   log makes each file's rows appear exactly once across restarts; good rows
@@ -46,7 +46,7 @@ def stream_lines(spark: SparkSession, landing: str, dataset: Dataset,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.load(f"{landing.rstrip('/')}/*/{dataset.file_name}")
-    return raw.select(file_folder().alias("folder"),
+    return raw.select(file_folder(dataset.file_name).alias("folder"),
                       F.lit(dataset.file_name).alias("file_name"),
                       F.col("value").alias("line"))
 
@@ -89,13 +89,16 @@ def rejected_rows(spark: SparkSession, sink: str, dataset: Dataset) -> DataFrame
 
 def start_merge(spark: SparkSession, landing: str, dataset: Dataset, key: str,
                 store: TableStore, table_name: str, checkpoint: str,
-                max_files_per_trigger: int | None = 1,
+                max_files_per_trigger: int | None = None,
                 trigger: Mapping[str, object] | None = None) -> StreamingQuery:
     """Keep ``table_name`` current by upserting each arriving file on ``key``.
 
+    A file delivered as a folder of parts must arrive in one step, such as a rename, and is
+    then taken as a whole; ``max_files_per_trigger`` would tear it apart.
+
     A later folder's version wins regardless of arrival order, and applying
     a batch twice changes nothing. Bad lines go to ``<table_name>_rejected``.
-    Read the table with :func:`flatload.plans.loads.merged_view`.
+    ``table_name`` always reads as the latest version of every key.
     """
     run = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
     lines = stream_lines(spark, landing, dataset, max_files_per_trigger)

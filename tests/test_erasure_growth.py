@@ -84,13 +84,23 @@ def test_erased_users_stay_away(spark, data_root, folder):
 
     table = spark.createDataFrame(remaining, "folder string, file_name string, line string")
     again = loads.merge_all(LineTables({"review": table}), review, "review_id")
-    merged = loads.merged_view(store, "review_latest", review, "review_id")
+    merged = store.read("review_latest")
     assert sorted(map(str, merged.collect())) == sorted(map(str, again.collect()))
     second = jobs.new_warehouse(spark)
     erasure.erase_lines(second, left, review, ids, "review_id", "review_latest")
     assert second.read("erasures").where("erased_lines > 0").isEmpty()
 
 
+def test_a_later_rebuild_does_not_bring_erased_users_back(spark, sf_dir):
+    before = jobs.merge_reviews_latest(spark, sf_dir)
+    users = [r["user_id"] for r in before.groupBy("user_id").count().orderBy("count", "user_id").tail(2)]
+    for user in users:  # one after the other: the second erasure keeps what the first one wrote
+        jobs.erase_users(spark, sf_dir, [user], "reviews_after_erasing")
+    rebuilt = jobs.merge_reviews_latest(spark.newSession(), sf_dir, "reviews_after_erasing")
+    assert rebuilt.count() == before.where(~before["user_id"].isin(users)).count()
+    assert rebuilt.where(rebuilt["user_id"].isin(users)).isEmpty()
+
+
 def test_whose_a_line_is(spark):
     # made-up lines: a null is nobody's, and a broken line is everybody's that it names
     lines = {'{"user_id": "u1"}': True, '{"user_id": "u12"}': False, '{"user_id": null}': False, '{"user_id": "None"}': True,

@@ -81,7 +81,7 @@ def test_upserts_in_any_order_equal_the_one_pass_merge(spark, tmp_path_factory,
     store = TableStore(spark, f"file://{tmp_path_factory.mktemp('upserts')}")
     for folder in order:
         loads.merge_folder(store, source, checkin, folder, "business_id", "latest")
-    got = sorted(tuple(r) for r in loads.merged_view(store, "latest", checkin, "business_id").collect())
+    got = sorted(tuple(r) for r in store.read("latest").collect())
     best = {}
     for f, _, line in lines:
         if f in order:

@@ -76,3 +76,13 @@ def test_folder_names_come_back_as_written(spark, scratch):
             f.write("{}\n")
     rows = DeliveryFiles(spark, f"{scratch}/in").lines(REVIEW).collect()
     assert sorted(r["folder"] for r in rows) == ["2026 02", "50%", "a+b"]
+
+
+def test_a_delivered_file_may_be_a_folder_of_parts(spark, scratch):
+    base = f"{scratch}/deliveries"
+    make_deliveries(base)
+    deliver(base, "2026-05/review.json", "part-1.txt", '{"review_id":"r5"}\n{"review_id":"r6"}\n')
+    deliver(base, "2026-05/review.json", "part-2.txt", '{"review_id":"r7"}\n')
+    assert scan_json_lines(spark, f"{base}/2026-05/review.json").count() == 3
+    rows = DeliveryFiles(spark, base).lines(REVIEW, ["2026-01", "2026-05"]).groupBy("folder").count().collect()
+    assert {r["folder"]: r["count"] for r in rows} == {"2026-01": 5, "2026-05": 3}

@@ -52,7 +52,7 @@ def test_merge_stream_keeps_the_latest_folder_even_when_files_land_late(spark, s
     land(landing, "2026-01", ['{"business_id":"a","date":"old"}', '{"business_id":"c","date":"c1"}',
                               "not json"], age=100)
     run(ingest.start_merge(spark, landing, CHECKIN, "business_id", store, "latest", ckpt, trigger=ONCE))
-    got = sorted(tuple(r) for r in loads.merged_view(store, "latest", CHECKIN, "business_id").collect())
+    got = sorted(tuple(r) for r in store.read("latest").collect())
     assert got == [("a", "new"), ("b", "b2"), ("c", "c1")]
     assert [r["line"] for r in store.read("latest_rejected").collect()] == ["not json"]
 

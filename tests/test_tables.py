@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flatload.datasets import Dataset
 from flatload.plans import loads
 from flatload.sources.lines import LineTables
-from flatload.sources.tables import TableNotFound, TableStore
+from flatload.sources.tables import TableStore
 
 CHECKIN = Dataset("checkin", "checkin.json", "check_in", ("business_id", "date"))
 
@@ -26,8 +26,7 @@ def table_rows(store, name):
 
 def test_replace_create_rerun_empty_and_failed(spark, scratch):
     store = TableStore(spark, f"file://{scratch}/wh")
-    with pytest.raises(TableNotFound):
-        store.read("check_in")
+    assert not store.exists("check_in")
     a = [("A", "checkin.json", f'{{"business_id":"a{i}","date":"d"}}') for i in range(3)]
     b = [("B", "checkin.json", '{"business_id":"b1"}'), ("B", "checkin.json", '{"business_id":"b1"}')]
     bad = [("C", "checkin.json", '{"business_id":"c1"}'), ("C", "checkin.json", "{broken")]
@@ -46,14 +45,20 @@ def test_replace_create_rerun_empty_and_failed(spark, scratch):
     assert empty.count() == 0 and empty.columns == ["business_id", "date"]
 
 
-def test_uncommitted_version_is_invisible(spark, scratch):
+def test_rows_that_no_name_points_to_are_invisible(spark, scratch):
     store = TableStore(spark, f"file://{scratch}/wh")
     store.replace("t", spark.range(3).select(F.col("id").cast("string").alias("x")))
-    spark.range(10).select(F.col("id").cast("string").alias("x")).write.parquet(
-        f"{store.root}/t/versions/9999999999999-unfinished")
+    store.spark.range(10).select(F.col("id").cast("string").alias("x")).write.parquet(f"{store.location}/t/stopped")
     assert store.read("t").count() == 3
 
 
+def test_replaced_rows_stay_readable(spark, scratch):
+    store = TableStore(spark, f"file://{scratch}/wh")
+    first = store.replace("t", spark.createDataFrame([("one",)], "x string"))
+    store.replace("t", spark.createDataFrame([], "x string"))
+    assert first.count() == 1 and store.read("t").count() == 0
+
+
 def test_partition_replace_touches_one_partition(spark, scratch):
     store = TableStore(spark, f"file://{scratch}/wh")
     rows = [("A", "checkin.json", '{"business_id":"a1"}'), ("B", "checkin.json", '{"business_id":"b1"}'),
@@ -61,7 +66,7 @@ def test_partition_replace_touches_one_partition(spark, scratch):
     src = source_of(spark, rows)
     outcome = loads.load_partitions(store, src, CHECKIN, ["A", "B", "C", "A", "B"], "by_folder")
     assert [err is None for _, err in outcome] == [True, True, False, True, True]
-    got = sorted(tuple(r) for r in store.read("by_folder").collect())
+    got = sorted(tuple(r) for r in store.read("by_folder").select("folder", "business_id", "date").collect())
     assert got == [("A", "a1", None), ("B", "b1", None), ("B", "b2", None)]
 
 
@@ -77,7 +82,7 @@ def test_merge_folder_upserts_in_any_order(spark, scratch):
         store = TableStore(spark, f"file://{scratch}/wh-{len(order)}")
         for folder in order:
             loads.merge_folder(store, src, CHECKIN, folder, "business_id", "latest")
-        assert sorted(tuple(r) for r in loads.merged_view(store, "latest", CHECKIN, "business_id").collect()) == expected
+        assert sorted(tuple(r) for r in store.read("latest").collect()) == expected
     assert sorted(tuple(r) for r in loads.merge_all(src, CHECKIN, "business_id").collect()) == expected
 
 
@@ -91,11 +96,11 @@ def test_merge_step_writes_only_its_own_rows(spark, scratch):
     src = source_of(spark, rows)
     store = TableStore(spark, f"file://{scratch}/wh")
     loads.merge_folder(store, src, CHECKIN, "2026-01", "business_id", "latest")
-    before = files_below(f"{scratch}/wh/latest/partitions")
+    before = files_below(f"{scratch}/wh")
     loads.merge_folder(store, src, CHECKIN, "2026-02", "business_id", "latest")
-    added = files_below(f"{scratch}/wh/latest/partitions") - before
+    added = files_below(f"{scratch}/wh") - before
     assert spark.read.parquet(*added).count() == 1
-    got = dict(tuple(r) for r in loads.merged_view(store, "latest", CHECKIN, "business_id").collect())
+    got = dict(tuple(r) for r in store.read("latest").collect())
     assert len(got) == 20 and got["b3"] == "later" and got["b4"] == "d4"
 
 
@@ -109,17 +114,17 @@ def test_compaction_keeps_steps_written_meanwhile(spark, scratch):
         loads.merge_folder(store, src, CHECKIN, folder, "business_id", "latest")
 
     def rows():
-        return sorted(tuple(r) for r in loads.merged_view(store, "latest", CHECKIN, "business_id").collect())
+        return sorted(tuple(r) for r in store.read("latest").collect())
 
     merge("1")
-    read = store.current("latest")
+    before = store.partitions("latest_steps", "_step")
     merge("2")
-    store.current = lambda name: read  # as if the compaction had read the table before this step
+    store.partitions = lambda *names: before  # as if the compaction had begun before this step
     loads.compact(store, "latest", CHECKIN, "business_id")
-    del store.current
-    assert rows() == [("a", "2")] and len(store.current("latest")) == 2
+    del store.partitions
+    assert rows() == [("a", "2")] and len(store.partitions("latest_steps", "_step")) == 2
     loads.compact(store, "latest", CHECKIN, "business_id")
-    assert rows() == [("a", "2")] and len(store.current("latest")) == 1
+    assert rows() == [("a", "2")] and len(store.partitions("latest_steps", "_step")) == 1
     merge("1")
     merge("3")
     assert rows() == [("a", "2"), ("b", "3")]
@@ -131,7 +136,7 @@ def test_filter_on_a_partition_reads_only_its_folder(spark, scratch):
         rows = spark.createDataFrame([(value, "x")], "folder string, v string")
         store.replace_partition("t", rows, "folder", value)
     found = store.read("t")
-    assert found.columns == ["folder", "v"]
+    assert found.columns == ["v", "folder"]
     assert {r["folder"] for r in found.collect()} == {"2026-01", "2026 02", "a=b/c%d"}
     one = found.filter(F.col("folder") == "2026 02")
     one.createOrReplaceTempView("one_partition")
@@ -139,16 +144,27 @@ def test_filter_on_a_partition_reads_only_its_folder(spark, scratch):
     assert "PartitionFilters: [isnotnull(folder" in plan and one.count() == 1
 
 
-def test_published_table_is_read_by_name_in_another_session(spark, scratch):
-    store = TableStore(spark, f"file://{scratch}/wh")
+def test_tables_are_read_by_name_in_another_session(spark, scratch):
+    store = TableStore(spark, f"file://{scratch}/wh", "named_test")
     other = spark.newSession()
     for value in ("one", "two"):
-        store.replace("t", spark.createDataFrame([(value,)], "x string"))
-        store.publish("t", "published_test")
-        assert [r["x"] for r in other.sql("SELECT x FROM published_test.t").collect()] == [value]
+        rows = spark.createDataFrame([(value,)], "x string")
+        store.replace("whole", rows)
+        store.replace_partition("parts", rows.withColumn("p", F.lit("a")), "p", "a")
+        for table in ("whole", "parts"):
+            assert [r["x"] for r in other.sql(f"SELECT x FROM named_test.{table}").collect()] == [value]
+
+
+def test_an_empty_partition_replaces_its_rows(spark, scratch):
+    store = TableStore(spark, f"file://{scratch}/wh")
+    rows = spark.createDataFrame([("a", "x"), ("b", "y")], "p string, v string")
+    for value in ("a", "b"):
+        store.replace_partition("t", rows.where(F.col("p") == value), "p", value)
+    store.replace_partition("t", rows.where("p = 'none'"), "p", "a")
+    assert [tuple(r) for r in store.read("t").collect()] == [("y", "b")]
 
 
-def test_commit_record_keeps_unusual_column_names(spark, scratch):
+def test_unusual_column_names_are_kept(spark, scratch):
     store = TableStore(spark, f"file://{scratch}/wh-names")
     name = "it's a\\b-c"
     store.replace("t", spark.range(2).select(F.col("id").cast("string").alias(name)))
@@ -156,13 +172,6 @@ def test_commit_record_keeps_unusual_column_names(spark, scratch):
     assert sorted(r[0] for r in store.read("t").collect()) == ["0", "1"]
 
 
-def test_write_that_ends_last_is_the_newest(spark, scratch):
-    store = TableStore(spark, f"file://{scratch}/wh")
-    for value in ("one", "two", "one"):
-        TableStore(spark, store.root).replace("t", spark.createDataFrame([(value,)], "x string"))
-        assert table_rows(store, "t") == [(value,)]
-
-
 def test_unknown_folder_keeps_the_tables(spark, scratch):
     store = TableStore(spark, f"file://{scratch}/wh")
     src = source_of(spark, [("A", "checkin.json", '{"business_id":"a1"}')])
