@@ -22,7 +22,7 @@ from flatload.operators import flatten as flat
 from flatload.operators.conform import conform_to_schema as conform_records
 from flatload.operators.parse import LOADABLE, parse_json_records as parse_records
 from flatload.operators.parse import with_string_record
-from flatload.plans import analytics, audits, erasure, growth, loads
+from flatload.plans import analytics, audience, audits, duplicates, erasure, growth, influence, loads, nearby, timeline, totals
 from flatload.session import ensure_importable, scratch_path
 from flatload.sources.lines import LineTables
 from flatload.sources.tables import TableStore
@@ -506,3 +506,42 @@ def business_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     business = datasets[BUSINESS]
     versions = loads.delivered_versions(source.lines(business), business, "business_id")
     return analytics.history(versions, "business_id", business.columns)
+
+
+def reviews_with_record_then(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every review with the business record that held in the month it was written."""
+    return timeline.reviews_with_record_then(_typed(spark, tables_dir), business_history(spark, tables_dir))
+
+
+def rating_totals_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review counts and star totals per business, kept folder by folder; the totals that each folder changed."""
+    source, datasets = open_tables(spark, tables_dir)
+    store = new_warehouse(spark)
+    for folder in delivered_folders(source, datasets[REVIEW]):
+        totals.apply_folder(store, source, datasets[REVIEW], folder)
+    return totals.changes_by_folder(store)
+
+
+def same_business_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of businesses with nearly the same name and address in one city."""
+    businesses = _latest(spark, tables_dir, BUSINESS, ["name", "address", "city", "state"])
+    return duplicates.same_business_candidates(duplicates.listings(businesses))
+
+
+def nearby_businesses(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The k nearest other businesses of every business that has a position."""
+    return nearby.nearby_businesses(nearby.positions(_latest(spark, tables_dir, BUSINESS, ["latitude", "longitude"])), k)
+
+
+PERIODS = (("2026-01", "2026-06"), ("2026-07", "2026-12"), ("2026-01", "2026-12"))
+
+
+def audience_by_period(spark: SparkSession, tables_dir: str, periods: Sequence[tuple[str, str]] = PERIODS) -> DataFrame:
+    """Reviews and estimated reviewers per business and period, from stored monthly summaries."""
+    monthly = new_warehouse(spark).replace("monthly_audience", audience.monthly_audience(_typed(spark, tables_dir)))
+    return audience.audience_by_period(monthly, periods)
+
+
+def reviewer_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users and businesses by their standing in the network of reviews."""
+    return influence.reviewer_ranking(_typed(spark, tables_dir))

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on. AQE re-plans joins and shuffle sizes
 # from runtime statistics; the session time zone is pinned so timestamps
@@ -87,3 +87,13 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/flatload/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def settle(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back.
+
+    Steps after it then start from files: neither a lost executor nor a second use computes it again.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
