@@ -195,7 +195,7 @@ def compact(store: TableStore, table_name: str, dataset: Dataset, key: str) -> N
     Steps written in the meantime stay as they are. Until the old ones are taken out, readers
     find some versions twice and choose the same.
     """
-    steps = store.partitions(_steps(table_name), merge.STEP)
+    steps = store.partitions(_steps(table_name))
     stored = store.read(_steps(table_name)).where(F.col(merge.STEP).isin(steps))
     latest = merge.latest_per_key(stored, key, dataset.columns, merge.STEP)
     _store_step(store, table_name, latest, dataset, key, _folded())
@@ -209,7 +209,7 @@ def _folded() -> str:
 
 def rebuild_merged(store: TableStore, source, dataset: Dataset, key: str, table_name: str) -> None:
     """Replace a merged table, with all its steps, by the latest versions of what ``source`` holds now."""
-    steps = store.partitions(_steps(table_name), merge.STEP) if store.exists(_steps(table_name)) else []
+    steps = store.partitions(_steps(table_name)) if store.exists(_steps(table_name)) else []
     merge_step(store, table_name, delivered_versions(source.lines(dataset), dataset, key), dataset, key, _folded())
     store.drop_partitions(_steps(table_name), merge.STEP, steps)
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +61,10 @@ class TableStore:
         self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} LOCATION {sql.text(path)}")
         self.spark.sql(f"ALTER TABLE {name} {partition} SET LOCATION {sql.text(path)}")
 
-    def partitions(self, table: str, column: str) -> list[str]:
-        """The values of the partitioned table's partitions."""
-        return [r[column] for r in self.read(table).select(column).distinct().collect()]
+    def partitions(self, table: str) -> list[str]:
+        """The names of a partitioned table's partitions, empty ones too."""
+        shown = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
+        return [unquote(r["partition"].split("=", 1)[1]) for r in shown]
 
     def drop_partitions(self, table: str, column: str, values: Iterable[str]) -> None:
         """Take partitions out of the table; their files stay."""

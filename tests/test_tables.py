@@ -117,14 +117,14 @@ def test_compaction_keeps_steps_written_meanwhile(spark, scratch):
         return sorted(tuple(r) for r in store.read("latest").collect())
 
     merge("1")
-    before = store.partitions("latest_steps", "_step")
+    before = store.partitions("latest_steps")
     merge("2")
     store.partitions = lambda *names: before  # as if the compaction had begun before this step
     loads.compact(store, "latest", CHECKIN, "business_id")
     del store.partitions
-    assert rows() == [("a", "2")] and len(store.partitions("latest_steps", "_step")) == 2
+    assert rows() == [("a", "2")] and len(store.partitions("latest_steps")) == 2
     loads.compact(store, "latest", CHECKIN, "business_id")
-    assert rows() == [("a", "2")] and len(store.partitions("latest_steps", "_step")) == 1
+    assert rows() == [("a", "2")] and len(store.partitions("latest_steps")) == 1
     merge("1")
     merge("3")
     assert rows() == [("a", "2"), ("b", "3")]
@@ -137,7 +137,7 @@ def test_filter_on_a_partition_reads_only_its_folder(spark, scratch):
         store.replace_partition("t", rows, "folder", value)
     found = store.read("t")
     assert found.columns == ["v", "folder"]
-    assert {r["folder"] for r in found.collect()} == {"2026-01", "2026 02", "a=b/c%d"}
+    assert {r["folder"] for r in found.collect()} == set(store.partitions("t")) == {"2026-01", "2026 02", "a=b/c%d"}
     one = found.filter(F.col("folder") == "2026 02")
     one.createOrReplaceTempView("one_partition")
     plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM one_partition").collect()[0][0]
