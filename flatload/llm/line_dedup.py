@@ -5,7 +5,8 @@
 2. Digests that reach the limit are dealt to shards of bounded size. Each shard builds a
    minimal perfect hash and, at its slots, compact arrays: fingerprint, document count, keeper.
 3. Documents probe the arrays: their digests are dealt to the shards and looked up in
-   batches. No line text is joined, only the digests to drop return to a document.
+   batches. A shard's probes are split into slices of bounded size, each with a copy of the
+   arrays. No line text is joined, only the digests to drop return to a document.
 
 A digest that would crowd one shard is answered before the probes are dealt: at most
 ``HEAVY`` digests can each have 1/``HEAVY`` of all occurrences, so that table is bounded.
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
@@ -26,6 +27,7 @@ from flatload.llm.common import SPACES, free_name, read_table, settle, without
 
 HEAVY = 4096
 SHARD_KEYS = 200_000
+SLICE_PROBES = 500_000
 _SPACES = SPACES.encode()
 
 
@@ -151,7 +153,8 @@ def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(mine), pa.array([pairs[i:i + 16] for i in range(0, len(pairs), 16)], pa.binary())], ["doc", "digest"])
 
 
-def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 20, min_docs: int = 3) -> DataFrame:
+def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 20, min_docs: int = 3,
+                slice_probes: int = SLICE_PROBES) -> DataFrame:
     """``docs`` with repeated lines removed from ``text_col``, plus ``n_lines`` and ``n_dropped``.
 
     A line whose key has at least ``min_chars`` code points and occurs in at least ``min_docs``
@@ -162,7 +165,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     docs = without(docs, ["n_lines", "n_dropped"])
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
-    found = texts.mapInArrow(_digests(min_chars), "doc long, hi long, lo long")
+    seen = Observation()
+    found = texts.mapInArrow(_digests(min_chars), "doc long, hi long, lo long").observe(seen, F.count(F.lit(1)).alias("probes"))
     # documents decide whether a line goes, rows how many probes its digest causes
     repeated = settle(found.groupBy("hi", "lo", "doc").agg(F.count("*").alias("rows"))
                       .groupBy("hi", "lo").agg(F.count("*").alias("docs"), F.sum("rows").alias("rows"), F.max("doc").alias("keeper"))
@@ -172,9 +176,10 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              for r in repeated.where(F.col("rows") > total / HEAVY).collect()}
 
     shards = max(1, -(-keys // SHARD_KEYS))
-    shard = F.expr(f"pmod(hi, {shards})").alias("shard")
-    index = repeated.where(F.col("rows") <= total / HEAVY).select(shard, "hi", "lo", "docs", "keeper").groupBy("shard").applyInArrow(
-        _build_shard, "shard long, index binary, arrays binary")
+    slices = 1 + seen.get.get("probes", 0) // (shards * slice_probes)
+    index = repeated.where(F.col("rows") <= total / HEAVY).select(F.expr(f"pmod(hi, {shards})").alias("shard"), "hi", "lo", "docs", "keeper").groupBy("shard").applyInArrow(
+        _build_shard, "shard long, index binary, arrays binary").withColumn("shard", F.explode(F.transform(F.sequence(F.lit(0), F.lit(slices - 1)), lambda i: F.col("shard") * slices + i)))
+    shard = F.expr(f"pmod(hi, {shards}) * {slices} + pmod(xxhash64(doc), {slices})").alias("shard")
     probes = texts.mapInArrow(_digests(min_chars, frozenset(heavy)), "doc long, hi long, lo long").select(
         shard, "doc", "hi", "lo", F.lit(None).cast("binary").alias("index"), F.lit(None).cast("binary").alias("arrays"))
     none = F.lit(0).cast("long")  # not null: the columns stay integers in Python
