@@ -24,7 +24,12 @@ from flatload.llm.common import map_arrow, read_table
 TARGETS = frozenset("you your yours he she they them him her du dich dir dein ihr euch sie er tu toi te ton vous votre il elle tú ti usted ustedes él ella".split())
 NEGATIONS = frozenset("not no never nobody isn't aren't wasn't nicht kein keine keiner nie non pas jamais aucun aucune nunca jamás ningún ninguna".split())
 REPORTS = frozenset("said says wrote claimed called quoted sagte schrieb nannte zitierte disait écrit appelé cité dijo escribió llamó citó".split())
-THREATS = frozenset("kill hurt beat destroy burn töten schlagen verletzen tuer frapper brûler matar golpear quemar".split())
+#: Verbs of violence, each in all its forms.
+THREAT = re.compile("(?:kill|hurt|beat|destroy|burn)(?:s|ed|t|en|ing)?|töte[nt]?|schlag(?:e|en|t)|schlägt|verletz(?:e|en|t)|tue[rsz]?|frapp(?:er|e|es|ez|erai)|brûl(?:er|e|es|ez|erai)|mat(?:ar|o|aré)|golpe(?:ar|o|aré)|quem(?:ar|o|aré)")
+#: Who a threat is aimed at: named after the verb in English, mostly before it in the other languages.
+AIMED_AFTER, AIMED_BEFORE = frozenset("you him her them toi ti".split()), frozenset("dich dir euch te vous".split())
+#: Weight of an aimed threat: one is enough to call a text toxic, unless it is negated or reported.
+THREAT_WEIGHT = 2.0
 
 #: Beginnings of words tried as patterns, shortest first; a whole word is written with a final space.
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -88,7 +93,7 @@ class Grammar:
         weight = self.insults.get(word + " ", 0.0)
         for n in STEM_LENGTHS:
             weight = max(weight, self.insults.get(word[:n], 0.0) if len(word) >= n else 0.0)
-        mark = "negation" if word in NEGATIONS else "report" if word in REPORTS else "target" if word in TARGETS else "threat" if word in THREATS else ""
+        mark = "negation" if word in NEGATIONS else "report" if word in REPORTS else "target" if word in TARGETS else "threat" if THREAT.fullmatch(word) else ""
         if len(self.known) > 500_000:
             self.known.clear()
         self.known[word] = weight, mark
@@ -101,7 +106,8 @@ class Grammar:
         marks = {m for _, m in out}
         hits = [(i, w) for i, (w, _) in enumerate(out) if w]
         if "threat" in marks and "target" in marks:
-            hits += [(i, 1.0) for i, (_, m) in enumerate(out) if m == "threat"]
+            hits += [(i, THREAT_WEIGHT) for i, (_, m) in enumerate(out) if m == "threat"
+                     and (AIMED_AFTER.intersection(words[i + 1:i + 4]) or AIMED_BEFORE.intersection(words[max(0, i - 4):i]))]
         total = 0.0
         for at, weight in hits:
             if any(m == "negation" for _, m in out[max(0, at - 3):at]):
@@ -119,7 +125,7 @@ class Grammar:
 
 def score_texts(docs: DataFrame, patterns: dict[str, float], text_col: str = "text") -> DataFrame:
     """``docs`` less the text, plus ``score`` (a column of that name is replaced); null and empty texts score 0."""
-    kept = [f for f in docs.schema if f.name not in (text_col, "score")]
+    kept = [f for f in docs.schema if f.name.lower() not in (text_col.lower(), "score")]
     grammar = Grammar(patterns)
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
