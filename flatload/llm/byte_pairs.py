@@ -26,7 +26,7 @@ from flatload.llm.common import map_arrow, read_table
 #: Marks the last symbol of a word in the vocabulary.
 WORD_END = "</w>"
 #: Distinct strings and token pairs that a worker remembers before it starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 500_000
 NEVER = 1 << 40
 
 
