@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
@@ -165,8 +165,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     docs = without(docs, ["n_lines", "n_dropped"])
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), F.col(text_col).cast("binary"))
-    seen = Observation()
-    found = texts.mapInArrow(_digests(min_chars), "doc long, hi long, lo long").observe(seen, F.count(F.lit(1)).alias("probes"))
+    found = texts.mapInArrow(_digests(min_chars), "doc long, hi long, lo long")
     # documents decide whether a line goes, rows how many probes its digest causes
     repeated = settle(found.groupBy("hi", "lo", "doc").agg(F.count("*").alias("rows"))
                       .groupBy("hi", "lo").agg(F.count("*").alias("docs"), F.sum("rows").alias("rows"), F.max("doc").alias("keeper"))
@@ -176,7 +175,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              for r in repeated.where(F.col("rows") > total / HEAVY).collect()}
 
     shards = max(1, -(-keys // SHARD_KEYS))
-    slices = 1 + seen.get.get("probes", 0) // (shards * slice_probes)
+    text = F.col(text_col).cast("string")
+    lines = docs.agg(F.sum(1 + F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit(""))))).first()[0] or 0
+    slices = 1 + lines // (shards * slice_probes)
     index = repeated.where(F.col("rows") <= total / HEAVY).select(F.expr(f"pmod(hi, {shards})").alias("shard"), "hi", "lo", "docs", "keeper").groupBy("shard").applyInArrow(
         _build_shard, "shard long, index binary, arrays binary").withColumn("shard", F.explode(F.transform(F.sequence(F.lit(0), F.lit(slices - 1)), lambda i: F.col("shard") * slices + i)))
     shard = F.expr(f"pmod(hi, {shards}) * {slices} + pmod(xxhash64(doc), {slices})").alias("shard")
