@@ -6,18 +6,18 @@ import os
 import time
 
 from flatload.datasets import Dataset
-from flatload.plans import loads
 from flatload.sources.tables import TableStore
-from flatload.streaming import ingest
+from flatload.streaming import drops, ingest, matching
 
 CHECKIN = Dataset("checkin", "checkin.json", "check_in", ("business_id", "date"))
+REVIEW = Dataset("review", "review.json", "review", ("review_id", "business_id", "stars", "date"))
 ONCE = {"availableNow": True}
 
 
-def land(landing, folder, lines, age):
-    """Write ``<landing>/<folder>/checkin.json``; larger ``age`` means it arrived earlier."""
+def land(landing, folder, lines, age, name="checkin.json"):
+    """Write ``<landing>/<folder>/<name>``; larger ``age`` means it arrived earlier."""
     os.makedirs(os.path.join(landing, folder), exist_ok=True)
-    path = os.path.join(landing, folder, "checkin.json")
+    path = os.path.join(landing, folder, name)
     with open(path, "w", encoding="utf-8") as fh:
         fh.write("\n".join(lines) + "\n")
     stamp = time.time() - age
@@ -67,3 +67,39 @@ def test_key_census_counts_each_file_once(spark, scratch):
     got = sorted(tuple(r) for r in store.read("census").collect())
     assert got == [("checkin", "Date", 1, 0, False), ("checkin", "business_id", 3, 0, True),
                    ("checkin", "date", 1, 1, True)]
+
+
+def test_reviews_meet_visits_of_their_day(spark, scratch):
+    landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
+
+    def arrive(folder, reviews=(), visits=()):
+        land(landing, folder, [f'{{"review_id":"{r}","business_id":"{b}","date":"{d} 10:00:00"}}' for r, b, d in reviews], 1, "review.json")
+        land(landing, folder, [f'{{"business_id":"{b}","date":"{", ".join(f"{d} 12:00:00" for d in days)}"}}' for b, *days in visits], 1)
+        run(matching.start_matching(spark, landing, REVIEW, CHECKIN, sink, ckpt, trigger=ONCE))
+
+    arrive("2026-01", [("r1", "a", "2026-01-05"), ("r2", "b", "2026-01-05"), ("None", "a", "2026-01-05")], [("a", "2026-01-05", "2026-01-05", "2026-01-06")])
+    # the newer list names the old visit again; b's visit is told two months later, c's review comes first
+    arrive("2026-03", [("r3", "c", "2026-03-01")], [("a", "2026-01-05"), ("b", "2026-01-05")])
+    arrive("2026-06", [("r4", "a", "2026-01-06")], [("c", "2026-03-01")])  # three and more months apart
+    assert sorted((r["folder"], r["review_id"], r["visit"].day) for r in matching.matched_visits(spark, sink).collect()) == [("2026-01", "r1", 5), ("2026-01", "r2", 5)]
+
+
+def test_a_drop_is_reported_once(spark, scratch):
+    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+    store = TableStore(spark, f"file://{scratch}/wh")
+
+    def arrive(folder, *stars, day="05"):
+        lines = [f'{{"review_id":"{folder}-{i}","business_id":"a","stars":{s},"date":"{folder}-{day} 10:00:00"}}' for i, s in enumerate(stars)]
+        land(landing, folder, lines + lines[:1] + ["{bad"], 1, "review.json")
+        for _ in range(2):  # a restart with nothing new changes nothing
+            run(drops.start_drop_reports(spark, landing, REVIEW, store, ckpt, trigger=ONCE))
+
+    arrive("2025-12", 5, 5)
+    arrive("2026-01", 4)
+    assert drops.rating_drops(store).isEmpty()
+    arrive("2026-02", 3, 4, 4)
+    arrive("2025-11", 1, 1, 1, 1)  # late: later months have arrived
+    assert [tuple(r) for r in drops.rating_drops(store).collect()] == [("a", "2026-02", 3, 11 / 3, 14 / 3)]
+    arrive("2026-03", 1, 1)  # too few
+    assert drops.rating_drops(store).count() == 1
+    assert drops.months_before("2026-02", 3) == ["2026-01", "2025-12", "2025-11"]
