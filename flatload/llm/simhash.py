@@ -1,19 +1,20 @@
 """Near-duplicate documents by SimHash, joined with themselves over a binary trie.
 
-Two fingerprints that differ in at most ``max_bits`` bits differ in at most half of them
-in one of their two halves. So the trie is walked twice, once over the fingerprints and once
-with the halves swapped, and the first 32 levels have only half the error budget.
-
-Spark deals the upper levels: every fingerprint goes to the node pairs whose prefixes are
-within the budget. Inside a task, node pairs are walked together level by level, differing
-bits add up, and a pair of nodes is dropped as soon as it exceeds the budget. What is left
-is compared in full. Equal fingerprints are one leaf, however many documents share it.
+A fingerprint is cut into one block more than ``max_bits``. If two fingerprints differ in at most
+``max_bits`` bits, there is a block from which, going round, they never differ in more bits than
+blocks have been completed: in none within the first block, one within the second, and so on. So
+the trie is walked once from every block, and this allowance prunes it.
+
+Spark deals the upper levels: every fingerprint goes, once for each starting block, to the node of
+its first bits. Inside a task, pairs of nodes are walked together level by level, differing bits
+add up, and a pair of nodes is dropped as soon as it exceeds its allowance. What is left is
+compared in full. A node with very many fingerprints is split into parts that meet in pairs.
+Equal fingerprints are one leaf, however many documents share it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 
 from flatload.llm.common import components, free_name, local_forest, map_arrow, read_table, settle
 
+#: Levels are dealt until nodes hold about this many fingerprints, or the first block ends.
 NODE_FINGERPRINTS = 16_384
-MAX_DEALT_LEVELS = 16
+#: A node with more fingerprints than this is split into parts.
+PART_FINGERPRINTS = 1 << 20
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -46,11 +49,17 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * bits > reach).tobytes(), "big")
 
 
-def _walk(a: np.ndarray, b: np.ndarray, level: int, budget: int, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Index pairs of sorted fingerprints within ``max_bits``, of which ``budget`` in the upper half."""
+def block_starts(max_bits: int) -> list[int]:
+    """First bits of the blocks from which the trie is walked."""
+    return [block * 64 // (max_bits + 1) for block in range(max_bits + 1)]
+
+
+def _walk(a: np.ndarray, b: np.ndarray, max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs of sorted fingerprints within ``max_bits`` that keep to the allowance of every block."""
+    shortest = 64 // (max_bits + 1)
     # a frontier of node pairs: ranges in a and in b, the level reached and the bits that differ so far
     first = np.array([[0, len(a), 0, len(b)]], np.int64)
-    todo = [(level, first, np.zeros(1, np.int8))]
+    todo = [(0, first, np.zeros(1, np.int8))]
     while todo:
         level, nodes, spent = todo.pop()
         if len(nodes) > 1 << 16:
@@ -73,7 +82,7 @@ def _walk(a: np.ndarray, b: np.ndarray, level: int, budget: int, max_bits: int)
         ways = [(zero_a, zero_b, 0), (one_a, one_b, 0), (zero_a, one_b, 1), (one_a, zero_b, 1)]
         after = np.concatenate([np.stack([*x, *y], 1) for x, y, _ in ways])
         bits = np.concatenate([spent + more for _, _, more in ways]).astype(np.int8)
-        alive = (after[:, 0] < after[:, 1]) & (after[:, 2] < after[:, 3]) & (bits <= (budget if level < 32 else max_bits))
+        alive = (after[:, 0] < after[:, 1]) & (after[:, 2] < after[:, 3]) & (bits <= min(max_bits, level // shortest))
         todo.append((level + 1, after[alive], bits[alive]))
 
 
@@ -88,25 +97,22 @@ def _compare(a: np.ndarray, b: np.ndarray, nodes: np.ndarray, max_bits: int) ->
     return i[near], j[near]
 
 
-def _join_nodes(max_bits: int, levels: int):
-    """One pair of trie nodes: a spanning forest of the links between their fingerprints."""
+def _join_parts(max_bits: int):
+    """Two parts of a trie node, or one with itself: a spanning forest of the links between them."""
 
     def run(key: tuple, rows: pa.Table) -> pa.Table:
-        turned = rows["turned"].to_numpy().view(np.uint64)
-        node = rows["node"].to_numpy()
-        right = rows["right"].to_numpy(zero_copy_only=False)
+        low, high = key[2].as_py(), key[3].as_py()
+        turned, node, part = rows["turned"].to_numpy().view(np.uint64), rows["node"].to_numpy(), rows["part"].to_numpy()
         order = np.argsort(turned, kind="stable")
-        turned, node, right = turned[order], node[order], right[order]
-        same = key[1].as_py() == key[2].as_py()
-        left_at = np.arange(len(turned)) if same else np.flatnonzero(~right)
-        right_at = left_at if same else np.flatnonzero(right)
+        turned, node, part = turned[order], node[order], part[order]
+        left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
         label = np.arange(len(turned))
-        if len(left_at) and len(right_at):
-            # the dealt levels are walked again here: their differing bits count towards the budget
-            for i, j in _walk(turned[left_at], turned[right_at], 0, max_bits // 2, max_bits):
-                i, j = left_at[i], right_at[j]
+        if len(left) and len(right):
+            for i, j in _walk(turned[left], turned[right], max_bits):
+                i, j = left[i], right[j]
                 open_ = label[i] != label[j]
-                label = local_forest(len(label), np.concatenate([i[open_], np.arange(len(label))]), np.concatenate([j[open_], label]))
+                if open_.any():
+                    label = local_forest(len(label), np.concatenate([i[open_], np.arange(len(label))]), np.concatenate([j[open_], label]))
         linked = np.flatnonzero(label != np.arange(len(label)))
         return pa.table({"a": node[linked], "b": node[label[linked]]})
 
@@ -116,15 +122,17 @@ def _join_nodes(max_bits: int, levels: int):
 def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
     """Rows ``(fingerprint, component)`` for rows ``(id, fingerprint)``: the smallest id reachable."""
     leaves = settle(prints.groupBy("fingerprint").agg(F.min("id").alias("node")), "fingerprints")
-    levels = min(MAX_DEALT_LEVELS, max(0, -(-leaves.count() // NODE_FINGERPRINTS) - 1).bit_length())
-    masks = [sum(1 << i for i in bits) for n in range(max_bits // 2 + 1) for bits in combinations(range(levels), n)]
-    halves = leaves.select("node", F.explode(F.array(
-        F.struct(F.lit(0).alias("half"), F.col("fingerprint").alias("turned")),
-        F.struct(F.lit(1).alias("half"), F.expr("shiftleft(fingerprint, 32) | shiftrightunsigned(fingerprint, 32)").alias("turned")))).alias("x")).select("node", "x.*")
-    own = F.shiftrightunsigned("turned", 64 - levels).cast("int") if levels else F.lit(0)
-    dealt = (halves.withColumn("own", own).withColumn("mask", F.explode(F.array(*map(F.lit, masks))))
-             .selectExpr("half", "least(own, own ^ mask) AS low", "greatest(own, own ^ mask) AS high", "own > own ^ mask AS right", "turned", "node"))
-    links = dealt.groupBy("half", "low", "high").applyInArrow(_join_nodes(max_bits, levels), "a long, b long")
+    levels = min(64 // (max_bits + 1), max(0, -(-leaves.count() // NODE_FINGERPRINTS) - 1).bit_length())
+    turns = [F.struct(F.lit(start).alias("start"), F.expr(f"shiftleft(fingerprint, {start}) | shiftrightunsigned(fingerprint, {64 - start})" if start else "fingerprint").alias("turned"))
+             for start in block_starts(max_bits)]
+    turned = leaves.select("node", F.explode(F.array(*turns)).alias("x")).select("node", "x.*")
+    turned = turned.withColumn("prefix", F.shiftrightunsigned("turned", 64 - levels) if levels else F.lit(0).cast("long"))
+    # one row for each node of the dealt level: a few thousand for every block, however many documents
+    parts = turned.groupBy("start", "prefix").agg(F.ceil(F.count("*") / PART_FINGERPRINTS).cast("int").alias("parts"))
+    dealt = (turned.join(F.broadcast(parts), ["start", "prefix"]).withColumn("part", F.expr("CAST(pmod(xxhash64(node), parts) AS INT)"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .selectExpr("start", "prefix", "least(part, other) AS low", "greatest(part, other) AS high", "part", "turned", "node"))
+    links = dealt.groupBy("start", "prefix", "low", "high").applyInArrow(_join_parts(max_bits), "a long, b long")
     roots = components(links)
     return leaves.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component"))
 
