@@ -26,18 +26,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def settle(df: DataFrame, purpose: str) -> DataFrame:
+def settle(df: DataFrame, purpose: str, *folders: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
 
     This cuts the lineage: a lost executor costs a re-read, not a recomputation,
     and several later steps can use the rows without computing them again. The
-    shuffle files behind the rows have then done their work and are removed.
+    shuffle files behind the rows have then done their work and are removed. Rows lie in
+    a folder for each value of the columns ``folders``, so a step can read some of them alone.
     """
     spark = df.sparkSession
     path, before = scratch_path(spark, purpose), spark.conf.get(_CLEANUP, "false")
     spark.conf.set(_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.partitionBy(*folders).parquet(path)
     finally:
         spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
