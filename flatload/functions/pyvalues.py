@@ -22,6 +22,7 @@ from __future__ import annotations
 import ast
 import functools
 import json
+import re
 import sys
 
 # Line statuses. The first three are the reasons a line cannot be loaded.
@@ -48,6 +49,10 @@ sys.set_int_max_str_digits(0)
 sys.setrecursionlimit(max(sys.getrecursionlimit(), 100_000))
 
 
+# One quoted Python string without bare line breaks, in which a backslash escapes what follows.
+_QUOTED = re.compile(r"""u?('([^'\\\r\n]|\\.)*'|"([^"\\\r\n]|\\.)*")""", re.DOTALL)
+
+
 def parse_line(text: str | None) -> tuple[str, dict | None]:
     """Parse one raw line; return its status and, for objects, the dict.
 
@@ -91,6 +96,20 @@ def _evaluate_literal(value: str) -> dict | None:
     return parsed if isinstance(parsed, dict) else None
 
 
+@functools.lru_cache(maxsize=8192)
+def unquoted(text: str | None) -> str | None:
+    """The string that a text spells as one quoted Python string, else the text itself.
+
+    A leading ``u`` may come before the quotes. Two strings side by side are not one.
+    """
+    if text is None or not _QUOTED.fullmatch(text):
+        return text
+    try:
+        return ast.literal_eval(text)
+    except Exception:
+        return text
+
+
 def _child_object(value, expand_literals: bool) -> dict | None:
     if isinstance(value, dict):
         return value

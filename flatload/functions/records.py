@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -156,6 +157,13 @@ def _leaf_texts(lines: pa.Array, name: str) -> pa.Array:
     return pa.StructArray.from_arrays([_status_array(statuses), _texts(texts)], names=["status", "text"])
 
 
+def _unquoted_texts(rows: pa.Array) -> pa.Array:
+    texts = rows.flatten().to_pylist()
+    found = _texts([None if t == "None" else pv.unquoted(t) for t in texts])
+    offsets = np.concatenate(([0], np.cumsum(rows.value_lengths().to_numpy(zero_copy_only=False)))).astype("int32")
+    return pa.ListArray.from_arrays(pa.array(offsets), found)
+
+
 def _member_records(lines: pa.Array, key: str, prefix: str, id_name: str) -> pa.Array:
     statuses, ids, maps = [], [], _MapBuilder()
     for line in lines.to_pylist():
@@ -253,6 +261,11 @@ def leaf_text(line: Column | str, name: str) -> Column:
     return _udf(lambda a: _leaf_texts(a, name), result)(_col(line))
 
 
+def unquoted_texts(texts: Column | str) -> Column:
+    """An array of texts with quoted Python strings replaced by what they hold, and ``None`` by NULL."""
+    return _udf(_unquoted_texts, T.ArrayType(T.StringType()))(_col(texts))
+
+
 def member_record(line: Column | str, key: str, prefix: str, id_name: str) -> Column:
     """Record of only the top-level value under ``key``, named under ``prefix``.
 

@@ -22,7 +22,7 @@ from flatload.operators import flatten as flat
 from flatload.operators.conform import conform_to_schema as conform_records
 from flatload.operators.parse import LOADABLE, parse_json_records as parse_records
 from flatload.operators.parse import with_string_record
-from flatload.plans import analytics, audience, audits, duplicates, erasure, growth, influence, loads, nearby, timeline, totals
+from flatload.plans import affinity, analytics, audience, audits, duplicates, erasure, growth, influence, loads, nearby, snapshots, timeline, totals
 from flatload.session import ensure_importable, scratch_path
 from flatload.sources.lines import LineTables
 from flatload.sources.tables import TableStore
@@ -398,6 +398,28 @@ def merge_businesses_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _merged(spark, tables_dir, BUSINESS)
 
 
+def withdraw_folder(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Merge every folder into the three tables, then take one back out; the rows that this changes.
+
+    By default the latest folder with reviews goes.
+    """
+    source, datasets = open_tables(spark, tables_dir)
+    folder, store = folder or delivered_folders(source, datasets[REVIEW])[-1], new_warehouse(spark)
+
+    def merged_without(dataset: Dataset) -> DataFrame:
+        for name in delivered_folders(source, dataset):
+            loads.merge_folder(store, source, dataset, name, KEYS[dataset.name], dataset.table_name)
+        return loads.withdraw_folder(store, dataset, KEYS[dataset.name], folder, dataset.table_name)
+
+    return reduce(DataFrame.unionByName, loads.run_together([lambda d=d: merged_without(d) for d in datasets.values()]))
+
+
+def snapshot_folder(spark: SparkSession, tables_dir: str, folder: str = "snapshot") -> DataFrame:
+    """Write the merged rows of all three datasets as one new delivery folder; return its records."""
+    source, datasets = open_tables(spark, tables_dir)
+    return snapshots.snapshot_folder(spark, source, datasets, KEYS, scratch_path(spark, "deliveries"), folder)
+
+
 def _latest(spark: SparkSession, tables_dir: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """The merged rows of a dataset: its key and the given columns, or all of them."""
     source, datasets = open_tables(spark, tables_dir)
@@ -413,6 +435,14 @@ def typed_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _typed(spark, tables_dir)
 
 
+def typed_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged businesses with typed columns and a map of clean attribute values."""
+    source, datasets = open_tables(spark, tables_dir)
+    business = datasets[BUSINESS]
+    columns = [c for c in business.columns if c in analytics.TYPED_BUSINESS_COLUMNS or c.startswith(analytics.ATTRIBUTE)]
+    return analytics.typed_businesses(loads.merge_all(source, business, KEYS[BUSINESS], columns=columns))
+
+
 CHECKIN_VISITS_SQL = f"""
 SELECT business_id, CAST(strptime(item, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS visit
 FROM (
@@ -434,6 +464,13 @@ def checkin_list_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.checkin_list_quality(_latest(spark, tables_dir, CHECKIN))
 
 
+def lost_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check-in lists that no longer name visits of the business's list before."""
+    source, datasets = open_tables(spark, tables_dir)
+    checkin = datasets[CHECKIN]
+    return analytics.lost_visits(loads.delivered_versions(source.lines(checkin), checkin, KEYS[CHECKIN]))
+
+
 def business_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opening and closing minutes per weekday of each business."""
     return analytics.business_hours(_latest(spark, tables_dir, BUSINESS, [f"hours_{d}" for d in analytics.WEEKDAYS]))
@@ -545,3 +582,8 @@ def audience_by_period(spark: SparkSession, tables_dir: str, periods: Sequence[t
 def reviewer_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users and businesses by their standing in the network of reviews."""
     return influence.reviewer_ranking(_typed(spark, tables_dir))
+
+
+def also_reviewed(spark: SparkSession, tables_dir: str, k: int = 10, m: int = 2) -> DataFrame:
+    """For every business the k others that share most of its reviewers, of those sharing at least m."""
+    return affinity.also_reviewed(_typed(spark, tables_dir), k, m)

@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatload.functions import sql
+from flatload.functions.records import unquoted_texts
 from flatload.operators import merge
+from flatload.plans.nearby import NUMBER
 
 # Whole-text patterns (Java regex). They end in \z, not $, because $ also
 # matches before a final line break and "4\n" must not count as a number.
@@ -31,6 +33,10 @@ HOURS_RANGE = r"^([0-9]+):([0-9]+)-([0-9]+):([0-9]+)\z"
 # What typed_reviews reads besides the key.
 TYPED_REVIEW_COLUMNS = ("business_id", "user_id", "stars", "useful", "funny", "cool", "date")
 
+# What typed_businesses reads besides the key and the attributes, whose names begin alike.
+TYPED_BUSINESS_COLUMNS = ("name", "address", "city", "state", "postal_code", "latitude", "longitude", "stars", "review_count", "is_open")
+ATTRIBUTE = "attributes_"
+
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
@@ -44,6 +50,11 @@ def integer_or_null(text: Column) -> Column:
     return F.when(text.rlike(PLAIN_INTEGER), text.try_cast("bigint"))
 
 
+def number_or_null(text: Column) -> Column:
+    """A decimal text that may have an exponent (``1e-05``) as a double, else NULL."""
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+
+
 def digits_or_null(text: Column) -> Column:
     """Plain digits (no sign) as a bigint, else NULL."""
     return F.when(text.rlike(PLAIN_DIGITS), text.try_cast("bigint"))
@@ -71,6 +82,23 @@ def typed_reviews(reviews: DataFrame) -> DataFrame:
         wall_clock(F.col("date")).alias("review_time"))
 
 
+def typed_businesses(businesses: DataFrame) -> DataFrame:
+    """Typed columns of the merged business table, one row per business.
+
+    ``attributes`` maps each filled attribute to its text; a text that is one quoted Python
+    string, such as ``u'free'``, gives the string inside. Without attributes the map is empty.
+    """
+    names = [c for c in businesses.columns if c.startswith(ATTRIBUTE)]
+    texts = unquoted_texts(F.expr("array(" + ", ".join(map(sql.ident, names)) + ")")) if names else F.expr(sql.text_array([]))
+    short = F.expr(sql.text_array([c.removeprefix(ATTRIBUTE) for c in names]))
+    return businesses.select(
+        "business_id", "name", "address", "city", "state", "postal_code",
+        number_or_null(F.col("latitude")).alias("latitude"), number_or_null(F.col("longitude")).alias("longitude"),
+        decimal_or_null(F.col("stars")).alias("stars"), integer_or_null(F.col("review_count")).alias("review_count"),
+        F.when(F.col("is_open") == "1", True).when(F.col("is_open") == "0", False).alias("is_open"),
+        F.map_filter(F.map_from_arrays(short, texts), lambda _, text: text.isNotNull()).alias("attributes"))
+
+
 def visit_times(date_text: Column) -> Column:
     """The valid visit times of one comma-separated list, in list order."""
     items = F.transform(F.split(date_text, ","), lambda s: F.trim(s))
@@ -89,6 +117,21 @@ def checkin_visits(checkins: DataFrame) -> DataFrame:
             .select("business_id", F.explode(visit_times(F.col("date"))).alias("visit")))
 
 
+def lost_visits(versions: DataFrame) -> DataFrame:
+    """``business_id, folder, previous_folder, lost, kept``: lists that lack visits of the one before.
+
+    ``versions`` holds the delivered check-ins. Each business's list is compared with the one in the
+    last earlier folder that has one, as sets of times. A visit that returns later is lost until then.
+    """
+    visits = F.array_distinct(F.coalesce(visit_times(F.col("v.date")), F.expr("CAST(array() AS ARRAY<TIMESTAMP_NTZ>)")))
+    lists = per_folder(versions, "business_id", ["date"]).select("_k", "_f", visits.alias("v"))
+    w = Window.partitionBy("_k").orderBy("_f")
+    pairs = lists.select("_k", "_f", "v", F.lag("_f").over(w).alias("_p"), F.lag("v").over(w).alias("p")).where("_p IS NOT NULL")
+    return (pairs.select(F.col("_k").alias("business_id"), F.col("_f").alias("folder"), F.col("_p").alias("previous_folder"),
+                         F.size(F.array_except("p", "v")).cast("long").alias("lost"), F.size(F.array_intersect("p", "v")).cast("long").alias("kept"))
+            .where("lost > 0"))
+
+
 def checkin_list_quality(checkins: DataFrame) -> DataFrame:
     """Per business: item counts, whether times never decrease, first and last."""
     listed = _listed(F.col("date"))

@@ -214,6 +214,28 @@ def rebuild_merged(store: TableStore, source, dataset: Dataset, key: str, table_
     store.drop_partitions(_steps(table_name), merge.STEP, steps)
 
 
+def withdraw_folder(store: TableStore, dataset: Dataset, key: str, folder: str, table_name: str) -> DataFrame:
+    """Take a folder's versions back out of a merged table; return ``table_name, id, change`` of the rows that differ.
+
+    A key that only this folder delivered is ``removed``, one with an earlier version is ``restored``
+    to it. The folder's step leaves the table, no other row is written, and merging the folder again
+    brings it back. Steps that were folded by :func:`compact` no longer hold earlier versions, so a
+    folder among them raises an error; :func:`rebuild_merged` makes such a table anew.
+    """
+    steps = store.read(_steps(table_name))
+    of_folder = F.col(merge.FOLDER) == folder
+    if not steps.where(of_folder & (F.col(merge.STEP) != folder)).isEmpty():
+        raise ValueError(f"folder {folder!r} was folded into other steps of {table_name}")
+    own = steps.where(F.col(merge.STEP) == folder).select(key)
+    latest = merge.latest_per_key(steps.join(own, key, "left_semi"), key, dataset.columns, merge.STEP)
+    was = store.replace(f"{table_name}_withdrawn", latest.where(of_folder).drop(merge.FOLDER))
+    store.drop_partitions(_steps(table_name), merge.STEP, [folder])
+    record = F.expr(sql.struct_of(dataset.columns))
+    now = store.read(table_name).select(F.col(key).alias("id"), record.alias("now"))
+    return (was.select(F.col(key).alias("id"), record.alias("was")).join(now, "id", "left").where("NOT was <=> now")
+            .select(F.lit(dataset.table_name).alias("table_name"), "id", F.when(F.col("now").isNull(), "removed").otherwise("restored").alias("change")))
+
+
 def merge_all(source, dataset: Dataset, key: str, folders: Iterable[str] | None = None,
               columns: Sequence[str] | None = None) -> DataFrame:
     """The latest version of every key over all folders, in one aggregation.
