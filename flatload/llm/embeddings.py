@@ -23,17 +23,16 @@ from pyspark.sql import functions as F
 
 from flatload.llm.common import components, local_forest, read_table, settle
 
-#: Pivots: this many times the root of the number of vectors, within the bounds.
-PIVOTS_PER_ROOT, MIN_PIVOTS, MAX_PIVOTS = 1.5, 16, 8192
+#: Pivots: this many times the root of the number of vectors, so ten billion have 150,000.
+PIVOTS_PER_ROOT, MIN_PIVOTS = 1.5, 16
+#: Nearest pivots that describe a vector.
+NEAR = 12
 #: Pivots lie further apart than this many times the angle of a link.
 APART = 1.5
 SHARED = 3
 BLOCK = 2048
-
-
-def near_pivots(pivots: int) -> int:
-    """Length of a vector's description: more pivots, finer cells, longer descriptions."""
-    return min(pivots, 8 if pivots <= 512 else 12)
+#: Cosines between vectors and pivots that a task holds at once.
+CELLS = 1 << 22
 
 
 def _unit(values: pa.Array, width: int) -> np.ndarray:
@@ -111,16 +110,17 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     count, width = entries.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:
         return _result(every, id_col, None, None)
-    wanted = int(min(max(PIVOTS_PER_ROOT * count ** 0.5, MIN_PIVOTS), MAX_PIVOTS))
+    wanted = int(max(PIVOTS_PER_ROOT * count ** 0.5, MIN_PIVOTS))
     sample = entries.orderBy(F.xxhash64("node"), "node").limit(wanted).select("vector").toArrow()["vector"].combine_chunks()
     pivots = spread_out(_unit(sample, width), min_cosine)
-    near = near_pivots(len(pivots))
+    near = min(len(pivots), NEAR)
     lists = max(1, near - SHARED + 1)
+    rows = max(1, CELLS // len(pivots))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
                 close = _unit(part.column(0), width) @ pivots.T
                 cells = np.sort(np.argpartition(-close, near - 1, axis=1)[:, :near], axis=1)[:, :lists].astype(np.int32)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(cells), pa.list_(pa.int32()))], ["vector", "node", "weight", "cells"])
@@ -128,7 +128,7 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     kind = entries.schema["vector"].dataType.simpleString()
     described = settle(entries.mapInArrow(describe, f"vector {kind}, node long, weight long, cells array<int>"), "pivot-lists")
     posted = described.withColumn("pivot", F.explode("cells"))
-    # one row per pivot, at most MAX_PIVOTS: how many blocks its list fills
+    # one row per pivot: how many blocks its list fills
     blocks = posted.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
     dealt = (posted.join(F.broadcast(blocks), "pivot").withColumn("block", F.expr("CAST(pmod(xxhash64(node), blocks) AS INT)"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

@@ -2,8 +2,9 @@
 
 Every document gets a few counts, all from built-in Spark functions. Their shares are
 summarised in KLL quantile sketches per (language, source). Sketches merge, so the limits of
-a source, of a language and of the whole corpus come from the same small rows; a small group
-borrows the limits of the next larger one. Documents are then joined with their limits.
+a source, of a language and of the whole corpus come from the same small rows. The fewer
+documents a group has, the more its limits lean on those of the next larger one. Documents are
+then joined with their limits.
 
 Junk lies at the upper end of every measure, so limits come from the lower end alone: up to
 about three quarters of a source can be junk without raising its limits.
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from flatload.llm.common import free_name, read_table, settle
 
 SYMBOLS = "[#*$%&|<>]"
-#: Groups with fewer documents than this use the sketches of a larger group.
-MIN_GROUP = 200
+#: A group of so many documents sets half of its limits itself; the larger it is, the more.
+HALF_GROUP = 200
 #: Per measure: the least distance between a group's first quartile and its limit, so that a
 #: group of near-identical documents does not reject harmless ones. It decides wherever most
 #: documents have none of what is measured, as is usual for symbols and repeats in prose.
@@ -92,8 +93,14 @@ def limits(measured: DataFrame, lang_col: str = "lang", source_col: str = "sourc
     own = merged.where("level = 0").select("lang", "source", "n", F.col("limit").alias("own"))
     by_lang = merged.where("level = 1").select(F.col("lang").alias("l"), F.col("n").alias("lang_n"), F.col("limit").alias("lang_limit"))
     whole = merged.where("level = 3").select(F.col("limit").alias("all_limit"))
-    chosen = F.when(F.col("n") >= MIN_GROUP, F.col("own")).when(F.col("lang_n") >= MIN_GROUP, F.col("lang_limit")).otherwise(F.col("all_limit"))
-    return (own.join(by_lang, F.col("lang").eqNullSafe(F.col("l"))).join(F.broadcast(whole)).select("lang", "source", chosen.alias("limit")))
+
+    def blend(documents: str, near: str, far: str) -> Column:
+        own_part = F.col(documents) / (F.col(documents) + HALF_GROUP)
+        return F.struct(*((own_part * F.col(near)[k] + (1 - own_part) * F.col(far)[k]).alias(k) for k in shares))
+
+    return (own.join(by_lang, F.col("lang").eqNullSafe(F.col("l"))).join(F.broadcast(whole))
+            .withColumn("lang_limit", blend("lang_n", "lang_limit", "all_limit"))
+            .select("lang", "source", blend("n", "own", "lang_limit").alias("limit")))
 
 
 def judge(measured: DataFrame, lang_col: str = "lang", source_col: str = "source") -> DataFrame:

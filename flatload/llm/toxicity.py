@@ -33,9 +33,8 @@ THREAT_WEIGHT = 2.0
 
 #: Beginnings of words tried as patterns, shortest first; a whole word is written with a final space.
 STEM_LENGTHS = (4, 5, 6, 7)
-#: At most so many patterns are learned, the strongest first.
-MAX_PATTERNS = 5000
-#: A pattern needs this share of all toxic texts, and this many of them.
+#: A pattern needs this share of all toxic texts, and this many of them. With the bound on
+#: labelled rows this also bounds how many patterns there can be.
 MIN_SHARE, MIN_TEXTS = 0.003, 3
 #: Texts of average toxicity that every pattern's counts are mixed with, and the least log odds ratio then.
 PRIOR_TEXTS, MIN_WEIGHT = 5.0, 2.2
@@ -77,8 +76,7 @@ def learn_patterns(docs: DataFrame, text_col: str = "text", label_col: str = "to
     weight = F.log((F.col("t") + PRIOR_TEXTS * usual) / (F.col("c") + PRIOR_TEXTS * (1 - usual))) - math.log(usual / (1 - usual))
     strong = by_pattern.where(F.col("t") >= max(MIN_TEXTS, MIN_SHARE * toxic)).withColumn("weight", weight).where(
         (F.col("weight") >= MIN_WEIGHT) & (F.col("c") <= CLEAN_PER_TOXIC * F.col("t")))
-    rows = strong.orderBy(F.desc(F.col("weight") * F.log1p("t")), "pattern").limit(MAX_PATTERNS).collect()
-    return {r["pattern"]: r["weight"] for r in rows}
+    return {r["pattern"]: r["weight"] for r in strong.collect()}
 
 
 class Grammar:
