@@ -39,6 +39,19 @@ def _cube(width: int) -> list[Column]:
     return [F.floor(RADIUS * c / width) for c in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
 
 
+def within_reach(searching: DataFrame, targets: DataFrame, width: int) -> DataFrame:
+    """``lat, lon, neighbour_id, distance_m``: the targets in each position's cube and the 26 around it.
+
+    Every position comes 27 times, which Spark's size estimates don't know: a broadcast of them could
+    fill the driver, so both sides are sorted and merged.
+    """
+    x, y, z = _cube(width)
+    around = F.array(*[F.struct((x + i).alias("x"), (y + j).alias("y"), (z + h).alias("z")) for i in (-1, 0, 1) for j in (-1, 0, 1) for h in (-1, 0, 1)])
+    there = targets.select(F.struct(x.alias("x"), y.alias("y"), z.alias("z")).alias("cube"), F.col("business_id").alias("neighbour_id"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
+    seen = searching.select("lat", "lon", F.explode(around).alias("cube")).hint("merge").join(there, "cube")
+    return seen.select("lat", "lon", "neighbour_id", metres(F.col("lat"), F.col("lon"), F.col("lat2"), F.col("lon2")).alias("distance_m"))
+
+
 def nearby_businesses(placed: DataFrame, k: int = 5) -> DataFrame:
     """``business_id, rank, neighbour_id, distance_m``: the ``k`` nearest others, by distance and then by id.
 
@@ -52,11 +65,7 @@ def nearby_businesses(placed: DataFrame, k: int = 5) -> DataFrame:
     nearest_first = Window.partitionBy("lat", "lon").orderBy("distance_m", "neighbour_id")
     width, done = FIRST_WIDTH, []
     while not searching.isEmpty():
-        x, y, z = _cube(width)
-        around = F.array(*[F.struct((x + i).alias("x"), (y + j).alias("y"), (z + h).alias("z")) for i in (-1, 0, 1) for j in (-1, 0, 1) for h in (-1, 0, 1)])
-        there = targets.select(F.struct(x.alias("x"), y.alias("y"), z.alias("z")).alias("cube"), F.col("business_id").alias("neighbour_id"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
-        seen = searching.select("lat", "lon", F.explode(around).alias("cube")).join(there, "cube")
-        found = (seen.select("lat", "lon", "neighbour_id", metres(F.col("lat"), F.col("lon"), F.col("lat2"), F.col("lon2")).alias("distance_m"))
+        found = (within_reach(searching, targets, width)
                  .withColumn("place", F.row_number().over(nearest_first)).where(F.col("place") <= k + 1)
                  .groupBy("lat", "lon").agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour_id"))).alias("near")))
         # a metre more than the last distance covers all that round to the same

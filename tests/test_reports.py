@@ -122,6 +122,15 @@ def test_nearest_businesses_are_exact_everywhere(spark):
     assert sorted((r["business_id"], r["rank"], r["neighbour_id"]) for r in few) == [("far", 1, "q"), ("q", 1, "far")]
 
 
+def test_positions_looked_up_in_27_cubes_are_not_broadcast(spark):
+    # made-up positions, few enough for Spark to broadcast either side
+    placed = spark.range(50).select(F.col("id").cast("string").alias("business_id"), (F.col("id") / 1000).alias("lat"), F.lit(0.0).alias("lon"))
+    found = nearby.within_reach(placed.select("lat", "lon"), placed, 400)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert found.where("distance_m = 111").count() == 98
+
+
 def test_audience_estimates_are_close(spark, folder):
     typed = jobs.typed_reviews(spark, folder)
     people, reviews = collections.defaultdict(set), collections.Counter()
