@@ -69,6 +69,17 @@ def test_key_census_counts_each_file_once(spark, scratch):
                    ("checkin", "date", 1, 1, True)]
 
 
+def test_parts_that_arrive_together_make_one_batch(spark, scratch):
+    landing = f"{scratch}/landing"
+    for i in range(3):
+        land(landing, "2026-01/checkin.json", [f'{{"business_id":"b{i}"}}', "{bad"], age=300 - i, name=f"part-{i}")
+    store = TableStore(spark, f"file://{scratch}/wh")
+    run(ingest.start_key_census(spark, landing, {"checkin": CHECKIN}, store, "census", f"{scratch}/census", trigger=ONCE))
+    assert [tuple(r) for r in store.read("census").collect()] == [("checkin", "business_id", 3, 0, True)]
+    for checkpoint in ("census",):
+        assert [f for f in os.listdir(f"{scratch}/{checkpoint}/commits") if f.isdigit()] == ["0"]
+
+
 def test_reviews_meet_visits_of_their_day(spark, scratch):
     landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
 
