@@ -80,6 +80,19 @@ def test_parts_that_arrive_together_make_one_batch(spark, scratch):
         assert [f for f in os.listdir(f"{scratch}/{checkpoint}/commits") if f.isdigit()] == ["0"]
 
 
+def test_matching_takes_one_batch_per_arrival_and_leaves_out_late_lines(spark, scratch):
+    landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
+    # made-up deliveries: a visit, its review two months later, then a review that comes too late
+    for folder, name, line in (("2026-01", "checkin.json", '{"business_id":"a","date":"2026-01-05 12:00:00"}'),
+                               ("2026-03", "review.json", '{"review_id":"r1","business_id":"a","date":"2026-01-05 10:00:00"}'),
+                               ("2026-04", "checkin.json", '{"business_id":"c","date":"2026-04-05 12:00:00"}'),
+                               ("2026-01", "review.json", '{"review_id":"late","business_id":"a","date":"2026-01-05 10:00:00"}')):
+        land(landing, folder, [line], 1, name)
+        run(matching.start_matching(spark, landing, REVIEW, CHECKIN, sink, ckpt, trigger=ONCE))
+    assert [r["review_id"] for r in matching.matched_visits(spark, sink).collect()] == ["r1"]
+    assert sorted(f for f in os.listdir(f"{ckpt}/commits") if f.isdigit()) == ["0", "1", "2", "3"]
+
+
 def test_reviews_meet_visits_of_their_day(spark, scratch):
     landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
 
