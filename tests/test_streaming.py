@@ -73,10 +73,12 @@ def test_parts_that_arrive_together_make_one_batch(spark, scratch):
     landing = f"{scratch}/landing"
     for i in range(3):
         land(landing, "2026-01/checkin.json", [f'{{"business_id":"b{i}"}}', "{bad"], age=300 - i, name=f"part-{i}")
+    run(ingest.start_append_load(spark, landing, CHECKIN, f"{scratch}/sink", f"{scratch}/append", trigger=ONCE))
+    assert ingest.loaded_rows(spark, f"{scratch}/sink", CHECKIN).count() == ingest.rejected_rows(spark, f"{scratch}/sink", CHECKIN).count() == 3
     store = TableStore(spark, f"file://{scratch}/wh")
     run(ingest.start_key_census(spark, landing, {"checkin": CHECKIN}, store, "census", f"{scratch}/census", trigger=ONCE))
     assert [tuple(r) for r in store.read("census").collect()] == [("checkin", "business_id", 3, 0, True)]
-    for checkpoint in ("census",):
+    for checkpoint in ("append", "census"):
         assert [f for f in os.listdir(f"{scratch}/{checkpoint}/commits") if f.isdigit()] == ["0"]
 
 
