@@ -18,14 +18,18 @@ def walk_shares(links: DataFrame, follow: float = 0.85, error: float = 1e-4) ->
 
     Links without a direction make the walk's matrix symmetric but for a scaling, so Chebyshev's
     acceleration applies: each step also uses the scores before the last, and about sixteen steps
-    do instead of sixty. Each step is written. A node's incoming shares add up before they are
+    do instead of sixty. Each step is written. Nodes go by number meanwhile, which keeps the links that
+    every step shuffles small. A node's incoming shares add up before they are
     shuffled, so a much-reviewed business costs one row per task.
     """
     degrees = links.groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
-    degrees = settle(degrees, "degrees")
+    names = settle(degrees.withColumn("number", F.monotonically_increasing_id()), "degrees")
+    degrees = names.select(F.col("number").alias("node"), "degree")
     total, ends = degrees.agg(F.count(F.lit(1)), F.sum("degree")).first()
     if not total:
-        return degrees.select("node", F.lit(0.0).alias("score"))
+        return names.select("node", F.lit(0.0).alias("score"))
+    other = names.select(F.col("node").alias("other"), F.col("number").alias("to"))
+    links = settle(links.join(names, "node").join(other, "other").select(F.col("number").alias("node"), F.col("to").alias("other")), "numbered-links")
     # without jumps the shares would be in proportion to the links: a close start
     now = degrees.select("node", "degree", (F.col("degree") / ends).alias("x"), F.lit(0.0).alias("before"))
     weight = 1.0
@@ -39,7 +43,7 @@ def walk_shares(links: DataFrame, follow: float = 0.85, error: float = 1e-4) ->
         off, least = written.agg(F.max("off"), F.min("least")).first()
         # one more step brings the scores closer by the factor ``follow``: this bounds what is still missing
         if least > 0 and off <= error * (1 - follow) * least:
-            return written.select("node", F.col("before").alias("score"))
+            return names.join(written.select(F.col("node").alias("number"), F.col("before").alias("score")), "number").select("node", "score")
         now = written.select("node", "degree", "x", "before")
         weight = 1 / (1 - follow ** 2 / 2) if weight == 1.0 else 1 / (1 - follow ** 2 * weight / 4)
 
