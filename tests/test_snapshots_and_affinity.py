@@ -122,6 +122,8 @@ def test_shared_reviewers_are_counted_once(spark, sf_dir, part):
     common = collections.Counter(pair for own in people.values() for pair in itertools.combinations(sorted(own), 2))
     table = spark.createDataFrame(sorted(links), "user_id string, business_id string")
     assert {(r["one"], r["other"]): r["common"] for r in affinity.shared_reviewers(table, part).collect()} == common
+    for least in (2, 3):
+        assert {(r["one"], r["other"]): r["common"] for r in affinity.shared_reviewers(table, part, least).collect()} == {p: n for p, n in common.items() if n >= least}
     if part == 3:
         return
     sizes, best = collections.Counter(b for _, b in links), collections.defaultdict(list)
