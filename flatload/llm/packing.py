@@ -10,12 +10,14 @@ of pieces leaves no more than a few sequences open, so groups cost next to nothi
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,8 @@ KNOWN_WORDS = 400_000
 class WordEncoder:
     """Token ids of texts for a BPE tokenizer that drops white space and lower-cases.
 
-    Nothing joins across white space, so a word's ids are found once and remembered. A plain
+    Nothing joins across white space, so a word's ids are found once and remembered. Arrow
+    parts the texts and numbers their distinct words; only these are looked up one by one. A
     word of Latin letters goes straight to the merge table, less its capitals and closing
     punctuation, which encode apart; everything else takes the tokenizer's full path.
     """
@@ -48,15 +51,14 @@ class WordEncoder:
         hidden = [b for b in range(256) if b not in shown]
         self.shown = {b: 256 + i for i, b in enumerate(hidden)}
 
-    def letters(self, word: str) -> bytes | None:
-        """Ids of a word of Latin letters; None if it isn't one."""
-        low = word.lower()
-        if (found := self.known.get(low)) is not None:
-            return found
-        if not low.isalpha() or max(low) > "\u024f":
+    def letters(self, low: str) -> bytes | None:
+        """Ids of a lower-case word of Latin letters; None if it isn't one."""
+        if not low.isalpha() or not low.isascii() and max(low) > "\u024f":
             return None
-        plain = low if low.isascii() else low.encode().decode("latin-1").translate(self.shown)
-        found = self.known[low] = np.array([t.id for t in self.merges.tokenize(plain)], "<u4").tobytes()
+        if (found := self.known.get(low)) is None:
+            plain = low if low.isascii() else low.encode().decode("latin-1").translate(self.shown)
+            ids = [t.id for t in self.merges.tokenize(plain)]
+            found = self.known[low] = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def whole(self, word: str) -> bytes:
@@ -64,21 +66,20 @@ class WordEncoder:
             found = self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         return found
 
-    def learn(self, word: str) -> None:
-        base = word.rstrip(self.CLOSING)
-        found = self.letters(base) if base else None
-        self.known[word] = self.whole(word) if found is None else found + self.whole(word[len(base):])
-
-    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        own = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = own.flatten().dictionary_encode()
         if len(self.known) > KNOWN_WORDS:
             self.known = {"": b""}
-        for own in words:
-            for word in own:
-                if word not in self.known:
-                    self.learn(word)
-        known = self.known
-        return [np.frombuffer(b"".join([known[w] for w in own]), "<u4") for own in words]
+        distinct, bases = (c.to_numpy(zero_copy_only=False) for c in (words.dictionary, pc.utf8_rtrim(words.dictionary, self.CLOSING)))
+        found = []
+        for word, base in zip(distinct, bases, strict=True):
+            ids = self.letters(base.lower())
+            found.append(self.whole(word) if ids is None else ids + self.whole(word[len(base):]))
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        placed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.frombuffer(b"".join(found), "<u4")).take(words.indices)
+        cuts = placed.offsets.to_numpy()[own.offsets.to_numpy()]
+        return np.split(placed.flatten().to_numpy(), cuts[1:-1])
 
 
 @lru_cache(maxsize=2)
@@ -98,10 +99,10 @@ def tokenize(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encode = _encoder(tokenizer)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
                 rows = []
-                for own, ids in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist()), strict=True):
+                for own, ids in zip(part.column(0).to_pylist(), encode(part.column(1)), strict=True):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     for piece, start in enumerate(range(0, len(ids), length)):
                         cut = ids[start:start + length]
